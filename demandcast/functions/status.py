@@ -45,11 +45,15 @@ def canonical_text(raw: str | None) -> str | None:
     return _INNER_SPACE.sub("_", no_marks.strip()).upper()
 
 
-@F.pandas_udf("string")
-def canonical_status_udf(raw: pd.Series) -> pd.Series:
+def _canonical_batch(raw: pd.Series) -> pd.Series:
     return raw.map(canonical_text, na_action="ignore")
 
 
+def canonical_status_udf(raw) -> Column:
+    """Canonical form of a string column, one Arrow batch at a time."""
+    return F.pandas_udf(_canonical_batch, "string")(raw)
+
+
 def status_dictionary(df: DataFrame, status_col: str = "status") -> DataFrame:
     """Distinct raw spellings of ``status_col`` with their canonical form."""
     spellings = df.select(F.col(status_col).alias("raw_status")).distinct()
@@ -71,6 +75,25 @@ def with_canonical_status(df: DataFrame, status_col: str = "status",
         if out_col != "canonical" else joined.drop("raw_status")
 
 
+def spelling_lookup(*status_columns: DataFrame) -> DataFrame:
+    """Dictionary (raw_status, canonical) over the distinct spellings of one or
+    more single-column frames, broadcast when a count shows it is small."""
+    spellings = None
+    for frame in status_columns:
+        one = frame.select(F.col(frame.columns[0]).alias("raw_status")).distinct()
+        spellings = one if spellings is None else spellings.unionByName(one)
+    dictionary = spellings.distinct().withColumn("canonical", canonical_status_udf("raw_status"))
+    return F.broadcast(dictionary) if small_enough_to_broadcast(dictionary) else dictionary
+
+
+def add_canonical(df: DataFrame, lookup: DataFrame, status_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = canonical form of ``status_col`` through ``lookup``."""
+    renamed = lookup.select(F.col("raw_status").alias(f"_raw_{out_col}"),
+                            F.col("canonical").alias(out_col))
+    joined = df.join(renamed, df[status_col].eqNullSafe(renamed[f"_raw_{out_col}"]), "left")
+    return joined.drop(f"_raw_{out_col}")
+
+
 def canonicalize_aggregated(df: DataFrame, status_col: str = "status",
                             out_col: str = "canonical") -> DataFrame:
     """Canonical form for an already aggregated (small per key) frame.

@@ -10,6 +10,7 @@ linearly interpolated percentiles, computed with built-in array functions.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -63,8 +64,14 @@ def fit_forest(train: DataFrame, target: str, features: Sequence[str],
 def fit_forests(train: DataFrame, targets: Sequence[str],
                 features_for: Callable[[str], list[str]],
                 params: dict | None = None) -> dict[str, RandomForestRegressionModel]:
-    """One forest per target over the same (cached) training rows."""
-    return {t: fit_forest(train, t, features_for(t), params) for t in targets}
+    """One forest per target over the same (materialised) training rows.
+
+    The fits are independent, so they are submitted together from driver
+    threads and share the cluster instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(targets))) as pool:
+        futures = {t: pool.submit(fit_forest, train, t, features_for(t), params) for t in targets}
+        return {t: futures[t].result() for t in targets}
 
 
 def predict(df: DataFrame, models: dict[str, RandomForestRegressionModel],
@@ -94,8 +101,10 @@ def tree_predictions(df: DataFrame, target: str, model: RandomForestRegressionMo
     out = assemble(df, target, features)
     tree_cols = []
     for i, tree in enumerate(model.trees):
+        # Output columns are set on the member trees themselves; the forest's
+        # own predictions do not depend on them.
         name = f"_tree_{i}"
-        out = tree.copy().setFeaturesCol(vector_col(target)).setPredictionCol(name).transform(out)
+        out = tree.setFeaturesCol(vector_col(target)).setPredictionCol(name).transform(out)
         tree_cols.append(name)
     return out.withColumn(out_col, F.array(*tree_cols)).drop(vector_col(target), *tree_cols)
 

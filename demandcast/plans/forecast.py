@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -75,7 +76,11 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     series' mean training label as an extra feature.
     """
     keys = list(keys)
-    split = cut_lineage(with_holdout(table, keys))
+    spark = table.sparkSession
+    # A whole-table series window leaves its rows in one partition; spread
+    # them again so every tree level is computed by many tasks.
+    parts = spark.sparkContext.defaultParallelism
+    split = cut_lineage(with_holdout(table, keys).repartition(parts, *keys, "date"))
     levels = None
     feats = features_for
     if keys:
@@ -118,12 +123,17 @@ def holdout_tree_predictions(fit: ForecastFit) -> DataFrame:
     rows = fit.holdout_rows()
     if fit.store_levels is not None:
         rows = rows.join(fit.store_levels, fit.keys, "left")
-    parts = []
-    for target, model in fit.models.items():
-        scored = rf.tree_predictions(rows, target, model, fit.features_for(target))
-        parts.append(scored.select(
+
+    def one_target(target: str) -> DataFrame:
+        scored = rf.tree_predictions(rows, target, fit.models[target], fit.features_for(target))
+        return scored.select(
             F.lit(target).alias("target"), *fit.keys, "date", "holdout_rank",
-            F.col(target).cast("double").alias("actual"), "tree_preds"))
+            F.col(target).cast("double").alias("actual"), "tree_preds")
+
+    # Building a 100-tree projection chain is driver-side planning work;
+    # the three targets are planned concurrently.
+    with ThreadPoolExecutor(max_workers=len(fit.models)) as pool:
+        parts = list(pool.map(one_target, list(fit.models)))
     return reduce(DataFrame.unionByName, parts)
 
 
