@@ -13,6 +13,7 @@ shares the fitted models with its holdout report.
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 import uuid
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import TARGETS
+from demandcast.functions.calendar import with_daily_calendar
 from demandcast.operators import clean as cl
 from demandcast.operators import features as ft
 from demandcast.operators import forest as rf
@@ -32,7 +34,7 @@ from demandcast.plans.forecast import (
     PRED_COLUMNS, ForecastFit, daily_future, fit_series, history_and_future, holdout_predictions,
     holdout_report, holdout_tree_predictions, run_timestamp, training_means, weekly_future,
     with_generated_at)
-from demandcast.session import work_path
+from demandcast.session import cut_lineage, work_path
 from demandcast.sources.sinks import overwrite_folder, replace_table
 from demandcast.sources.tables import (
     read_holidays, read_order_facts, read_published, read_summary)
@@ -446,3 +448,50 @@ def default_origins(series: DataFrame, count: int = 3, spacing_months: int = 6)
         y, m = divmod(last.year * 12 + last.month - 1 - months_back, 12)
         firsts.append(_dt.date(y, m + 1, 1) - _dt.timedelta(days=1))
     return firsts
+
+
+# ------------------------------------------------------------------ recursive
+
+def recursive_forecast_daily(spark: SparkSession, base: str, months: int = 6,
+                             generated_at: _dt.datetime | None = None,
+                             params: dict | None = None) -> DataFrame:
+    """Six-month daily forecast of the summary series, day by day: each day's
+    averages are taken over the previous 3 and 7 values of the sequence,
+    observed or already predicted, so predictions feed the next day.
+
+    The loop runs over horizon days (a bounded number); each step scores every
+    series at once from a small state (the last 7 values per target), which is
+    materialised in the shared checkpoint folder so lineage never grows.
+    """
+    generated_at = run_timestamp(generated_at)
+    run = fit_summary_daily(spark, base, params)
+    fit = run.fit
+    series = run.series.withColumn("_series", F.lit(0))
+    keys = ["_series"]
+    calendar_rows = cut_lineage(ft.daily_horizon_features(
+        ft.last_dates(series, keys), run.holidays, months).drop(*ft.MA_COLUMNS))
+    days = [r[0] for r in calendar_rows.select("date").distinct().orderBy("date").collect()]
+    recent = Window.partitionBy(*keys).orderBy(F.col("date").desc())
+    tail = (ft.fill_labels(series).withColumn("_k", F.row_number().over(recent))
+            .where(F.col("_k") <= 7))
+    # State: the last 7 values of each target, oldest first (7 rows gathered per series).
+    state = cut_lineage(tail.groupBy(*keys).agg(*[F.transform(F.array_sort(F.collect_list(F.struct(
+        F.col("date"), F.col(t).cast("double").alias("v")))), lambda s: s.getField("v"))
+        .alias(f"_hist_{t}") for t in TARGETS]))
+    outputs = []
+    for day in days:
+        history = state.select(*keys, *[f"_hist_{t}" for t in TARGETS])
+        step = calendar_rows.where(F.col("date") == F.lit(day)).join(history, keys)
+        avgs = {}
+        for t in TARGETS:
+            h = F.col(f"_hist_{t}")
+            for w in ft.MA_FRAMES:
+                avgs[f"{t}_ma_{w}"] = rf.array_mean(F.slice(h, -F.least(F.lit(w), F.size(h)), w))
+        scored = fit.score(step.withColumns(avgs))
+        state = cut_lineage(scored.select(
+            *keys, "date", *PRED_COLUMNS,
+            *[F.slice(F.concat(F.col(f"_hist_{t}"), F.array(F.col(f"{t}_raw"))), -7, 7)
+              .alias(f"_hist_{t}") for t in TARGETS]))
+        outputs.append(state.select("date", *PRED_COLUMNS))
+    result = reduce(DataFrame.unionByName, outputs)
+    return with_generated_at(result, generated_at).select(*FORECAST_COLUMNS)
