@@ -21,7 +21,10 @@ EARLIEST_VALID_ORDER = "2000-01-01 00:00:00"
 
 def current_order_rows(facts: DataFrame) -> DataFrame:
     """One current row per order_id: latest ``updated_at``, then latest
-    ``loaded_at``, then greatest status (a null status loses).
+    ``loaded_at``, then greatest status (a null status loses).  Rows that
+    still tie are resolved by the remaining columns in order (store, order
+    time, channel, amount; a null loses), so a known order time beats a
+    missing one.
 
     Invalid rows are kept; see :func:`split_valid_orders`.
     """

@@ -25,7 +25,9 @@ STORE = ["store_id"]
 CLEAN_ORDERS_SQL = """
 WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
-         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST) AS rn
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST,
+                  channel DESC NULLS LAST, amount DESC NULLS LAST) AS rn
   FROM order_facts)
 SELECT order_id, store_id, CAST(ordered_at AS DATE) AS order_date, ordered_at, status, channel,
        amount, updated_at, loaded_at
