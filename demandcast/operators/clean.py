@@ -19,21 +19,25 @@ EVENT_COLUMNS = ("event_id", "order_id", "store_id", "status", "event_ts",
 EARLIEST_VALID_ORDER = "2000-01-01 00:00:00"
 
 
-def current_order_rows(facts: DataFrame) -> DataFrame:
+ORDER_PAYLOAD = ("store_id", "ordered_at", "channel", "amount")
+SERIES_PAYLOAD = ("store_id", "ordered_at")
+
+
+def current_order_rows(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
     """One current row per order_id: latest ``updated_at``, then latest
     ``loaded_at``, then greatest status (a null status loses).  Rows that
-    still tie are resolved by the remaining columns in order (store, order
+    still tie are resolved by the payload columns in order (store, order
     time, channel, amount; a null loses), so a known order time beats a
     missing one.
 
-    Invalid rows are kept; see :func:`split_valid_orders`.
+    ``payload`` lists the columns carried besides the ordering keys; jobs that
+    need fewer columns pass fewer, so the scan reads only those.  Invalid rows
+    are kept; see :func:`split_valid_orders`.
     """
-    latest = F.max(F.struct(
-        "updated_at", "loaded_at", "status", "store_id", "ordered_at",
-        "channel", "amount")).alias("r")
+    latest = F.max(F.struct("updated_at", "loaded_at", "status", *payload)).alias("r")
     return (facts.groupBy("order_id").agg(latest)
-            .select("order_id", "r.store_id", "r.ordered_at", "r.status", "r.channel",
-                    "r.amount", "r.updated_at", "r.loaded_at"))
+            .select("order_id", *[f"r.{c}" for c in payload], "r.status", "r.updated_at",
+                    "r.loaded_at"))
 
 
 def invalid_order_reason() -> Column:
@@ -43,13 +47,16 @@ def invalid_order_reason() -> Column:
             .when(ordered_at > F.col("loaded_at"), F.lit("after_load")))
 
 
-def clean_orders(facts: DataFrame) -> DataFrame:
+def clean_orders(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
     """Valid current order rows with ``order_date``: the input of every
-    order-based series."""
-    current = current_order_rows(facts)
+    order-based series.  With a reduced ``payload`` only those columns (plus
+    status and the time columns) are returned."""
+    current = current_order_rows(facts, payload)
+    cols = [c for c in ORDER_COLUMNS if c in ("order_id", "order_date", "status", "updated_at",
+                                              "loaded_at") or c in payload]
     return (current.where(invalid_order_reason().isNull())
             .withColumn("order_date", F.to_date("ordered_at"))
-            .select(*ORDER_COLUMNS))
+            .select(*cols))
 
 
 def quarantined_orders(facts: DataFrame) -> DataFrame:

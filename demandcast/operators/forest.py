@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ FOREST_PARAMS = {
     "minInstancesPerNode": 1,
     "subsamplingRate": 1.0,
     "bootstrap": True,
-    "maxMemoryInMB": 512,
+    "maxMemoryInMB": 256,
 }
 
 INTERVAL_LOWER_Q = 0.025
@@ -91,22 +92,46 @@ def rounded(col: Column) -> Column:
     return F.bround(col, 0).cast("bigint")
 
 
+def leaf_values(model: RandomForestRegressionModel) -> list[tuple[int, list[float]]]:
+    """(tree, leaf predictions) of every tree of the forest.
+
+    Leaves are listed left to right, the numbering of the model's ``leafCol``
+    output; the values are read from the model's printed description, which
+    lists them in that order with full precision.
+    """
+    trees: list[tuple[int, list[float]]] = []
+    for line in model.toDebugString.splitlines():
+        text = line.strip()
+        if text.startswith("Tree "):
+            trees.append((len(trees), []))
+        elif text.startswith("Predict: "):
+            trees[-1][1].append(float(text[len("Predict: "):]))
+    return trees
+
+
 def tree_predictions(df: DataFrame, target: str, model: RandomForestRegressionModel,
-                     features: Sequence[str], out_col: str = "tree_preds") -> DataFrame:
+                     features: Sequence[str], row_key: Sequence[str],
+                     out_col: str = "tree_preds") -> DataFrame:
     """Add ``out_col``: every tree's prediction, in the forest's tree order.
 
-    Each tree is one more projection over the same rows; the whole chain runs
-    in a single stage.  Meant for holdout rows.
+    One forest transform yields each row's leaf in every tree; a table of one
+    row per tree holding its leaf values (bounded by the model's size, and
+    broadcast) turns leaves into predictions.  ``row_key`` must identify a row
+    of ``df``.
     """
-    out = assemble(df, target, features)
-    tree_cols = []
-    for i, tree in enumerate(model.trees):
-        # Output columns are set on the member trees themselves; the forest's
-        # own predictions do not depend on them.
-        name = f"_tree_{i}"
-        out = tree.setFeaturesCol(vector_col(target)).setPredictionCol(name).transform(out)
-        tree_cols.append(name)
-    return out.withColumn(out_col, F.array(*tree_cols)).drop(vector_col(target), *tree_cols)
+    spark = df.sparkSession
+    scorer = model.copy().setFeaturesCol(vector_col(target)).setLeafCol("_leaves") \
+        .setPredictionCol("_forest")
+    leaves = scorer.transform(assemble(df, target, features)).select(
+        *row_key, F.posexplode(vector_to_array("_leaves")).alias("_tree", "_leaf"))
+    table = spark.createDataFrame(leaf_values(model), "_tree int, _values array<double>")
+    joined = leaves.join(F.broadcast(table), "_tree").select(
+        *row_key, "_tree", F.element_at("_values", F.col("_leaf").cast("int") + 1).alias("_value"))
+    # Exactly one value per tree is gathered for each row.
+    per_row = joined.groupBy(*row_key).agg(
+        F.array_sort(F.collect_list(F.struct("_tree", "_value"))).alias("_pairs"))
+    preds = per_row.select(*row_key, F.transform("_pairs", lambda p: p["_value"]).alias(out_col))
+    return df.join(preds, list(row_key))
 
 
 def array_percentile(values: Column, q: float) -> Column:
@@ -124,3 +149,67 @@ def array_percentile(values: Column, q: float) -> Column:
 
 def array_mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / F.size(values)
+
+
+def forest_arrays(model: RandomForestRegressionModel) -> dict:
+    """The forest as padded numpy arrays (trees x nodes): split feature,
+    threshold, left and right child, leaf value; a node whose left child is
+    -1 is a leaf.  Read from the model's printed description (continuous
+    splits only: a row goes left when ``feature <= threshold``).
+
+    Used to score inside tasks where a sequential recursion needs the model.
+    """
+    import numpy as np
+
+    lines = [ln.strip() for ln in model.toDebugString.splitlines()]
+    trees, pos = [], 0
+    while pos < len(lines):
+        if not lines[pos].startswith("Tree "):
+            pos += 1
+            continue
+        nodes: list[list] = []
+
+        def parse(i: int) -> tuple[int, int]:
+            idx = len(nodes)
+            text = lines[i]
+            if text.startswith("Predict: "):
+                nodes.append([-1, 0.0, -1, -1, float(text[len("Predict: "):])])
+                return idx, i + 1
+            if not text.startswith("If (feature ") or " <= " not in text:
+                raise ValueError(f"unsupported split: {text}")
+            feature, threshold = text[len("If (feature "):-1].split(" <= ")
+            nodes.append([int(feature), float(threshold), -1, -1, 0.0])
+            left, nxt = parse(i + 1)
+            right, nxt = parse(nxt + 1)  # skip the "Else" line
+            nodes[idx][2], nodes[idx][3] = left, right
+            return idx, nxt
+
+        _, pos = parse(pos + 1)
+        trees.append(nodes)
+    width = max(len(t) for t in trees)
+    out = {k: np.full((len(trees), width), fill, dtype=dt) for k, fill, dt in (
+        ("feature", 0, np.int32), ("threshold", 0.0, np.float64), ("left", -1, np.int32),
+        ("right", -1, np.int32), ("value", 0.0, np.float64))}
+    for t, nodes in enumerate(trees):
+        arr = np.array(nodes, dtype=np.float64)
+        out["feature"][t, :len(nodes)] = np.maximum(arr[:, 0], 0).astype(np.int32)
+        out["threshold"][t, :len(nodes)] = arr[:, 1]
+        out["left"][t, :len(nodes)] = arr[:, 2].astype(np.int32)
+        out["right"][t, :len(nodes)] = arr[:, 3].astype(np.int32)
+        out["value"][t, :len(nodes)] = arr[:, 4]
+    return out
+
+
+def forest_mean(arrays: dict, x) -> float:
+    """Mean of the trees' predictions for one feature vector ``x``."""
+    import numpy as np
+
+    trees = np.arange(arrays["left"].shape[0])
+    node = np.zeros(len(trees), dtype=np.int32)
+    while True:
+        left = arrays["left"][trees, node]
+        inner = left >= 0
+        if not inner.any():
+            return float(arrays["value"][trees, node].mean())
+        go_left = x[arrays["feature"][trees, node]] <= arrays["threshold"][trees, node]
+        node = np.where(inner, np.where(go_left, left, arrays["right"][trees, node]), node)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -124,16 +123,13 @@ def holdout_tree_predictions(fit: ForecastFit) -> DataFrame:
     if fit.store_levels is not None:
         rows = rows.join(fit.store_levels, fit.keys, "left")
 
-    def one_target(target: str) -> DataFrame:
-        scored = rf.tree_predictions(rows, target, fit.models[target], fit.features_for(target))
-        return scored.select(
+    parts = []
+    for target, model in fit.models.items():
+        scored = rf.tree_predictions(rows, target, model, fit.features_for(target),
+                                     row_key=[*fit.keys, "date"])
+        parts.append(scored.select(
             F.lit(target).alias("target"), *fit.keys, "date", "holdout_rank",
-            F.col(target).cast("double").alias("actual"), "tree_preds")
-
-    # Building a 100-tree projection chain is driver-side planning work;
-    # the three targets are planned concurrently.
-    with ThreadPoolExecutor(max_workers=len(fit.models)) as pool:
-        parts = list(pool.map(one_target, list(fit.models)))
+            F.col(target).cast("double").alias("actual"), "tree_preds"))
     return reduce(DataFrame.unionByName, parts)
 
 

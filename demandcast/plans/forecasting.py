@@ -77,7 +77,7 @@ def fit_summary_weekly(spark: SparkSession, base: str, params: dict | None = Non
 
 def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
     """Clean the order facts, validate targets, fit the daily models."""
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     sr.require_targets(sr.orders_target_rows(clean))
     holidays = read_holidays(spark, base)
     series = sr.daily_series_from_orders(clean)
@@ -87,7 +87,7 @@ def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None)
 
 def fit_orders_daily_by_store(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
     """Per-store daily series from clean orders, one pooled model per target."""
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     holidays = read_holidays(spark, base)
     series = sr.daily_series_from_orders(clean, keys=STORE)
     table = ft.daily_feature_table(series, holidays, keys=STORE)
@@ -340,7 +340,7 @@ def holdout_split(spark: SparkSession, base: str) -> DataFrame:
     """Training/holdout assignment of every row of the daily, weekly and
     per-store daily series."""
     summary = read_summary(spark, base)
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     null_store = F.lit(None).cast("bigint").alias("store_id")
     daily = with_holdout(sr.daily_series(summary)).select(
         F.lit("daily").alias("series"), null_store, "date", "is_holdout")
@@ -355,7 +355,7 @@ def last_observed_date(spark: SparkSession, base: str) -> DataFrame:
     """Latest date and date count of each series, overall and per store, for
     the summary and the order facts."""
     summary = read_summary(spark, base).where(F.col("date").isNotNull())
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     null_store = F.lit(None).cast("bigint").alias("store_id")
     cols = ["source", "store_id", "last_date", "n_dates"]
     parts = [
@@ -393,7 +393,7 @@ def weekly_horizon(spark: SparkSession, base: str, weeks: int = 26) -> DataFrame
 def required_targets_check(spark: SparkSession, base: str) -> DataFrame:
     """Rows feeding each forecast target, for the summary and the orders."""
     summary = sr.summary_target_rows(read_summary(spark, base)).withColumn("source", F.lit("summary"))
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     orders = sr.orders_target_rows(clean).withColumn("source", F.lit("orders"))
     both = summary.unionByName(orders)
     stacked = both.select("source", F.explode(F.array(*[
@@ -410,7 +410,7 @@ def rolling_origin_backtest(spark: SparkSession, base: str,
     """Refit the order-based daily forecast at each origin on the rows up to
     it, forecast six months, and measure rounded-prediction error per month
     ahead on the series dates that followed."""
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     sr.require_targets(sr.orders_target_rows(clean))
     holidays = read_holidays(spark, base)
     series = sr.daily_series_from_orders(clean)
@@ -459,39 +459,55 @@ def recursive_forecast_daily(spark: SparkSession, base: str, months: int = 6,
     averages are taken over the previous 3 and 7 values of the sequence,
     observed or already predicted, so predictions feed the next day.
 
-    The loop runs over horizon days (a bounded number); each step scores every
-    series at once from a small state (the last 7 values per target), which is
-    materialised in the shared checkpoint folder so lineage never grows.
+    The recursion is sequential within a series, so each series is one group
+    of ``applyInPandas``: its last 7 observed rows and its horizon dates
+    (a bounded group), scored with the fitted forests, which are broadcast as
+    arrays.  Series are spread over the cluster.
     """
+    import numpy as np
+    import pandas as pd
+
     generated_at = run_timestamp(generated_at)
     run = fit_summary_daily(spark, base, params)
     fit = run.fit
     series = run.series.withColumn("_series", F.lit(0))
     keys = ["_series"]
-    calendar_rows = cut_lineage(ft.daily_horizon_features(
-        ft.last_dates(series, keys), run.holidays, months).drop(*ft.MA_COLUMNS))
-    days = [r[0] for r in calendar_rows.select("date").distinct().orderBy("date").collect()]
+    horizon = ft.daily_horizon_features(ft.last_dates(series, keys), run.holidays, months) \
+        .drop(*ft.MA_COLUMNS).withColumn("_observed", F.lit(False))
     recent = Window.partitionBy(*keys).orderBy(F.col("date").desc())
     tail = (ft.fill_labels(series).withColumn("_k", F.row_number().over(recent))
-            .where(F.col("_k") <= 7))
-    # State: the last 7 values of each target, oldest first (7 rows gathered per series).
-    state = cut_lineage(tail.groupBy(*keys).agg(*[F.transform(F.array_sort(F.collect_list(F.struct(
-        F.col("date"), F.col(t).cast("double").alias("v")))), lambda s: s.getField("v"))
-        .alias(f"_hist_{t}") for t in TARGETS]))
-    outputs = []
-    for day in days:
-        history = state.select(*keys, *[f"_hist_{t}" for t in TARGETS])
-        step = calendar_rows.where(F.col("date") == F.lit(day)).join(history, keys)
-        avgs = {}
+            .where(F.col("_k") <= 7).drop("_k").withColumn("_observed", F.lit(True)))
+    calendar_cols = ["weekday", "is_weekend", "day_of_month", "month", "year", "is_holiday"]
+    rows = horizon.unionByName(tail, allowMissingColumns=True).select(
+        *keys, "date", "_observed", *[F.col(c).cast("double").alias(c) for c in calendar_cols],
+        *[F.col(t).cast("double").alias(t) for t in TARGETS])
+    forests = spark.sparkContext.broadcast({t: rf.forest_arrays(m) for t, m in fit.models.items()})
+    feature_names = {t: fit.features_for(t) for t in TARGETS}
+
+    def recurse(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("date")
+        past = group[group["_observed"]]
+        ahead = group[~group["_observed"]]
+        history = {t: list(past[t].astype(float)) for t in TARGETS}
+        out = {t: [] for t in TARGETS}
+        for _, row in ahead.iterrows():
+            preds = {}
+            for t in TARGETS:
+                values = {c: row[c] for c in calendar_cols}
+                h = history[t]
+                values[f"{t}_ma_3"] = float(np.mean(h[-3:])) if h else 0.0
+                values[f"{t}_ma_7"] = float(np.mean(h[-7:])) if h else 0.0
+                x = np.array([values[c] for c in feature_names[t]], dtype=np.float64)
+                preds[t] = rf.forest_mean(forests.value[t], x)
+            for t in TARGETS:
+                history[t].append(preds[t])
+                out[t].append(preds[t])
+        result = pd.DataFrame({"date": ahead["date"].values})
         for t in TARGETS:
-            h = F.col(f"_hist_{t}")
-            for w in ft.MA_FRAMES:
-                avgs[f"{t}_ma_{w}"] = rf.array_mean(F.slice(h, -F.least(F.lit(w), F.size(h)), w))
-        scored = fit.score(step.withColumns(avgs))
-        state = cut_lineage(scored.select(
-            *keys, "date", *PRED_COLUMNS,
-            *[F.slice(F.concat(F.col(f"_hist_{t}"), F.array(F.col(f"{t}_raw"))), -7, 7)
-              .alias(f"_hist_{t}") for t in TARGETS]))
-        outputs.append(state.select("date", *PRED_COLUMNS))
-    result = reduce(DataFrame.unionByName, outputs)
+            result[f"{t}_raw"] = out[t]
+        return result
+
+    schema = "date date, " + ", ".join(f"{t}_raw double" for t in TARGETS)
+    scored = rows.groupBy(*keys).applyInPandas(recurse, schema)
+    result = scored.select("date", *[rf.rounded(F.col(f"{t}_raw")).alias(f"{t}_pred") for t in TARGETS])
     return with_generated_at(result, generated_at).select(*FORECAST_COLUMNS)

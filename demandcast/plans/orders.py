@@ -79,8 +79,13 @@ FROM s WHERE delivered IS NULL OR cancelled IS NULL
 """
 
 
-def clean_facts(spark: SparkSession, base: str) -> DataFrame:
-    return cl.clean_orders(read_order_facts(spark, base))
+def clean_facts(spark: SparkSession, base: str, payload=cl.ORDER_PAYLOAD) -> DataFrame:
+    return cl.clean_orders(read_order_facts(spark, base), payload)
+
+
+def series_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Clean orders carrying only what the series need (store, order time)."""
+    return clean_facts(spark, base, cl.SERIES_PAYLOAD)
 
 
 def order_facts_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -100,22 +105,22 @@ def order_facts_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, base: str) -> DataFrame:
     """Clean delivered/cancelled orders per day and raw status."""
-    return sr.status_counts(clean_facts(spark, base))
+    return sr.status_counts(series_facts(spark, base))
 
 
 def daily_series_from_orders(spark: SparkSession, base: str) -> DataFrame:
     """Whole-table daily series from clean order facts."""
-    return sr.daily_series_from_orders(clean_facts(spark, base))
+    return sr.daily_series_from_orders(series_facts(spark, base))
 
 
 def daily_series_by_store(spark: SparkSession, base: str) -> DataFrame:
     """One daily series per store from clean order facts."""
-    return sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    return sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
 
 
 def daily_features_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Daily training table of every store series; windows never cross stores."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     return ft.daily_feature_table(series, read_holidays(spark, base), keys=STORE)
 
 
@@ -170,7 +175,7 @@ def _join_stores(df: DataFrame, stores: DataFrame, how: str) -> DataFrame:
 
 def capacity_breach_days(spark: SparkSession, base: str) -> DataFrame:
     """Store days whose order total exceeded the stated daily capacity."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     stores = read_stores(spark, base).where(F.col("daily_capacity").isNotNull()) \
         .select("store_id", "daily_capacity")
     joined = _join_stores(series, stores, "inner")
@@ -181,7 +186,7 @@ def capacity_breach_days(spark: SparkSession, base: str) -> DataFrame:
 
 def regional_daily_series(spark: SparkSession, base: str) -> DataFrame:
     """Per-store daily series rolled up to regions (unknown region: null)."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     stores = read_stores(spark, base).select("store_id", "region")
     joined = _join_stores(series, stores, "left")
     zero = F.lit(0).cast("bigint")
@@ -194,7 +199,7 @@ def regional_daily_series(spark: SparkSession, base: str) -> DataFrame:
 
 def top_stores_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` stores with the most clean orders; ties to the smaller id."""
-    counts = clean_facts(spark, base).groupBy("store_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    counts = series_facts(spark, base).groupBy("store_id").agg(F.count(F.lit(1)).alias("n_orders"))
     top = counts.orderBy(F.desc("n_orders"), F.asc("store_id")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("n_orders"), F.asc("store_id"))).cast("int"))
@@ -203,7 +208,7 @@ def top_stores_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFra
 
 def hourly_demand_profile(spark: SparkSession, base: str) -> DataFrame:
     """Clean orders per weekday and hour of the stored local order time."""
-    clean = clean_facts(spark, base)
+    clean = series_facts(spark, base)
     counts = clean.groupBy(F.weekday("ordered_at").alias("weekday"),
                            F.hour("ordered_at").alias("hour")) \
         .agg(F.count(F.lit(1)).alias("n_orders"))
@@ -218,7 +223,7 @@ def _hours_between(start: str, end: str):
 def late_arrival_report(spark: SparkSession, base: str) -> DataFrame:
     """Per order day: orders, orders loaded more than 24 hours after they were
     placed, and the largest load lag in hours."""
-    clean = clean_facts(spark, base)
+    clean = series_facts(spark, base)
     lag = _hours_between("ordered_at", "loaded_at")
     return clean.groupBy(F.col("order_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n_orders"),
@@ -244,7 +249,7 @@ def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
 
 def missing_status_days(spark: SparkSession, base: str) -> DataFrame:
     """Days of the order series lacking delivered or cancelled orders."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base))
+    series = sr.daily_series_from_orders(series_facts(spark, base))
     d, c = F.col("delivered").isNull(), F.col("cancelled").isNull()
     missing = F.when(d & c, "both").when(d, "delivered").otherwise("cancelled")
     return series.where(d | c).select("date", "total", missing.alias("missing"))
@@ -264,7 +269,7 @@ def _gap_report(series: DataFrame, keys: list[str]) -> DataFrame:
 
 def series_gap_report(spark: SparkSession, base: str) -> DataFrame:
     """Span, missing days and longest gap of the overall and per-store series."""
-    clean = clean_facts(spark, base)
+    clean = series_facts(spark, base)
     overall = _gap_report(sr.daily_series_from_orders(clean), []) \
         .withColumn("store_id", F.lit(None).cast("bigint"))
     per_store = _gap_report(sr.daily_series_from_orders(clean, keys=STORE), STORE)
@@ -274,7 +279,7 @@ def series_gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 def weekday_profile_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Average daily orders per weekday and store over the store's series days."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     zero = F.lit(0).cast("bigint")
     return series.groupBy("store_id", F.weekday("date").alias("weekday")).agg(
         F.count(F.lit(1)).alias("n_days"),
@@ -285,7 +290,7 @@ def weekday_profile_by_store(spark: SparkSession, base: str) -> DataFrame:
 
 def holiday_effect_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Average daily orders on national holidays against other days, per store."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     flagged = with_holiday_flag(series, read_holidays(spark, base))
     h = F.col("is_holiday")
     total = F.coalesce("total", F.lit(0).cast("bigint"))
@@ -302,7 +307,7 @@ def demand_anomaly_days(spark: SparkSession, base: str, frame_rows: int = 28,
                         min_rows: int = 7, threshold: float = 3.0) -> DataFrame:
     """Store days more than ``threshold`` standard deviations away from the
     store's previous ``frame_rows`` series rows."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     frame = Window.partitionBy("store_id").orderBy("date").rowsBetween(-frame_rows, -1)
     total = F.col("total").cast("double")
     stats = series.select("store_id", "date", "total",
@@ -319,7 +324,7 @@ def approx_daily_total_quantiles_by_store(spark: SparkSession, base: str,
                                           accuracy: int = 10_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of daily totals per store
     (rank error about ``1 / accuracy``), with the exact day count."""
-    series = sr.daily_series_from_orders(clean_facts(spark, base), keys=STORE)
+    series = sr.daily_series_from_orders(series_facts(spark, base), keys=STORE)
     q = F.percentile_approx("total", [0.1, 0.5, 0.9], accuracy)
     out = series.groupBy("store_id").agg(F.count(F.lit(1)).alias("n_days"), q.alias("_q"))
     return out.select("store_id", "n_days", *[F.col("_q")[i].cast("bigint").alias(n)
@@ -338,7 +343,7 @@ def summary_vs_orders_reconciliation(spark: SparkSession, base: str) -> DataFram
         F.sum(F.when(F.col("status") == "Cancelado", orders0).otherwise(zero)).alias("summary_cancelled"))
     delivered, cancelled = (next(k for k, v in ORDERS_STATUS_MAP.items() if v == t)
                             for t in ("delivered", "cancelled"))
-    o = clean_facts(spark, base).groupBy("store_id", F.col("order_date").alias("date")).agg(
+    o = series_facts(spark, base).groupBy("store_id", F.col("order_date").alias("date")).agg(
         F.count(F.when(F.col("status") == delivered, 1)).alias("orders_delivered"),
         F.count(F.when(F.col("status") == cancelled, 1)).alias("orders_cancelled"))
     j = s.join(o, ["store_id", "date"], "full_outer")

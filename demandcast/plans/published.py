@@ -99,7 +99,7 @@ def resolved_runs(published: DataFrame) -> DataFrame:
 def realised_series(spark: SparkSession, base: str) -> tuple[DataFrame, object]:
     """Actual daily totals: per store, plus the whole table under a null
     store_id; and the latest clean order date."""
-    clean = cl.clean_orders(read_order_facts(spark, base))
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     per_store = sr.daily_series_from_orders(clean, keys=["store_id"])
     overall = sr.daily_series_from_orders(clean).withColumn("store_id", F.lit(None).cast("bigint"))
     cols = ["store_id", "date", *TARGETS]

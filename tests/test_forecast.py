@@ -101,3 +101,28 @@ def test_future_only_filter_and_sink(spark, sf001, tmp_path):
     assert second.where(F.col("date") <= F.lit(as_of)).count() == 0
     assert second.select("generated_at").distinct().count() == 1
     assert spark.table("sink_test").count() == n_first - 10
+
+
+def test_forest_arrays_match_mllib(spark, daily_run):
+    import numpy as np
+    from demandcast.operators import forest as rf
+    fit = daily_run.fit
+    rows = holdout_predictions(fit).where(F.col("target") == "total").select("date", "prediction")
+    feats = fit.features_for("total")
+    table = fit.holdout_rows().select("date", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                               for c in feats])
+    joined = rows.join(table, "date").collect()
+    arrays = rf.forest_arrays(fit.models["total"])
+    for r in joined:
+        x = np.array([r[c] for c in feats], dtype=np.float64)
+        assert abs(rf.forest_mean(arrays, x) - r["prediction"]) < 1e-9
+
+
+def test_recursive_forecast_covers_horizon(spark, sf001):
+    out = fc.recursive_forecast_daily(spark, sf001, generated_at=dt.datetime(2024, 7, 1))
+    run = fc.fit_summary_daily(spark, sf001)
+    last = run.series.agg(F.max("date")).first()[0]
+    dates = [r[0] for r in out.select("date").orderBy("date").collect()]
+    assert dates[0] == last + dt.timedelta(days=1) and 181 <= len(dates) <= 184
+    assert len(set(dates)) == len(dates)
+    assert out.where(F.col("total_pred") < 0).count() == 0
