@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.status import add_canonical, canonicalize_aggregated, spelling_lookup
 from demandcast.operators import clean as cl
+from demandcast.operators.quantiles import exact_percentiles
 from demandcast.sources.tables import read_order_events, read_order_facts
 
 EVENT_DEDUP_SQL = """
@@ -99,14 +100,18 @@ def _creation_to_delivery(spark: SparkSession, base: str) -> DataFrame:
 
 def delivery_duration_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per store: orders, mean, exact median and 90th percentile (linear
-    interpolation) and maximum of creation-to-delivery minutes."""
+    interpolation) and maximum of creation-to-delivery minutes.
+
+    The percentiles come from a range-partitioned rank selection, so a hot
+    store never has its durations gathered in one task.
+    """
     d = _creation_to_delivery(spark, base)
-    return d.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.percentile("minutes", F.lit(0.5)).alias("p50_minutes"),
-        F.percentile("minutes", F.lit(0.9)).alias("p90_minutes"),
+    moments = d.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.avg("minutes").alias("mean_minutes"),
         F.max("minutes").alias("max_minutes"))
+    quantiles = exact_percentiles(d, "store_id", "minutes", [0.5, 0.9], ["p50_minutes", "p90_minutes"])
+    return moments.join(quantiles.drop("n"), "store_id").select(
+        "store_id", "n_orders", "mean_minutes", "p50_minutes", "p90_minutes", "max_minutes")
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, base: str,
@@ -134,7 +139,7 @@ def event_order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     events_side = order_status_upsert(spark, base).select(
         "order_id", F.col("status").alias("events_status"), F.lit(True).alias("_in_events"))
     facts = read_order_facts(spark, base)
-    facts_side = cl.current_order_rows(facts).select(
+    facts_side = cl.current_order_rows(facts, payload=()).select(
         "order_id", F.col("status").alias("facts_status"), F.lit(True).alias("_in_facts"))
     lookup = spelling_lookup(facts.select("status"), read_order_events(spark, base).select("status"))
     joined = facts_side.join(events_side, "order_id", "full_outer")

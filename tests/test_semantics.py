@@ -152,3 +152,19 @@ def test_holdout_is_stable_across_partitioning(spark):
     (None, None)])
 def test_canonical_status(raw, canon):
     assert canonical_text(raw) == canon
+
+
+def test_exact_percentiles_match_interpolation(spark):
+    import numpy as np
+    from demandcast.operators.quantiles import exact_percentiles
+    rng = np.random.default_rng(7)
+    # A made-up skewed set: group 1 holds most rows, group 3 a single row.
+    rows = ([(1, float(v)) for v in rng.exponential(30, 5000)] + [(2, float(v)) for v in rng.normal(50, 5, 37)]
+            + [(3, 4.0), (2, None)])
+    df = spark.createDataFrame(rows, "g long, v double")
+    got = {r["g"]: r for r in exact_percentiles(df, "g", "v", [0.5, 0.9], ["p50", "p90"], 16).collect()}
+    for g in (1, 2, 3):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g]["n"] == len(vals)
+        assert abs(got[g]["p50"] - np.percentile(vals, 50)) < 1e-9
+        assert abs(got[g]["p90"] - np.percentile(vals, 90)) < 1e-9
