@@ -155,9 +155,11 @@ def weekly_series(summary: DataFrame, keys: Sequence[str] = (),
 
 def summary_target_rows(summary: DataFrame,
                         status_map: dict[str, str] = SUMMARY_STATUS_MAP) -> DataFrame:
-    """Rows feeding each target of a summary-based series (one row)."""
-    return summary.agg(
-        F.count(F.when(F.col("date").isNotNull(), 1)).alias("total"),
+    """Rows feeding each target of a summary-based series (one row): rows
+    with a date, by exact status for delivered and cancelled."""
+    dated = summary.where(F.col("date").isNotNull())
+    return dated.agg(
+        F.count(F.lit(1)).alias("total"),
         F.count(F.when(F.col("status") == _target_status(status_map, "delivered"), 1)).alias("delivered"),
         F.count(F.when(F.col("status") == _target_status(status_map, "cancelled"), 1)).alias("cancelled"))
 

@@ -43,6 +43,50 @@ STORE = ["store_id"]
 FORECAST_COLUMNS = ["date", *PRED_COLUMNS, "generated_at"]
 
 
+LAST_OBSERVED_DATE_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM order_facts),
+kept AS (SELECT store_id, CAST(ordered_at AS DATE) AS date FROM ranked
+         WHERE rn = 1 AND ordered_at IS NOT NULL AND ordered_at >= TIMESTAMP '2000-01-01'
+           AND ordered_at <= loaded_at AND lower(status) IN ('entregado', 'cancelado'))
+SELECT 'summary' AS source, CAST(NULL AS BIGINT) AS store_id, MAX(date) AS last_date,
+       COUNT(DISTINCT date) AS n_dates FROM status_summary WHERE date IS NOT NULL
+UNION ALL
+SELECT 'summary', store_id, MAX(date), COUNT(DISTINCT date) FROM status_summary
+WHERE date IS NOT NULL GROUP BY store_id
+UNION ALL
+SELECT 'orders', CAST(NULL AS BIGINT), MAX(date), COUNT(DISTINCT date) FROM kept
+UNION ALL
+SELECT 'orders', store_id, MAX(date), COUNT(DISTINCT date) FROM kept GROUP BY store_id
+"""
+
+REQUIRED_TARGETS_CHECK_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM order_facts),
+clean AS (SELECT status FROM ranked
+          WHERE rn = 1 AND ordered_at IS NOT NULL AND ordered_at >= TIMESTAMP '2000-01-01'
+            AND ordered_at <= loaded_at),
+s AS (SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE status = 'Entregado') AS delivered,
+             COUNT(*) FILTER (WHERE status = 'Cancelado') AS cancelled
+      FROM status_summary WHERE date IS NOT NULL),
+o AS (SELECT COUNT(*) FILTER (WHERE lower(status) IN ('entregado', 'cancelado')) AS total,
+             COUNT(*) FILTER (WHERE status = 'ENTREGADO') AS delivered,
+             COUNT(*) FILTER (WHERE status = 'CANCELADO') AS cancelled FROM clean),
+u AS (SELECT 'summary' AS source, 'total' AS target, total AS rows FROM s
+      UNION ALL SELECT 'summary', 'delivered', delivered FROM s
+      UNION ALL SELECT 'summary', 'cancelled', cancelled FROM s
+      UNION ALL SELECT 'orders', 'total', total FROM o
+      UNION ALL SELECT 'orders', 'delivered', delivered FROM o
+      UNION ALL SELECT 'orders', 'cancelled', cancelled FROM o)
+SELECT source, target, CAST(rows AS BIGINT) AS rows, rows > 0 AS present FROM u
+"""
+
 @dataclass
 class SeriesRun:
     """A series, its fitted forecast, and the calendar used for its horizon."""

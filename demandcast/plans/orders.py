@@ -79,6 +79,113 @@ FROM s WHERE delivered IS NULL OR cancelled IS NULL
 """
 
 
+RANKED_ORDERS_SQL = """
+SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+       ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                store_id DESC NULLS LAST, ordered_at DESC NULLS LAST,
+                channel DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+FROM order_facts
+"""
+
+ORDER_FACTS_QUARANTINE_SQL = f"""
+WITH c AS (SELECT * FROM ({RANKED_ORDERS_SQL}) WHERE rn = 1)
+SELECT order_id, ordered_at, loaded_at,
+       CASE WHEN ordered_at IS NULL THEN 'null_ordered_at'
+            WHEN ordered_at < TIMESTAMP '2000-01-01' THEN 'before_2000' ELSE 'after_load' END AS reason
+FROM c WHERE ordered_at IS NULL OR ordered_at < TIMESTAMP '2000-01-01' OR ordered_at > loaded_at
+"""
+
+SERIES_GAP_REPORT_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL}), o AS ({DAILY_SERIES_FROM_ORDERS_SQL}),
+u AS (SELECT store_id, date FROM b UNION ALL SELECT CAST(NULL AS BIGINT), date FROM o),
+g AS (SELECT store_id, date,
+             date_diff('day', LAG(date) OVER (PARTITION BY store_id ORDER BY date), date) - 1 AS gap
+      FROM u)
+SELECT store_id, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS n_dates,
+       CAST(date_diff('day', MIN(date), MAX(date)) + 1 - COUNT(*) AS BIGINT) AS missing_days,
+       CAST(COALESCE(MAX(gap), 0) AS BIGINT) AS longest_gap_days
+FROM g GROUP BY store_id
+"""
+
+WEEKDAY_PROFILE_BY_STORE_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL})
+SELECT store_id, CAST(isodow(date) - 1 AS INTEGER) AS weekday, COUNT(*) AS n_days,
+       AVG(COALESCE(total, 0)) AS mean_total, AVG(COALESCE(delivered, 0)) AS mean_delivered,
+       AVG(COALESCE(cancelled, 0)) AS mean_cancelled
+FROM b GROUP BY store_id, isodow(date)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT order_date AS date, COUNT(*) AS n_orders,
+       COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(ordered_at) > 86400000000) AS n_late,
+       MAX((epoch_us(loaded_at) - epoch_us(ordered_at)) / 3600000000.0) AS max_lag_hours
+FROM clean GROUP BY order_date
+"""
+
+HOURLY_DEMAND_PROFILE_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL}),
+c AS (SELECT CAST(isodow(ordered_at) - 1 AS INTEGER) AS weekday,
+             CAST(hour(ordered_at) AS INTEGER) AS hour, COUNT(*) AS n_orders
+      FROM clean GROUP BY isodow(ordered_at), hour(ordered_at))
+SELECT weekday, hour, n_orders, n_orders / SUM(n_orders) OVER () AS share FROM c
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH d AS (SELECT *, COUNT(*) AS n FROM order_facts GROUP BY ALL)
+SELECT order_id, CAST(SUM(n) AS BIGINT) AS n_rows, COUNT(*) AS n_distinct,
+       COUNT(DISTINCT status) AS n_statuses
+FROM d GROUP BY order_id HAVING SUM(n) > 1
+"""
+
+CAPACITY_BREACH_DAYS_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL})
+SELECT b.store_id, b.date, b.total, st.daily_capacity, b.total - st.daily_capacity AS excess
+FROM b JOIN stores st ON b.store_id = st.store_id
+WHERE st.daily_capacity IS NOT NULL AND b.total > st.daily_capacity
+"""
+
+REGIONAL_DAILY_SERIES_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL})
+SELECT st.region, b.date, COUNT(*) AS n_stores,
+       CAST(SUM(COALESCE(b.total, 0)) AS BIGINT) AS total,
+       CAST(SUM(COALESCE(b.delivered, 0)) AS BIGINT) AS delivered,
+       CAST(SUM(COALESCE(b.cancelled, 0)) AS BIGINT) AS cancelled
+FROM b LEFT JOIN stores st ON b.store_id = st.store_id
+GROUP BY st.region, b.date
+"""
+
+SUMMARY_VS_ORDERS_RECONCILIATION_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL}),
+sm AS (SELECT store_id, date,
+              SUM(CASE WHEN status = 'Entregado' THEN COALESCE(orders, 0) ELSE 0 END) AS s_d,
+              SUM(CASE WHEN status = 'Cancelado' THEN COALESCE(orders, 0) ELSE 0 END) AS s_c
+       FROM status_summary WHERE date IS NOT NULL GROUP BY store_id, date),
+oc AS (SELECT store_id, order_date AS date,
+              COUNT(*) FILTER (WHERE status = 'ENTREGADO') AS o_d,
+              COUNT(*) FILTER (WHERE status = 'CANCELADO') AS o_c
+       FROM clean GROUP BY store_id, order_date)
+SELECT COALESCE(sm.store_id, oc.store_id) AS store_id, COALESCE(sm.date, oc.date) AS date,
+       CAST(COALESCE(s_d, 0) AS BIGINT) AS summary_delivered,
+       CAST(COALESCE(o_d, 0) AS BIGINT) AS orders_delivered,
+       CAST(COALESCE(s_d, 0) - COALESCE(o_d, 0) AS BIGINT) AS diff_delivered,
+       CAST(COALESCE(s_c, 0) AS BIGINT) AS summary_cancelled,
+       CAST(COALESCE(o_c, 0) AS BIGINT) AS orders_cancelled,
+       CAST(COALESCE(s_c, 0) - COALESCE(o_c, 0) AS BIGINT) AS diff_cancelled
+FROM sm FULL OUTER JOIN oc ON sm.store_id = oc.store_id AND sm.date = oc.date
+"""
+
+DEMAND_ANOMALY_DAYS_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL}),
+w AS (SELECT store_id, date, total, COUNT(total) OVER f AS n,
+             AVG(total) OVER f AS trailing_mean, STDDEV_POP(total) OVER f AS trailing_std
+      FROM b WINDOW f AS (PARTITION BY store_id ORDER BY date
+                          ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT store_id, date, total, trailing_mean, trailing_std,
+       (total - trailing_mean) / trailing_std AS z
+FROM w WHERE n >= 7 AND trailing_std > 0 AND ABS((total - trailing_mean) / trailing_std) > 3
+"""
+
 def clean_facts(spark: SparkSession, base: str, payload=cl.ORDER_PAYLOAD) -> DataFrame:
     return cl.clean_orders(read_order_facts(spark, base), payload)
 

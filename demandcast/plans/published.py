@@ -45,6 +45,47 @@ FROM per_run p JOIN dist d USING (run_id)
 """
 
 
+RESOLVED_RUNS_SQL = """
+SELECT run_id, store_id, forecast_date, MAX(total_pred) AS total_pred,
+       MAX(generated_at) AS generated_at
+FROM published_forecasts WHERE total_pred IS NOT NULL
+GROUP BY run_id, store_id, forecast_date
+"""
+
+FORECAST_ACCURACY_BY_HORIZON_SQL = f"""
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM order_facts),
+clean AS (SELECT store_id, CAST(ordered_at AS DATE) AS order_date, status FROM ranked
+          WHERE rn = 1 AND ordered_at IS NOT NULL AND ordered_at >= TIMESTAMP '2000-01-01'
+            AND ordered_at <= loaded_at),
+kept AS (SELECT * FROM clean WHERE lower(status) IN ('entregado', 'cancelado')),
+actual AS (SELECT store_id, order_date AS date, COUNT(*) AS total FROM kept GROUP BY store_id, order_date
+           UNION ALL
+           SELECT CAST(NULL AS BIGINT), order_date, COUNT(*) FROM kept GROUP BY order_date),
+f AS (SELECT *, date_diff('day', CAST(generated_at AS DATE), forecast_date) AS horizon_days
+      FROM ({RESOLVED_RUNS_SQL})),
+e AS (SELECT f.run_id, CAST((f.horizon_days - 1) // 7 + 1 AS INTEGER) AS horizon_week,
+             f.total_pred - COALESCE(a.total, 0) AS err, COALESCE(a.total, 0) AS act
+      FROM f LEFT JOIN actual a
+        ON a.store_id IS NOT DISTINCT FROM f.store_id AND a.date = f.forecast_date
+      WHERE f.horizon_days >= 1 AND f.forecast_date <= (SELECT MAX(order_date) FROM clean))
+SELECT run_id, horizon_week, COUNT(*) AS n, AVG(ABS(err)) AS mae, AVG(err) AS bias,
+       CASE WHEN SUM(act) <> 0 THEN SUM(ABS(err)) / SUM(act) END AS wape
+FROM e GROUP BY run_id, horizon_week
+"""
+
+FORECAST_REVISION_SQL = f"""
+WITH f AS ({RESOLVED_RUNS_SQL}),
+r AS (SELECT *, LAG(run_id) OVER w AS prev_run_id, LAG(total_pred) OVER w AS prev_total
+      FROM f WINDOW w AS (PARTITION BY store_id, forecast_date ORDER BY generated_at, run_id))
+SELECT run_id, store_id, forecast_date, prev_run_id, prev_total, total_pred AS total,
+       total_pred - prev_total AS revision
+FROM r WHERE prev_run_id IS NOT NULL
+"""
+
 def latest_rows(published: DataFrame) -> DataFrame:
     """Newest row per (store_id, forecast_date): latest generated_at, then the
     larger run_id, then the larger total_pred; exact repeats count once."""

@@ -81,6 +81,54 @@ SELECT weeks.week AS date,
 FROM weeks LEFT JOIN p USING (week)
 """
 
+WEEKLY_SERIES_BY_STORE_SQL = """
+WITH w AS (
+  SELECT store_id, status, CAST(date + ((8 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE) AS week,
+         COALESCE(orders, 0) AS orders
+  FROM status_summary WHERE date IS NOT NULL AND status IS NOT NULL),
+b AS (SELECT store_id, status, MIN(week) AS lo, MAX(week) AS hi FROM w GROUP BY store_id, status),
+weeks AS (
+  SELECT DISTINCT store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week FROM b),
+p AS (
+  SELECT store_id, week,
+         SUM(CASE WHEN status = 'Entregado' THEN orders ELSE 0 END) AS delivered,
+         SUM(CASE WHEN status = 'Cancelado' THEN orders ELSE 0 END) AS cancelled
+  FROM w GROUP BY store_id, week)
+SELECT weeks.store_id, weeks.week AS date,
+       CAST(COALESCE(p.delivered, 0) + COALESCE(p.cancelled, 0) AS BIGINT) AS total,
+       CAST(COALESCE(p.delivered, 0) AS BIGINT) AS delivered,
+       CAST(COALESCE(p.cancelled, 0) AS BIGINT) AS cancelled
+FROM weeks LEFT JOIN p USING (store_id, week)
+"""
+
+CANCELLATION_RATE_WEEKLY_BY_STORE_SQL = f"""
+WITH s AS ({WEEKLY_SERIES_BY_STORE_SQL})
+SELECT store_id, date, total, cancelled,
+       CASE WHEN total <> 0 THEN cancelled / total END AS rate
+FROM s
+"""
+
+WEEKLY_GAP_FILL_SQL = """
+WITH w AS (
+  SELECT DISTINCT status, CAST(date + ((8 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE) AS week
+  FROM status_summary WHERE date IS NOT NULL AND status IS NOT NULL),
+b AS (SELECT status, MIN(week) AS lo, MAX(week) AS hi FROM w GROUP BY status),
+spine AS (
+  SELECT status, CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week FROM b)
+SELECT status, week FROM spine
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.status = spine.status AND w.week = spine.week)
+"""
+
+DAILY_CALENDAR_FEATURES_SQL = """
+SELECT d.date, CAST(isodow(d.date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(d.date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(day(d.date) AS INTEGER) AS day_of_month, CAST(month(d.date) AS INTEGER) AS month,
+       CAST(year(d.date) AS INTEGER) AS year,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = d.date AND h.region IS NULL) AS is_holiday
+FROM (SELECT DISTINCT date FROM status_summary WHERE date IS NOT NULL) d
+"""
+
 HOLIDAY_FLAG_SQL = """
 SELECT d.date, EXISTS (SELECT 1 FROM holiday_calendar h
                        WHERE h.holiday_date = d.date AND h.region IS NULL) AS is_holiday

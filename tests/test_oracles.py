@@ -3,7 +3,7 @@ tables and on the small table copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from demandcast.plans import events, orders, published, summary
+from demandcast.plans import events, forecasting, orders, published, summary
 from tests.helpers import assert_same
 
 CASES = [
@@ -22,7 +22,24 @@ CASES = [
     (orders.channel_mix_daily, orders.CHANNEL_MIX_DAILY_SQL),
     (orders.top_stores_by_volume, orders.TOP_STORES_BY_VOLUME_SQL),
     (orders.missing_status_days, orders.MISSING_STATUS_DAYS_SQL),
-    (orders.order_facts_quarantine, None),
+    (orders.order_facts_quarantine, orders.ORDER_FACTS_QUARANTINE_SQL),
+    (orders.series_gap_report, orders.SERIES_GAP_REPORT_SQL),
+    (orders.weekday_profile_by_store, orders.WEEKDAY_PROFILE_BY_STORE_SQL),
+    (orders.late_arrival_report, orders.LATE_ARRIVAL_REPORT_SQL),
+    (orders.hourly_demand_profile, orders.HOURLY_DEMAND_PROFILE_SQL),
+    (orders.duplicate_rows_report, orders.DUPLICATE_ROWS_REPORT_SQL),
+    (orders.capacity_breach_days, orders.CAPACITY_BREACH_DAYS_SQL),
+    (orders.regional_daily_series, orders.REGIONAL_DAILY_SERIES_SQL),
+    (orders.summary_vs_orders_reconciliation, orders.SUMMARY_VS_ORDERS_RECONCILIATION_SQL),
+    (orders.demand_anomaly_days, orders.DEMAND_ANOMALY_DAYS_SQL),
+    (summary.weekly_series_by_store, summary.WEEKLY_SERIES_BY_STORE_SQL),
+    (summary.cancellation_rate_weekly_by_store, summary.CANCELLATION_RATE_WEEKLY_BY_STORE_SQL),
+    (summary.weekly_gap_fill, summary.WEEKLY_GAP_FILL_SQL),
+    (summary.daily_calendar_features, summary.DAILY_CALENDAR_FEATURES_SQL),
+    (forecasting.last_observed_date, forecasting.LAST_OBSERVED_DATE_SQL),
+    (forecasting.required_targets_check, forecasting.REQUIRED_TARGETS_CHECK_SQL),
+    (published.forecast_accuracy_by_horizon, published.FORECAST_ACCURACY_BY_HORIZON_SQL),
+    (published.forecast_revision_between_runs, published.FORECAST_REVISION_SQL),
     (events.event_log_dedup, events.EVENT_DEDUP_SQL),
     (events.order_status_upsert, events.ORDER_STATUS_SQL),
     (published.latest_published_forecast, published.LATEST_PUBLISHED_SQL),
