@@ -92,13 +92,24 @@ def status_counts(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def daily_series_from_orders(clean: DataFrame, keys: Sequence[str] = (),
-                             status_map: dict[str, str] = ORDERS_STATUS_MAP) -> DataFrame:
+                             status_map: dict[str, str] = ORDERS_STATUS_MAP,
+                             fold_case: bool = False) -> DataFrame:
     """Daily series from clean orders: total counts every kept order;
-    delivered and cancelled count exact statuses (null when absent)."""
+    delivered and cancelled count exact statuses (null when absent).
+
+    With ``fold_case`` the status map ignores case, as the kept-order filter
+    does, so ``Entregado`` also counts as delivered.
+    """
+    delivered = _target_status(status_map, "delivered")
+    cancelled = _target_status(status_map, "cancelled")
+    if fold_case:
+        def count(status: str) -> Column:
+            return F.sum(F.when(F.lower("status") == status.lower(), F.lit(1).cast("bigint")))
+    else:
+        count = _status_count
     return (kept_orders(clean).groupBy(*keys, F.col("order_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("total"),
-        _status_count(_target_status(status_map, "delivered")).alias("delivered"),
-        _status_count(_target_status(status_map, "cancelled")).alias("cancelled")))
+        F.count(F.lit(1)).alias("total"), count(delivered).alias("delivered"),
+        count(cancelled).alias("cancelled")))
 
 
 # ---------------------------------------------------------------- weekly

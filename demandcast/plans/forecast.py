@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from demandcast import TARGETS
 from demandcast.operators import forest as rf
 from demandcast.operators.features import (
-    daily_features_for, daily_horizon_features, last_dates, weekly_features_for,
+    MA_COLUMNS, daily_features_for, daily_horizon_features, last_dates, weekly_features_for,
     weekly_horizon_features)
 from demandcast.operators.split import with_holdout
 from demandcast.session import cut_lineage, small_enough_to_broadcast
@@ -108,13 +108,32 @@ def with_generated_at(df: DataFrame, generated_at: _dt.datetime, ntz: bool = Fal
 
 
 def daily_future(fit: ForecastFit, series: DataFrame, holidays: DataFrame,
-                 months: int = 6) -> DataFrame:
-    return daily_horizon_features(last_dates(series, fit.keys), holidays, months)
+                 months: int = 6, future_fill: str = "zero") -> DataFrame:
+    rows = daily_horizon_features(last_dates(series, fit.keys), holidays, months)
+    return _fill_future(fit, rows, future_fill)
 
 
 def weekly_future(fit: ForecastFit, series: DataFrame, holidays: DataFrame,
-                  weeks: int = 26) -> DataFrame:
-    return weekly_horizon_features(last_dates(series, fit.keys), holidays, weeks)
+                  weeks: int = 26, future_fill: str = "zero") -> DataFrame:
+    rows = weekly_horizon_features(last_dates(series, fit.keys), holidays, weeks)
+    return _fill_future(fit, rows, future_fill)
+
+
+def _fill_future(fit: ForecastFit, rows: DataFrame, future_fill: str) -> DataFrame:
+    """Future averages: ``"zero"`` feeds 0 (the averages of unobserved days);
+    ``"last"`` carries each series' last observed averages forward."""
+    if future_fill == "zero":
+        return rows
+    if future_fill != "last":
+        raise ValueError(f"unknown future_fill: {future_fill}")
+    keys = list(fit.keys) or ["_series"]
+    table, rows = fit.table, rows.drop(*MA_COLUMNS)
+    if not fit.keys:
+        table, rows = table.withColumn("_series", F.lit(0)), rows.withColumn("_series", F.lit(0))
+    latest = table.groupBy(*keys).agg(F.max_by(F.struct(*MA_COLUMNS), F.col("date")).alias("_last"))
+    joined = rows.join(latest, keys, "left")
+    filled = joined.withColumns({c: F.coalesce(F.col(f"_last.{c}"), F.lit(0.0)) for c in MA_COLUMNS})
+    return filled.drop("_last", "_series")
 
 
 def holdout_tree_predictions(fit: ForecastFit) -> DataFrame:

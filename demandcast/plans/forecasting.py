@@ -119,12 +119,14 @@ def fit_summary_weekly(spark: SparkSession, base: str, params: dict | None = Non
     return SeriesRun(series, fit_series(table, ft.weekly_features_for, params=params), holidays, "weekly")
 
 
-def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
-    """Clean the order facts, validate targets, fit the daily models."""
+def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None,
+                     fold_case: bool = False) -> SeriesRun:
+    """Clean the order facts, validate targets, fit the daily models.
+    ``fold_case`` makes the delivered/cancelled status map ignore case."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     sr.require_targets(sr.orders_target_rows(clean))
     holidays = read_holidays(spark, base)
-    series = sr.daily_series_from_orders(clean)
+    series = sr.daily_series_from_orders(clean, fold_case=fold_case)
     table = ft.daily_feature_table(series, holidays)
     return SeriesRun(series, fit_series(table, ft.daily_features_for, params=params), holidays, "daily")
 
@@ -149,15 +151,17 @@ def fit_summary_weekly_by_store(spark: SparkSession, base: str, params: dict | N
                      holidays, "weekly")
 
 
-def future_rows(run: SeriesRun) -> DataFrame:
+def future_rows(run: SeriesRun, future_fill: str = "zero") -> DataFrame:
+    """Horizon rows with features; ``future_fill`` chooses the averages fed to
+    unobserved days (``"zero"``, or ``"last"`` observed)."""
     if run.grain == "daily":
-        return daily_future(run.fit, run.series, run.holidays)
-    return weekly_future(run.fit, run.series, run.holidays)
+        return daily_future(run.fit, run.series, run.holidays, future_fill=future_fill)
+    return weekly_future(run.fit, run.series, run.holidays, future_fill=future_fill)
 
 
-def forecast_rows(run: SeriesRun, generated_at: _dt.datetime) -> DataFrame:
+def forecast_rows(run: SeriesRun, generated_at: _dt.datetime, future_fill: str = "zero") -> DataFrame:
     """Fitted history plus horizon, with one generation time."""
-    out = history_and_future(run.fit, future_rows(run))
+    out = history_and_future(run.fit, future_rows(run, future_fill))
     return with_generated_at(out, generated_at)
 
 
@@ -165,7 +169,8 @@ def forecast_rows(run: SeriesRun, generated_at: _dt.datetime) -> DataFrame:
 
 def forecast_daily(spark: SparkSession, base: str, generated_at: _dt.datetime | None = None,
                    table: str | None = None, root: str | None = None,
-                   params: dict | None = None) -> DataFrame:
+                   params: dict | None = None,
+                   future_fill: str = "zero") -> DataFrame:
     """Summary to daily history and six-month forecast, published to a table.
 
     The forecast is written in full before the table is switched to it; the
@@ -173,7 +178,7 @@ def forecast_daily(spark: SparkSession, base: str, generated_at: _dt.datetime |
     """
     generated_at = run_timestamp(generated_at)
     run = fit_summary_daily(spark, base, params)
-    forecast = forecast_rows(run, generated_at).select(*FORECAST_COLUMNS)
+    forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
     root = root or work_path(spark, "sinks")
     table = table or f"forecast_daily_{_token()}"
     published = replace_table(forecast, table, root)
@@ -183,7 +188,8 @@ def forecast_daily(spark: SparkSession, base: str, generated_at: _dt.datetime |
 
 def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date | None = None,
                                generated_at: _dt.datetime | None = None,
-                               params: dict | None = None) -> DataFrame:
+                               params: dict | None = None,
+                               future_fill: str = "zero", fold_case: bool = False) -> DataFrame:
     """Raw orders to a daily forecast of the dates strictly after ``as_of``.
 
     Models are fitted on all history; only the output is filtered.  Pass
@@ -191,10 +197,10 @@ def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date |
     the series' last observed date, so the whole horizon is published.
     """
     generated_at = run_timestamp(generated_at)
-    run = fit_orders_daily(spark, base, params)
+    run = fit_orders_daily(spark, base, params, fold_case)
     if as_of is None:
         as_of = run.series.agg(F.max("date")).first()[0]
-    forecast = forecast_rows(run, generated_at).select(*FORECAST_COLUMNS)
+    forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
     return forecast.where(F.col("date") > F.lit(as_of))
 
 
@@ -211,21 +217,23 @@ def forecast_sink_replace(spark: SparkSession, base: str, as_of: _dt.date | None
 
 
 def forecast_weekly(spark: SparkSession, base: str, generated_at: _dt.datetime | None = None,
-                    params: dict | None = None) -> DataFrame:
+                    params: dict | None = None,
+                    future_fill: str = "zero") -> DataFrame:
     """Summary to weekly history and the next 26 Mondays."""
     generated_at = run_timestamp(generated_at)
     run = fit_summary_weekly(spark, base, params)
-    return forecast_rows(run, generated_at).select(*FORECAST_COLUMNS)
+    return forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
 
 
 def forecast_export_files(spark: SparkSession, base: str, folder: str | None = None,
                           generated_at: _dt.datetime | None = None, fmt: str = "csv",
-                          params: dict | None = None) -> DataFrame:
+                          params: dict | None = None,
+                          future_fill: str = "zero") -> DataFrame:
     """Weekly forecast written over ``folder`` (CSV with header by default),
     read back; the holdout report goes to ``<folder>_holdout``."""
     generated_at = run_timestamp(generated_at)
     run = fit_summary_weekly(spark, base, params)
-    forecast = forecast_rows(run, generated_at).select(*FORECAST_COLUMNS)
+    forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
     folder = folder or work_path(spark, "exports", "forecast_weekly")
     written = overwrite_folder(forecast, folder, fmt)
     overwrite_folder(holdout_report(run.fit).drop("holdout_rank"), f"{folder}_holdout", "parquet")
@@ -234,11 +242,12 @@ def forecast_export_files(spark: SparkSession, base: str, folder: str | None = N
 
 def forecast_daily_by_store(spark: SparkSession, base: str,
                             generated_at: _dt.datetime | None = None, folder: str | None = None,
-                            params: dict | None = None) -> DataFrame:
+                            params: dict | None = None,
+                            future_fill: str = "zero") -> DataFrame:
     """Daily forecast of every store at once, written partitioned by store."""
     generated_at = run_timestamp(generated_at)
     run = fit_orders_daily_by_store(spark, base, params)
-    out = forecast_rows(run, generated_at).select("store_id", *FORECAST_COLUMNS)
+    out = forecast_rows(run, generated_at, future_fill).select("store_id", *FORECAST_COLUMNS)
     folder = folder or work_path(spark, "exports", f"forecast_daily_by_store_{_token()}")
     out.write.mode("overwrite").partitionBy("store_id").parquet(folder)
     written = spark.read.parquet(folder)
@@ -247,11 +256,12 @@ def forecast_daily_by_store(spark: SparkSession, base: str,
 
 def forecast_weekly_by_store(spark: SparkSession, base: str,
                              generated_at: _dt.datetime | None = None,
-                             params: dict | None = None) -> DataFrame:
+                             params: dict | None = None,
+                             future_fill: str = "zero") -> DataFrame:
     """Weekly forecast of every store of the summary; an absent status gives 0."""
     generated_at = run_timestamp(generated_at)
     run = fit_summary_weekly_by_store(spark, base, params)
-    return forecast_rows(run, generated_at).select("store_id", *FORECAST_COLUMNS)
+    return forecast_rows(run, generated_at, future_fill).select("store_id", *FORECAST_COLUMNS)
 
 
 def forecast_upsert_by_store(spark: SparkSession, base: str, run_id: int | None = None,

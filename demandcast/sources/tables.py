@@ -8,6 +8,7 @@ Parquet reader prune every column a query does not use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandcast.session import table_path
@@ -94,6 +95,42 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def read_summary_files(spark: SparkSession, path: str, fmt: str = "csv",
+                       date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Read long status summary files (CSV with a header, or Parquet) with the
+    declared summary schema; CSV dates are parsed with ``date_format``, and a
+    malformed value fails the read rather than turning into a silent null."""
+    reader = spark.read.schema(STATUS_SUMMARY)
+    if fmt == "csv":
+        return (reader.option("header", True).option("dateFormat", date_format)
+                .option("mode", "FAILFAST").csv(path))
+    return reader.format(fmt).load(path)
+
+
+def read_workbook_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """List uploaded workbook files as binary rows (path, modified_at, length,
+    content), the shape the workbook decoder takes."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(folder))
+    return files.select("path", files["modificationTime"].cast("timestamp_ntz").alias("modified_at"),
+                        "length", "content")
+
+
+def read_status_counts_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                            date_col: str = "fecha_pedido", status_col: str = "estado") -> DataFrame:
+    """Daily order counts per raw status of delivered and cancelled orders,
+    computed inside the database (the filter and the aggregate are pushed
+    into the query), as ``date, status, orders``."""
+    query = (f"SELECT CAST({date_col} AS DATE) AS date, {status_col} AS status, "
+             f"COUNT(*) AS orders FROM {table} "
+             f"WHERE LOWER({status_col}) IN ('entregado', 'cancelado') "
+             f"GROUP BY CAST({date_col} AS DATE), {status_col}")
+    df = spark.read.format("jdbc").option("url", url).option("query", query) \
+        .options(**properties).load()
+    return df.select(F.col("date").cast("date"), F.col("status").cast("string"),
+                     F.col("orders").cast("bigint"))
+
+
 def read_summary(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "status_summary")
 

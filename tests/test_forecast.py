@@ -126,3 +126,15 @@ def test_recursive_forecast_covers_horizon(spark, sf001):
     assert dates[0] == last + dt.timedelta(days=1) and 181 <= len(dates) <= 184
     assert len(set(dates)) == len(dates)
     assert out.where(F.col("total_pred") < 0).count() == 0
+
+
+def test_future_fill_last_carries_averages(spark, daily_run):
+    from demandcast.operators.features import MA_COLUMNS
+    from demandcast.plans.forecast import daily_future
+    zero = daily_future(daily_run.fit, daily_run.series, daily_run.holidays)
+    last = daily_future(daily_run.fit, daily_run.series, daily_run.holidays, future_fill="last")
+    assert zero.agg(*[F.max(c) for c in MA_COLUMNS]).first() == tuple([0.0] * len(MA_COLUMNS))
+    latest = daily_run.fit.table.orderBy(F.desc("date")).select(*MA_COLUMNS).first()
+    got = last.select(*MA_COLUMNS).distinct().collect()
+    assert len(got) == 1
+    assert all(abs(got[0][c] - (latest[c] or 0.0)) < 1e-12 for c in MA_COLUMNS)

@@ -168,3 +168,28 @@ def test_exact_percentiles_match_interpolation(spark):
         assert got[g]["n"] == len(vals)
         assert abs(got[g]["p50"] - np.percentile(vals, 50)) < 1e-9
         assert abs(got[g]["p90"] - np.percentile(vals, 90)) < 1e-9
+
+
+def test_case_folded_status_map(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("order_date", T.DateType()),
+                           T.StructField("status", T.StringType())])
+    day = D(2024, 3, 1)
+    clean = spark.createDataFrame([(day, "ENTREGADO"), (day, "Entregado"), (day, "cancelado")], schema)
+    row = sr.daily_series_from_orders(clean, fold_case=True).first()
+    assert (row["total"], row["delivered"], row["cancelled"]) == (3, 2, 1)
+
+
+def test_summary_csv_and_workbook_folder(spark, tmp_path):
+    from demandcast.sources.tables import read_summary_files, read_workbook_folder
+    from tests.test_sources import HEADER, make_xlsx
+    csv = tmp_path / "summary.csv"
+    csv.write_text("date,status,orders,store_id,sheet\n2024-01-01,Entregado,3,7,a\n2024-01-02,,,7,a\n")
+    rows = read_summary_files(spark, str(csv)).collect()
+    assert rows[0]["date"] == D(2024, 1, 1) and rows[0]["orders"] == 3 and rows[1]["status"] is None
+    folder = tmp_path / "uploads" / "suc_7"
+    folder.mkdir(parents=True)
+    (folder / "resumen.xlsx").write_bytes(make_xlsx([HEADER, [45292, "Entregado", 1]]))
+    (folder / "notes.txt").write_text("not a workbook")
+    files = read_workbook_folder(spark, str(tmp_path / "uploads"))
+    assert files.count() == 1 and files.columns == ["path", "modified_at", "length", "content"]
