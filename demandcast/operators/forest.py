@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Forest settings: 100 trees, seed 42, every feature considered at each split.
-# Depth and bins are bounded by MLlib; they are exposed for tuning.
+# Depth and bins are bounded by MLlib; they are exposed for tuning.  Node ids
+# are cached between tree levels (checkpointed to the shared checkpoint folder)
+# so trees are not re-sent to executors at every level.
 FOREST_PARAMS = {
     "numTrees": 100,
     "seed": 42,
@@ -30,6 +32,8 @@ FOREST_PARAMS = {
     "subsamplingRate": 1.0,
     "bootstrap": True,
     "maxMemoryInMB": 256,
+    "cacheNodeIds": True,
+    "checkpointInterval": 10,
 }
 
 INTERVAL_LOWER_Q = 0.025

@@ -22,7 +22,7 @@ from demandcast.operators.features import (
     MA_COLUMNS, daily_features_for, daily_horizon_features, last_dates, weekly_features_for,
     weekly_horizon_features)
 from demandcast.operators.split import with_holdout
-from demandcast.session import cut_lineage, small_enough_to_broadcast
+from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
 PRED_COLUMNS = tuple(f"{t}_pred" for t in TARGETS)
 
@@ -76,6 +76,7 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     """
     keys = list(keys)
     spark = table.sparkSession
+    checkpoint_root(spark)
     # A whole-table series window leaves its rows in one partition; spread
     # them again so every tree level is computed by many tasks.
     parts = spark.sparkContext.defaultParallelism
