@@ -54,27 +54,6 @@ def canonical_status_udf(raw) -> Column:
     return F.pandas_udf(_canonical_batch, "string")(raw)
 
 
-def status_dictionary(df: DataFrame, status_col: str = "status") -> DataFrame:
-    """Distinct raw spellings of ``status_col`` with their canonical form."""
-    spellings = df.select(F.col(status_col).alias("raw_status")).distinct()
-    return spellings.withColumn("canonical", canonical_status_udf("raw_status"))
-
-
-def with_canonical_status(df: DataFrame, status_col: str = "status",
-                          out_col: str = "canonical") -> DataFrame:
-    """Add ``out_col``, the canonical form of ``status_col``.
-
-    The dictionary of distinct spellings is broadcast when a count shows it is
-    small; otherwise it is joined with a shuffle.
-    """
-    dictionary = status_dictionary(df, status_col)
-    if small_enough_to_broadcast(dictionary):
-        dictionary = F.broadcast(dictionary)
-    joined = df.join(dictionary, df[status_col].eqNullSafe(dictionary["raw_status"]), "left")
-    return joined.drop("raw_status").withColumnRenamed("canonical", out_col) \
-        if out_col != "canonical" else joined.drop("raw_status")
-
-
 def spelling_lookup(*status_columns: DataFrame) -> DataFrame:
     """Dictionary (raw_status, canonical) over the distinct spellings of one or
     more single-column frames, broadcast when a count shows it is small."""

@@ -30,9 +30,6 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
 SELECT order_id, store_id, status, event_ts AS status_at, event_id, n_events FROM r WHERE rn = 1
 """
 
-STATUS_MERGE_COLUMNS = ("order_id", "store_id", "status", "status_at", "event_id", "n_events")
-
-
 def dedup_events(spark: SparkSession, base: str) -> DataFrame:
     return cl.dedup_events(read_order_events(spark, base))
 

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from demandcast import TARGETS
 from demandcast.operators import forest as rf
 from demandcast.operators.features import (
-    MA_COLUMNS, daily_features_for, daily_horizon_features, last_dates, weekly_features_for,
-    weekly_horizon_features)
+    MA_COLUMNS, daily_horizon_features, last_dates, weekly_horizon_features)
 from demandcast.operators.split import with_holdout
 from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
@@ -180,10 +179,3 @@ def training_means(fit: ForecastFit) -> DataFrame:
     train = fit.table.where(~F.col("is_holdout"))
     return train.agg(*[F.avg(F.col(t).cast("double")).alias(t) for t in fit.models])
 
-
-def daily_fit_features() -> Callable[[str], list[str]]:
-    return daily_features_for
-
-
-def weekly_fit_features() -> Callable[[str], list[str]]:
-    return weekly_features_for
