@@ -184,15 +184,14 @@ def forecast_daily(spark: SparkSession, base: str, generated_at: _dt.datetime |
     return published
 
 
-def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date | None = None,
-                               generated_at: _dt.datetime | None = None,
-                               params: dict | None = None,
-                               future_fill: str = "zero", fold_case: bool = False) -> DataFrame:
-    """Raw orders to a daily forecast of the dates strictly after ``as_of``.
+def order_forecast_rows(spark: SparkSession, base: str, as_of: _dt.date | None = None,
+                        generated_at: _dt.datetime | None = None, params: dict | None = None,
+                        future_fill: str = "zero", fold_case: bool = False) -> DataFrame:
+    """Raw orders to daily forecast rows of the dates strictly after ``as_of``.
 
     Models are fitted on all history; only the output is filtered.  Pass
-    today's date to publish the days still to come; by default ``as_of`` is
-    the series' last observed date, so the whole horizon is published.
+    today's date to keep the days still to come; by default ``as_of`` is the
+    series' last observed date, so the whole horizon is kept.
     """
     generated_at = run_timestamp(generated_at)
     run = fit_orders_daily(spark, base, params, fold_case)
@@ -202,40 +201,54 @@ def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date |
     return forecast.where(F.col("date") > F.lit(as_of))
 
 
+def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date | None = None,
+                               generated_at: _dt.datetime | None = None, table: str | None = None,
+                               root: str | None = None, rename: dict[str, str] | None = None,
+                               params: dict | None = None, future_fill: str = "zero",
+                               fold_case: bool = False) -> DataFrame:
+    """Daily forecast from raw orders, published: the rows after ``as_of`` are
+    computed in full, then replace the sink table's contents in one step
+    (``rename`` maps output to sink column names).  Returns the sink's rows."""
+    forecast = order_forecast_rows(spark, base, as_of, generated_at, params, future_fill, fold_case)
+    root = root or work_path(spark, "sinks")
+    table = table or f"forecast_orders_{_token()}"
+    return replace_table(forecast, table, root, rename)
+
+
 def forecast_sink_replace(spark: SparkSession, base: str, as_of: _dt.date | None = None,
                           generated_at: _dt.datetime | None = None, table: str | None = None,
                           root: str | None = None, rename: dict[str, str] | None = None,
                           params: dict | None = None) -> DataFrame:
     """Compute the order-based forecast in full, then replace the sink table's
-    contents in one visible step; returns the sink's content."""
-    forecast = forecast_daily_from_orders(spark, base, as_of, generated_at, params)
-    root = root or work_path(spark, "sinks")
-    table = table or f"forecast_sink_{_token()}"
-    return replace_table(forecast, table, root, rename)
+    contents in one visible step; returns the sink's content.  A failed
+    computation or write raises and leaves the previous rows in place."""
+    return forecast_daily_from_orders(spark, base, as_of, generated_at, table or
+                                      f"forecast_sink_{_token()}", root, rename, params)
 
 
 def forecast_weekly(spark: SparkSession, base: str, generated_at: _dt.datetime | None = None,
-                    params: dict | None = None,
+                    folder: str | None = None, fmt: str = "csv", params: dict | None = None,
                     future_fill: str = "zero") -> DataFrame:
-    """Summary to weekly history and the next 26 Mondays."""
+    """Summary to weekly history and the next 26 Mondays, exported over
+    ``folder`` (CSV with a header by default) with the holdout report in
+    ``<folder>_holdout``; returns the exported rows read back.  Targets are
+    validated before any column is built."""
     generated_at = run_timestamp(generated_at)
     run = fit_summary_weekly(spark, base, params)
-    return forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
+    forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
+    folder = folder or work_path(spark, "exports", f"forecast_weekly_{_token()}")
+    written = overwrite_folder(forecast, folder, fmt)
+    overwrite_folder(holdout_report(run.fit).drop("holdout_rank"), f"{folder}_holdout", "parquet")
+    return written
 
 
 def forecast_export_files(spark: SparkSession, base: str, folder: str | None = None,
                           generated_at: _dt.datetime | None = None, fmt: str = "csv",
-                          params: dict | None = None,
-                          future_fill: str = "zero") -> DataFrame:
-    """Weekly forecast written over ``folder`` (CSV with header by default),
-    read back; the holdout report goes to ``<folder>_holdout``."""
-    generated_at = run_timestamp(generated_at)
-    run = fit_summary_weekly(spark, base, params)
-    forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
+                          params: dict | None = None, future_fill: str = "zero") -> DataFrame:
+    """The weekly forecast written over ``folder`` (replacing what it held) and
+    read back: exactly this run's rows."""
     folder = folder or work_path(spark, "exports", "forecast_weekly")
-    written = overwrite_folder(forecast, folder, fmt)
-    overwrite_folder(holdout_report(run.fit).drop("holdout_rank"), f"{folder}_holdout", "parquet")
-    return written
+    return forecast_weekly(spark, base, generated_at, folder, fmt, params, future_fill)
 
 
 def forecast_daily_by_store(spark: SparkSession, base: str,
