@@ -85,6 +85,23 @@ u AS (SELECT 'summary' AS source, 'total' AS target, total AS rows FROM s
 SELECT source, target, CAST(rows AS BIGINT) AS rows, rows > 0 AS present FROM u
 """
 
+DAILY_HORIZON_SQL = f"""
+WITH o AS ({LAST_OBSERVED_DATE_SQL}),
+d AS (SELECT source, store_id,
+             CAST(unnest(generate_series(last_date + INTERVAL 1 DAY, last_date + INTERVAL 6 MONTH,
+                                         INTERVAL 1 DAY)) AS DATE) AS date
+      FROM o)
+SELECT source, store_id, date, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(day(date) AS INTEGER) AS day_of_month, CAST(month(date) AS INTEGER) AS month,
+       CAST(year(date) AS INTEGER) AS year,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = d.date AND h.region IS NULL) AS is_holiday,
+       0.0 AS total_ma_3, 0.0 AS total_ma_7, 0.0 AS delivered_ma_3, 0.0 AS delivered_ma_7,
+       0.0 AS cancelled_ma_3, 0.0 AS cancelled_ma_7
+FROM d
+"""
+
 @dataclass
 class SeriesRun:
     """A series, its fitted forecast, and the calendar used for its horizon."""

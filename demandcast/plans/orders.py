@@ -186,6 +186,26 @@ SELECT store_id, date, total, trailing_mean, trailing_std,
 FROM w WHERE n >= 7 AND trailing_std > 0 AND ABS((total - trailing_mean) / trailing_std) > 3
 """
 
+DAILY_FEATURES_BY_STORE_SQL = f"""
+WITH s AS ({DAILY_SERIES_BY_STORE_SQL}),
+m AS (SELECT *,
+  AVG(total) OVER w3 AS total_ma_3, AVG(total) OVER w7 AS total_ma_7,
+  AVG(delivered) OVER w3 AS delivered_ma_3, AVG(delivered) OVER w7 AS delivered_ma_7,
+  AVG(cancelled) OVER w3 AS cancelled_ma_3, AVG(cancelled) OVER w7 AS cancelled_ma_7
+  FROM s WINDOW w3 AS (PARTITION BY store_id ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+                w7 AS (PARTITION BY store_id ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT store_id, date, COALESCE(total, 0) AS total, COALESCE(delivered, 0) AS delivered,
+       COALESCE(cancelled, 0) AS cancelled,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(day(date) AS INTEGER) AS day_of_month, CAST(month(date) AS INTEGER) AS month,
+       CAST(year(date) AS INTEGER) AS year,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = m.date AND h.region IS NULL) AS is_holiday,
+       total_ma_3, total_ma_7, delivered_ma_3, delivered_ma_7, cancelled_ma_3, cancelled_ma_7
+FROM m
+"""
+
 def clean_facts(spark: SparkSession, base: str, payload=cl.ORDER_PAYLOAD) -> DataFrame:
     return cl.clean_orders(read_order_facts(spark, base), payload)
 

@@ -86,6 +86,48 @@ SELECT run_id, store_id, forecast_date, prev_run_id, prev_total, total_pred AS t
 FROM r WHERE prev_run_id IS NOT NULL
 """
 
+FORECAST_ACCURACY_BY_STORE_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM order_facts),
+clean AS (SELECT store_id, CAST(ordered_at AS DATE) AS order_date, status FROM ranked
+          WHERE rn = 1 AND ordered_at IS NOT NULL AND ordered_at >= TIMESTAMP '2000-01-01'
+            AND ordered_at <= loaded_at),
+kept AS (SELECT * FROM clean WHERE lower(status) IN ('entregado', 'cancelado')),
+actual AS (
+  SELECT store_id, order_date AS date, COUNT(*) AS total,
+         COUNT(*) FILTER (WHERE status = 'ENTREGADO') AS delivered,
+         COUNT(*) FILTER (WHERE status = 'CANCELADO') AS cancelled
+  FROM kept GROUP BY store_id, order_date
+  UNION ALL
+  SELECT CAST(NULL AS BIGINT), order_date, COUNT(*), COUNT(*) FILTER (WHERE status = 'ENTREGADO'),
+         COUNT(*) FILTER (WHERE status = 'CANCELADO')
+  FROM kept GROUP BY order_date),
+f AS (SELECT run_id, store_id, forecast_date,
+             arg_max(delivered_pred, struct_pack(t := total_pred, d := delivered_pred,
+                     c := cancelled_pred)) AS delivered_pred,
+             arg_max(cancelled_pred, struct_pack(t := total_pred, d := delivered_pred,
+                     c := cancelled_pred)) AS cancelled_pred,
+             MAX(total_pred) AS total_pred, MAX(generated_at) AS generated_at
+      FROM published_forecasts WHERE total_pred IS NOT NULL
+      GROUP BY run_id, store_id, forecast_date),
+e AS (SELECT f.*, COALESCE(a.total, 0) AS ta, COALESCE(a.delivered, 0) AS da,
+             COALESCE(a.cancelled, 0) AS ca
+      FROM f LEFT JOIN actual a
+        ON a.store_id IS NOT DISTINCT FROM f.store_id AND a.date = f.forecast_date
+      WHERE date_diff('day', CAST(f.generated_at AS DATE), f.forecast_date) >= 1
+        AND f.forecast_date <= (SELECT MAX(order_date) FROM clean)),
+u AS (SELECT store_id, 'total' AS target, total_pred - ta AS err FROM e
+      UNION ALL SELECT store_id, 'delivered', delivered_pred - da FROM e
+      WHERE delivered_pred IS NOT NULL
+      UNION ALL SELECT store_id, 'cancelled', cancelled_pred - ca FROM e
+      WHERE cancelled_pred IS NOT NULL)
+SELECT store_id, target, COUNT(*) AS n, AVG(ABS(err)) AS mae, AVG(err) AS bias
+FROM u GROUP BY store_id, target
+"""
+
 def latest_rows(published: DataFrame) -> DataFrame:
     """Newest row per (store_id, forecast_date): latest generated_at, then the
     larger run_id, then the larger total_pred; exact repeats count once."""

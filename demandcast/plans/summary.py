@@ -166,6 +166,55 @@ SELECT 'all', month, NULL, NULL, CAST(SUM(orders) AS BIGINT) FROM r GROUP BY mon
 """
 
 
+DAILY_FEATURE_TABLE_SQL = f"""
+WITH s AS ({DAILY_SERIES_SQL}),
+m AS (SELECT *,
+  AVG(total) OVER w3 AS total_ma_3, AVG(total) OVER w7 AS total_ma_7,
+  AVG(delivered) OVER w3 AS delivered_ma_3, AVG(delivered) OVER w7 AS delivered_ma_7,
+  AVG(cancelled) OVER w3 AS cancelled_ma_3, AVG(cancelled) OVER w7 AS cancelled_ma_7
+  FROM s WINDOW w3 AS (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+                w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT date, COALESCE(total, 0) AS total, COALESCE(delivered, 0) AS delivered,
+       COALESCE(cancelled, 0) AS cancelled,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       CAST(day(date) AS INTEGER) AS day_of_month, CAST(month(date) AS INTEGER) AS month,
+       CAST(year(date) AS INTEGER) AS year,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = m.date AND h.region IS NULL) AS is_holiday,
+       total_ma_3, total_ma_7, delivered_ma_3, delivered_ma_7, cancelled_ma_3, cancelled_ma_7
+FROM m
+"""
+
+WEEKLY_MOVING_AVERAGES_SQL = f"""
+WITH s AS ({WEEKLY_SERIES_SQL})
+SELECT date,
+  AVG(total) OVER w3 AS total_ma_3, AVG(total) OVER w7 AS total_ma_7,
+  AVG(delivered) OVER w3 AS delivered_ma_3, AVG(delivered) OVER w7 AS delivered_ma_7,
+  AVG(cancelled) OVER w3 AS cancelled_ma_3, AVG(cancelled) OVER w7 AS cancelled_ma_7
+FROM s WINDOW w3 AS (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+              w7 AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+WEEKLY_CALENDAR_FEATURES_SQL = f"""
+WITH s AS ({WEEKLY_SERIES_SQL})
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+       CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = s.date AND h.region IS NULL) AS is_holiday
+FROM s
+"""
+
+WEEKLY_FEATURE_TABLE_SQL = f"""
+WITH s AS ({WEEKLY_SERIES_SQL}), a AS ({WEEKLY_MOVING_AVERAGES_SQL}),
+c AS ({WEEKLY_CALENDAR_FEATURES_SQL})
+SELECT s.date, s.total, s.delivered, s.cancelled, c.year, c.iso_week, c.weekday, c.is_weekend,
+       c.is_holiday, a.total_ma_3, a.total_ma_7, a.delivered_ma_3, a.delivered_ma_7,
+       a.cancelled_ma_3, a.cancelled_ma_7
+FROM s JOIN a USING (date) JOIN c USING (date)
+"""
+
 def _summary(spark: SparkSession, base: str) -> DataFrame:
     return read_summary(spark, base)
 

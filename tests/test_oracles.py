@@ -40,6 +40,13 @@ CASES = [
     (forecasting.required_targets_check, forecasting.REQUIRED_TARGETS_CHECK_SQL),
     (published.forecast_accuracy_by_horizon, published.FORECAST_ACCURACY_BY_HORIZON_SQL),
     (published.forecast_revision_between_runs, published.FORECAST_REVISION_SQL),
+    (summary.daily_feature_table, summary.DAILY_FEATURE_TABLE_SQL),
+    (summary.weekly_moving_averages, summary.WEEKLY_MOVING_AVERAGES_SQL),
+    (summary.weekly_calendar_features, summary.WEEKLY_CALENDAR_FEATURES_SQL),
+    (summary.weekly_feature_table, summary.WEEKLY_FEATURE_TABLE_SQL),
+    (orders.daily_features_by_store, orders.DAILY_FEATURES_BY_STORE_SQL),
+    (forecasting.daily_horizon, forecasting.DAILY_HORIZON_SQL),
+    (published.forecast_accuracy_by_store, published.FORECAST_ACCURACY_BY_STORE_SQL),
     (events.event_log_dedup, events.EVENT_DEDUP_SQL),
     (events.order_status_upsert, events.ORDER_STATUS_SQL),
     (published.latest_published_forecast, published.LATEST_PUBLISHED_SQL),
