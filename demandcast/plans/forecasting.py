@@ -102,6 +102,25 @@ SELECT source, store_id, date, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
 FROM d
 """
 
+WEEKLY_HORIZON_SQL = """
+WITH w AS (
+  SELECT store_id, status, CAST(date + ((8 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE) AS week
+  FROM status_summary WHERE date IS NOT NULL AND status IS NOT NULL),
+o AS (SELECT CAST(NULL AS BIGINT) AS store_id, MAX(week) AS last_date FROM w
+      UNION ALL SELECT store_id, MAX(week) FROM w GROUP BY store_id),
+d AS (SELECT store_id,
+             CAST(unnest(generate_series(last_date + INTERVAL 7 DAY, last_date + INTERVAL 182 DAY,
+                                         INTERVAL 7 DAY)) AS DATE) AS date FROM o)
+SELECT store_id, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(weekofyear(date) AS INTEGER) AS iso_week, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(CASE WHEN isodow(date) >= 6 THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+       EXISTS (SELECT 1 FROM holiday_calendar h
+               WHERE h.holiday_date = d.date AND h.region IS NULL) AS is_holiday,
+       0.0 AS total_ma_3, 0.0 AS total_ma_7, 0.0 AS delivered_ma_3, 0.0 AS delivered_ma_7,
+       0.0 AS cancelled_ma_3, 0.0 AS cancelled_ma_7
+FROM d
+"""
+
 @dataclass
 class SeriesRun:
     """A series, its fitted forecast, and the calendar used for its horizon."""

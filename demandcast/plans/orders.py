@@ -206,6 +206,17 @@ SELECT store_id, date, COALESCE(total, 0) AS total, COALESCE(delivered, 0) AS de
 FROM m
 """
 
+HOLIDAY_EFFECT_BY_STORE_SQL = f"""
+WITH b AS ({DAILY_SERIES_BY_STORE_SQL}),
+f AS (SELECT store_id, COALESCE(total, 0) AS total,
+             EXISTS (SELECT 1 FROM holiday_calendar h
+                     WHERE h.holiday_date = b.date AND h.region IS NULL) AS h FROM b),
+a AS (SELECT store_id, COUNT(*) FILTER (WHERE h) AS n_holiday, COUNT(*) FILTER (WHERE NOT h) AS n_other,
+             AVG(total) FILTER (WHERE h) AS mean_holiday, AVG(total) FILTER (WHERE NOT h) AS mean_other
+      FROM f GROUP BY store_id)
+SELECT *, CASE WHEN mean_other <> 0 THEN mean_holiday / mean_other END AS ratio FROM a
+"""
+
 def clean_facts(spark: SparkSession, base: str, payload=cl.ORDER_PAYLOAD) -> DataFrame:
     return cl.clean_orders(read_order_facts(spark, base), payload)
 

@@ -32,6 +32,17 @@ from demandcast.sources.tables import ORDER_EVENTS, ORDER_FACTS
 LATE_AFTER_HOURS = 2
 
 
+# -- SQL stating the final tables of the streams over the whole input, over
+# -- tables registered under their own names; tests compare the jobs with it.
+STREAM_EVENT_DEDUP_SQL = ev.EVENT_DEDUP_SQL
+STREAM_ORDER_STATUS_SQL = ev.ORDER_STATUS_SQL
+STREAM_LATE_EVENT_QUARANTINE_SQL = f"""
+WITH d AS ({ev.EVENT_DEDUP_SQL})
+SELECT event_id, order_id, store_id, status, event_ts, ingested_at,
+       (epoch_us(ingested_at) - epoch_us(event_ts)) / 60000000.0 AS delay_minutes
+FROM d WHERE epoch_us(ingested_at) - epoch_us(event_ts) > 7200000000
+"""
+
 # ------------------------------------------------------------------ table helpers
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

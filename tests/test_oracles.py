@@ -4,6 +4,7 @@ tables and on the small table copy with nulls, repeated rows and keys."""
 import pytest
 
 from demandcast.plans import events, forecasting, orders, published, summary
+from demandcast.streaming import jobs as streams
 from tests.helpers import assert_same
 
 CASES = [
@@ -47,6 +48,11 @@ CASES = [
     (orders.daily_features_by_store, orders.DAILY_FEATURES_BY_STORE_SQL),
     (forecasting.daily_horizon, forecasting.DAILY_HORIZON_SQL),
     (published.forecast_accuracy_by_store, published.FORECAST_ACCURACY_BY_STORE_SQL),
+    (forecasting.weekly_horizon, forecasting.WEEKLY_HORIZON_SQL),
+    (orders.holiday_effect_by_store, orders.HOLIDAY_EFFECT_BY_STORE_SQL),
+    (streams.stream_event_dedup, streams.STREAM_EVENT_DEDUP_SQL),
+    (streams.stream_order_status_upsert, streams.STREAM_ORDER_STATUS_SQL),
+    (streams.stream_late_event_quarantine, streams.STREAM_LATE_EVENT_QUARANTINE_SQL),
     (events.event_log_dedup, events.EVENT_DEDUP_SQL),
     (events.order_status_upsert, events.ORDER_STATUS_SQL),
     (published.latest_published_forecast, published.LATEST_PUBLISHED_SQL),
