@@ -138,3 +138,21 @@ def test_future_fill_last_carries_averages(spark, daily_run):
     got = last.select(*MA_COLUMNS).distinct().collect()
     assert len(got) == 1
     assert all(abs(got[0][c] - (latest[c] or 0.0)) < 1e-12 for c in MA_COLUMNS)
+
+
+def test_upsert_merge_is_idempotent(spark, sf001):
+    from demandcast.plans.published import merge_forecast_run
+    from demandcast.sources.tables import read_published
+    existing = read_published(spark, sf001)
+    stamp = dt.datetime(2030, 1, 1)
+    new = spark.createDataFrame(
+        [(999, None, dt.date(2024, 7, 1), 10, 7, 3, stamp), (999, 1001, dt.date(2024, 7, 2), 5, None, 1, stamp)],
+        "run_id long, store_id long, forecast_date date, total_pred long, delivered_pred long, "
+        "cancelled_pred long, generated_at timestamp_ntz")
+    once = merge_forecast_run(existing, new).cache()
+    twice = merge_forecast_run(once, new)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
+    keys = existing.select("store_id", "forecast_date").distinct().count()
+    assert once.count() >= keys
+    assert once.where((F.col("run_id") == 999)).count() == 2
