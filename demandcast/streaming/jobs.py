@@ -187,18 +187,22 @@ def _hourly_batch(new: DataFrame, batch_id: int, state: EventStreamState) -> Non
 
 
 def _emit_windows(spark: SparkSession, state: EventStreamState, batch_id: int, horizon) -> None:
+    """Emit, once, every window complete by ``horizon`` (all open windows when
+    ``horizon`` is None).  Windows up to the newest one already emitted are
+    final, so only newer ones are counted again."""
     seen = read_or_none(spark, state.hourly_seen)
     if seen is None:
         return
     seen = seen.where(F.col("batch_id") <= batch_id)
+    emitted = rows_before(spark, state.hourly, batch_id)
+    if emitted is not None:
+        newest = emitted.agg(F.max("window_start")).first()[0]
+        if newest is not None:
+            seen = seen.where(F.col("window_start") > F.lit(newest))
     counts = seen.groupBy("store_id", "window_start").agg(F.countDistinct("order_id").alias("n_orders"))
     if horizon is not None:
         limit = F.lit(horizon) - F.expr(f"INTERVAL {LATE_AFTER_HOURS + 1} HOURS")
         counts = counts.where(F.col("window_start") <= limit)
-    emitted = rows_before(spark, state.hourly, batch_id)
-    if emitted is not None:
-        counts = counts.join(emitted.select("store_id", "window_start"),
-                             ["store_id", "window_start"], "left_anti")
     write_batch_partition(counts, state.hourly, batch_id)
 
 
