@@ -296,7 +296,7 @@ def forecast_daily_by_store(spark: SparkSession, base: str,
     run = fit_orders_daily_by_store(spark, base, params)
     out = forecast_rows(run, generated_at, future_fill).select("store_id", *FORECAST_COLUMNS)
     folder = folder or work_path(spark, "exports", f"forecast_daily_by_store_{_token()}")
-    out.write.mode("overwrite").partitionBy("store_id").parquet(folder)
+    out.write.mode("errorifexists").partitionBy("store_id").parquet(folder)
     written = spark.read.parquet(folder)
     return written.select(F.col("store_id").cast("bigint").alias("store_id"), *FORECAST_COLUMNS)
 

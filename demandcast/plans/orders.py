@@ -15,7 +15,7 @@ from demandcast.functions.status import ORDERS_STATUS_MAP, canonicalize_aggregat
 from demandcast.operators import clean as cl
 from demandcast.operators import features as ft
 from demandcast.operators import series as sr
-from demandcast.session import small_enough_to_broadcast, work_path
+from demandcast.session import fresh_work_path, small_enough_to_broadcast
 from demandcast.sources.tables import read_holidays, read_order_facts, read_stores
 
 STORE = ["store_id"]
@@ -228,11 +228,12 @@ def series_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def order_facts_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Keep the latest version of each order, quarantine invalid ones, write
-    both tables and return the clean table as written."""
+    both tables below ``out_dir`` (a new folder per run by default; existing
+    output is never replaced) and return the clean table as written."""
     clean, quarantine = cl.split_valid_orders(read_order_facts(spark, base))
-    out_dir = out_dir or work_path(spark, "order_facts_clean")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    out_dir = out_dir or fresh_work_path(spark, "order_facts_clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
     return spark.read.parquet(f"{out_dir}/clean")
 
 

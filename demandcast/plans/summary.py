@@ -13,7 +13,7 @@ from demandcast.functions.calendar import month_start, with_daily_calendar, with
 from demandcast.operators import clean as cl
 from demandcast.operators import features as ft
 from demandcast.operators import series as sr
-from demandcast.session import work_path
+from demandcast.session import fresh_work_path
 from demandcast.sources.tables import read_holidays, read_summary
 
 # -- SQL stating what some jobs return, over tables registered under their
@@ -245,9 +245,9 @@ def summary_clean(spark: SparkSession, base: str, out_dir: str | None = None) ->
     """Split the summary into usable rows and a quarantine with reasons; write
     both tables and return the usable rows as written."""
     usable, quarantine = cl.split_summary(_summary(spark, base))
-    out_dir = out_dir or work_path(spark, "summary_clean")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    usable.write.mode("overwrite").parquet(f"{out_dir}/usable")
+    out_dir = out_dir or fresh_work_path(spark, "summary_clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    usable.write.mode("errorifexists").parquet(f"{out_dir}/usable")
     return spark.read.parquet(f"{out_dir}/usable")
 
 

@@ -44,10 +44,13 @@ def replace_table(df: DataFrame, table: str, root: str,
 
 
 def overwrite_folder(df: DataFrame, folder: str, fmt: str = "csv") -> DataFrame:
-    """Replace ``folder`` with this run's rows and read them back.
+    """Replace the contents of export folder ``folder`` with this run's rows
+    and read them back.
 
-    CSV files carry a header row and no index column; Parquet keeps names and
-    types.  Any write error raises.
+    The folder is the job's own output: what it held (an earlier export) is
+    replaced, which is the purpose of an export.  CSV files carry a header row
+    and no index column; Parquet keeps names and types.  Any write error
+    raises.
     """
     spark = df.sparkSession
     schema = df.schema

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.session import work_path
+from demandcast.session import fresh_work_path
 from demandcast.sources.tables import read_workbooks
 
 # Header texts of the summary sheet columns (exact match).
@@ -200,11 +200,11 @@ def workbook_ingest(spark: SparkSession, base: str, out_dir: str | None = None)
     """Decode the workbook files, write summary rows and quarantine, and
     return the summary rows as written."""
     decoded = decode_workbooks(read_workbooks(spark, base))
-    out_dir = out_dir or work_path(spark, "workbook_ingest")
-    decoded.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    out_dir = out_dir or fresh_work_path(spark, "workbook_ingest")
+    decoded.write.mode("errorifexists").parquet(f"{out_dir}/decoded")
     rows, quarantine = split_decoded(spark.read.parquet(f"{out_dir}/decoded"))
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/rows")
     return spark.read.parquet(f"{out_dir}/rows")
 
 
