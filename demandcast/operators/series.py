@@ -184,13 +184,16 @@ def orders_target_rows(clean: DataFrame,
         F.count(F.when(F.col("status") == _target_status(status_map, "cancelled"), 1)).alias("cancelled"))
 
 
-def require_targets(target_rows: DataFrame, targets: Sequence[str] = ("delivered", "cancelled")) -> None:
-    """Raise :class:`MissingTargetError` naming each target without rows.
+def require_targets(target_rows: DataFrame, targets: Sequence[str] = ("delivered", "cancelled"),
+                    status_map: dict[str, str] | None = None) -> None:
+    """Raise :class:`MissingTargetError` naming each target without rows (and
+    the status text that feeds it, when ``status_map`` is given).
 
     Runs one small aggregate; call it before any fitting.
     """
     counts = target_rows.first().asDict()
     missing = [t for t in targets if not counts.get(t)]
     if missing:
-        raise MissingTargetError(
-            "no input rows for forecast target(s): " + ", ".join(missing))
+        names = [f"{t} (status '{_target_status(status_map, t)}')" if status_map else t
+                 for t in missing]
+        raise MissingTargetError("no input rows for forecast target(s): " + ", ".join(names))

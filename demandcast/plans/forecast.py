@@ -53,6 +53,11 @@ class ForecastFit:
                 levels = F.broadcast(levels)
             df = df.join(levels, list(self.keys), "left")
         scored = rf.predict(df, self.models, self.features_for)
+        if self.store_levels is not None:
+            # A series whose training labels are all equal predicts that value.
+            scored = scored.withColumns({
+                f"{t}_raw": F.when(F.col(f"{t}_min") == F.col(f"{t}_max"), F.col(f"{t}_min"))
+                .otherwise(F.col(f"{t}_raw")) for t in self.models})
         return scored.withColumns({f"{t}_pred": rf.rounded(F.col(f"{t}_raw")) for t in self.models})
 
     def holdout_rows(self) -> DataFrame:
@@ -83,11 +88,16 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     levels = None
     feats = features_for
     if keys:
-        levels = cut_lineage(split.where(~F.col("is_holdout")).groupBy(*keys).agg(
-            *[F.avg(F.col(t).cast("double")).alias(store_level_col(t)) for t in targets]))
+        stats = []
+        for t in targets:
+            label = F.col(t).cast("double")
+            stats += [F.avg(label).alias(store_level_col(t)), F.min(label).alias(f"{t}_min"),
+                      F.max(label).alias(f"{t}_max")]
+        levels = cut_lineage(split.where(~F.col("is_holdout")).groupBy(*keys).agg(*stats))
         feats = pooled_features(features_for)
         b = levels if not small_enough_to_broadcast(levels) else F.broadcast(levels)
-        train = split.where(~F.col("is_holdout")).join(b, keys, "left")
+        train = split.where(~F.col("is_holdout")).join(b.select(*keys, *[store_level_col(t) for t in targets]),
+                                                       keys, "left")
     else:
         train = split.where(~F.col("is_holdout"))
     models = rf.fit_forests(train, targets, feats, params)

@@ -136,7 +136,7 @@ class SeriesRun:
 def fit_summary_daily(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
     """Validate the summary's targets, then fit the whole-table daily models."""
     summary = read_summary(spark, base)
-    sr.require_targets(sr.summary_target_rows(summary))
+    sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
     holidays = read_holidays(spark, base)
     series = sr.daily_series(summary)
     table = ft.daily_feature_table(series, holidays)
@@ -146,7 +146,7 @@ def fit_summary_daily(spark: SparkSession, base: str, params: dict | None = None
 def fit_summary_weekly(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
     """Validate the summary's targets, then fit the whole-table weekly models."""
     summary = read_summary(spark, base)
-    sr.require_targets(sr.summary_target_rows(summary))
+    sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
     holidays = read_holidays(spark, base)
     series = sr.weekly_series(summary)
     table = ft.weekly_feature_table(series, holidays)
@@ -158,7 +158,7 @@ def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None,
     """Clean the order facts, validate targets, fit the daily models.
     ``fold_case`` makes the delivered/cancelled status map ignore case."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
-    sr.require_targets(sr.orders_target_rows(clean))
+    sr.require_targets(sr.orders_target_rows(clean), status_map=sr.ORDERS_STATUS_MAP)
     holidays = read_holidays(spark, base)
     series = sr.daily_series_from_orders(clean, fold_case=fold_case)
     table = ft.daily_feature_table(series, holidays)
@@ -512,7 +512,7 @@ def rolling_origin_backtest(spark: SparkSession, base: str,
     it, forecast six months, and measure rounded-prediction error per month
     ahead on the series dates that followed."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
-    sr.require_targets(sr.orders_target_rows(clean))
+    sr.require_targets(sr.orders_target_rows(clean), status_map=sr.ORDERS_STATUS_MAP)
     holidays = read_holidays(spark, base)
     series = sr.daily_series_from_orders(clean)
     if origins is None:

@@ -264,7 +264,7 @@ def weekly_gap_fill(spark: SparkSession, base: str) -> DataFrame:
 def weekly_series(spark: SparkSession, base: str) -> DataFrame:
     """Whole-table weekly series; raises when a target status is absent."""
     summary = _summary(spark, base)
-    sr.require_targets(sr.summary_target_rows(summary))
+    sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
     return sr.weekly_series(summary)
 
 

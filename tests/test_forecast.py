@@ -156,3 +156,28 @@ def test_upsert_merge_is_idempotent(spark, sf001):
     keys = existing.select("store_id", "forecast_date").distinct().count()
     assert once.count() >= keys
     assert once.where((F.col("run_id") == 999)).count() == 2
+
+
+def test_pooled_constant_store_predicts_constant(spark):
+    # Made-up store series: store 2 never has cancelled orders.
+    start = dt.date(2023, 1, 2)
+    rows = []
+    for i in range(120):
+        d = start + dt.timedelta(days=i)
+        rows.append((1, d, 10 + i % 7, 8 + i % 5, 2 + i % 3))
+        rows.append((2, d, 5 + i % 4, 5 + i % 4, 0))
+    series = spark.createDataFrame(rows, "store_id long, date date, total long, delivered long, cancelled long")
+    holidays = spark.createDataFrame([], HOLIDAY_CALENDAR)
+    table = ft.daily_feature_table(series, holidays, keys=["store_id"])
+    fit = fit_series(table, ft.daily_features_for, keys=["store_id"])
+    preds = holdout_predictions(fit).where((F.col("store_id") == 2) & (F.col("target") == "cancelled"))
+    assert preds.count() == 24
+    assert preds.where(F.col("prediction") != 0.0).count() == 0
+
+
+def test_missing_target_error_names_status(spark, tmp_path):
+    from demandcast.operators import series as sr
+    from demandcast.sources.tables import STATUS_SUMMARY
+    summary = spark.createDataFrame([(dt.date(2024, 1, 1), "Entregado", 3, 1, "s")], STATUS_SUMMARY)
+    with pytest.raises(sr.MissingTargetError, match="cancelled.*Cancelado"):
+        sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
