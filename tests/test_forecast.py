@@ -181,3 +181,20 @@ def test_missing_target_error_names_status(spark, tmp_path):
     summary = spark.createDataFrame([(dt.date(2024, 1, 1), "Entregado", 3, 1, "s")], STATUS_SUMMARY)
     with pytest.raises(sr.MissingTargetError, match="cancelled.*Cancelado"):
         sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
+
+
+def test_rolling_origin_backtest(spark, sf001):
+    origin = dt.date(2023, 12, 31)
+    out = fc.rolling_origin_backtest(spark, sf001, origins=[origin]).collect()
+    assert out and all(r["origin"] == origin for r in out)
+    assert {r["target"] for r in out} <= set(TARGETS)
+    assert all(1 <= r["horizon_month"] <= 6 and r["n"] > 0 for r in out)
+    assert all(0 <= r["mae"] <= r["rmse"] + 1e-9 for r in out)
+
+
+def test_holdout_split_sizes(spark, sf001):
+    split = fc.holdout_split(spark, sf001)
+    sizes = split.groupBy("series", "store_id").agg(
+        F.count("*").alias("n"), F.sum(F.col("is_holdout").cast("int")).alias("h")).collect()
+    assert {r["series"] for r in sizes} == {"daily", "weekly", "daily_store"}
+    assert all(r["h"] == math.ceil(r["n"] / 5) for r in sizes)
