@@ -105,11 +105,17 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
 
 
 def history_and_future(fit: ForecastFit, future: DataFrame) -> DataFrame:
-    """Fitted history plus horizon rows, one prediction column per target."""
+    """Fitted history plus horizon rows, one prediction column per target.
+
+    Both sets of rows carry the same feature columns, so they are scored in
+    one pass over the models.
+    """
     keys = fit.keys
-    history = fit.score(fit.table).select(*keys, "date", *PRED_COLUMNS)
-    ahead = fit.score(future).select(*keys, "date", *PRED_COLUMNS)
-    return history.unionByName(ahead)
+    features = sorted({c for t in fit.models for c in fit.features_for(t)}
+                      - {store_level_col(t) for t in fit.models})
+    rows = fit.table.select(*keys, "date", *features).unionByName(
+        future.select(*keys, "date", *features))
+    return fit.score(rows).select(*keys, "date", *PRED_COLUMNS)
 
 
 def with_generated_at(df: DataFrame, generated_at: _dt.datetime, ntz: bool = False) -> DataFrame:
