@@ -73,3 +73,27 @@ def test_delivery_duration_stats(spark, request, which):
     got = events.delivery_duration_stats(spark, base).toPandas()
     _compare(got, want, ["store_id", "n_orders", "mean_minutes", "p50_minutes", "p90_minutes",
                          "max_minutes"])
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_event_order_reconciliation(spark, request, which):
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    facts = con.execute(f"SELECT order_id, status AS facts_status FROM ({orders.RANKED_ORDERS_SQL}) "
+                        "WHERE rn = 1").df()
+    ev = con.execute(f"SELECT order_id, status AS events_status FROM ({events.ORDER_STATUS_SQL})").df()
+    both = facts.merge(ev, on="order_id", how="outer", indicator=True)
+
+    def issue(row):
+        if row["_merge"] == "right_only":
+            return "missing_in_facts"
+        if row["_merge"] == "left_only":
+            return "missing_in_events"
+        f = canonical_text(row["facts_status"]) if isinstance(row["facts_status"], str) else None
+        e = canonical_text(row["events_status"]) if isinstance(row["events_status"], str) else None
+        return "status_mismatch" if f is None or e is None or f != e else None
+
+    both["issue"] = both.apply(issue, axis=1)
+    want = both[both["issue"].notna()]
+    got = events.event_order_reconciliation(spark, base).toPandas()
+    _compare(got, want, ["order_id", "issue", "facts_status", "events_status"])
