@@ -9,6 +9,7 @@ the forecast and every evaluation output of a run share one set of models.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -24,6 +25,7 @@ from demandcast.operators.split import with_holdout
 from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
 PRED_COLUMNS = tuple(f"{t}_pred" for t in TARGETS)
+ROWS_PER_TRAINING_PARTITION = 1_000
 
 
 def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:
@@ -81,10 +83,13 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     keys = list(keys)
     spark = table.sparkSession
     checkpoint_root(spark)
-    # A whole-table series window leaves its rows in one partition; spread
-    # them again so every tree level is computed by many tasks.
-    parts = spark.sparkContext.defaultParallelism
-    split = cut_lineage(with_holdout(table, keys).repartition(parts, *keys, "date"))
+    split = cut_lineage(with_holdout(table, keys))
+    # Tree levels are one job each; tiny series fit fastest in few partitions,
+    # large keyed tables are spread over the whole cluster.
+    n_rows = split.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism,
+                       math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+    training_rows = split.repartition(parts, *keys, "date")
     levels = None
     feats = features_for
     if keys:
@@ -96,10 +101,10 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
         levels = cut_lineage(split.where(~F.col("is_holdout")).groupBy(*keys).agg(*stats))
         feats = pooled_features(features_for)
         b = levels if not small_enough_to_broadcast(levels) else F.broadcast(levels)
-        train = split.where(~F.col("is_holdout")).join(b.select(*keys, *[store_level_col(t) for t in targets]),
-                                                       keys, "left")
+        train = training_rows.where(~F.col("is_holdout")).join(
+            b.select(*keys, *[store_level_col(t) for t in targets]), keys, "left")
     else:
-        train = split.where(~F.col("is_holdout"))
+        train = training_rows.where(~F.col("is_holdout"))
     models = rf.fit_forests(train, targets, feats, params)
     return ForecastFit(split, models, feats, keys, levels)
 
