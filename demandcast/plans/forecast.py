@@ -25,7 +25,7 @@ from demandcast.operators.split import with_holdout
 from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
 PRED_COLUMNS = tuple(f"{t}_pred" for t in TARGETS)
-ROWS_PER_TRAINING_PARTITION = 1_000
+ROWS_PER_TRAINING_PARTITION = 5_000
 
 
 def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:
