@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.session import table_path
+from demandcast.session import fresh_work_path, table_path
 
 
 def read_columns(spark: SparkSession, folder: str, table: str, *columns: str) -> DataFrame:
@@ -47,3 +47,19 @@ def range_bucket(key: Column, bounds: list[int]) -> Column:
     at = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in coarse]), lambda b: b < key))
     inner = F.size(F.filter(F.element_at(groups, F.greatest(at, F.lit(1))), lambda b: b < key))
     return F.when(key.isNull() | (at == 0), 0).otherwise((at - 1) * step + inner)
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """text and label of the labelled rows of ``docs`` (doc_id, text), saved.
+
+    ``labels`` has doc_id and label; rows where either is null are left out.
+    If there are more than ``most``, a sample of about that size is drawn by a
+    hash of doc_id.  The size is therefore bounded, and the labels are broadcast.
+    """
+    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["doc_id"])
+    count = known.count()
+    if count > most:
+        share = int((1 << 30) * most / count)
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    rows = docs.join(F.broadcast(known), "doc_id").select("text", "label")
+    return save(rows, fresh_work_path(docs.sparkSession, "labelled"))

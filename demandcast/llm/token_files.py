@@ -8,16 +8,15 @@ the id offset of every 1,024th symbol, so that any range of ids is decoded from
 the few symbols that cover it.
 
 Layout of a block, all numbers little-endian: magic ``RPB1``; unsigned 32-bit
-counts of terminals, rules, symbols and documents; rules as two arrays of 32-bit
-symbols; expansion lengths (32-bit); anchors (64-bit id offsets); document ids
-and document lengths (64-bit); the symbols (32-bit).  A missing document id is
+counts of terminals, rules, symbols and documents, and the bytes of a symbol (2
+or 4); rules as two arrays of 32-bit symbols; expansion lengths (32-bit); anchors (64-bit id offsets); document ids
+and document lengths (64-bit); the symbols.  A missing document id is
 stored as the smallest 64-bit number.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import struct
 import uuid
 from array import array
@@ -40,17 +39,15 @@ ANCHOR_STEP = 1024
 ROUNDS = 5
 PAIRS_A_ROUND = 1024
 HASH_BITS = 20
-HEADER = struct.Struct("<4s4I")
+HEADER = struct.Struct("<4s5I")
 NO_ID = np.iinfo(np.int64).min
 MEMO_WORDS = 1_000_000
-# A word with what surrounds it; it ends only before a single space or newline
-# between two other characters, where no token continues.
-WORD = re.compile(r"(?:[ \n]?\S+|\s+\S*)(?:(?![ \n]\S)\s+\S*)*")
 
 
 class WordEncoder:
     """Encodes texts word by word with a byte-level BPE tokenizer and
-    remembers the ids of words."""
+    remembers the ids of words.  ``kind`` is the type of the ids: 16 bits if
+    they suffice for the vocabulary."""
 
     def __init__(self, definition: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -58,17 +55,29 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.size = self.tokenizer.get_vocab_size()
+        self.kind = "<u2" if self.size <= 1 << 16 else "<u4"
         self.memo: dict[str, bytes] = {}
 
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        code = "H" if self.kind == "<u2" else "I"
+        return [array(code, x.ids).tobytes()
+                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORD.findall(text) for text in texts]
+        """Ids of each text.  A token never continues over a single space
+        between two other characters, so words can be encoded apart, each with
+        the space before it.  Texts with other white space there are encoded whole."""
+        words = [text.split(" ") for text in texts]
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        new = list(set().union(*words).difference(self.memo))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.memo[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.memo.__getitem__, w)) for w in words]
+        new = set().union(*words).difference(self.memo)
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        new = list(new - odd)
+        self.memo.update(zip(new, self._encode([" " + w for w in new])))
+        apart = [odd.isdisjoint(w) for w in words] if odd else [True] * len(words)
+        starts = self._encode([w[0] if ok else text for ok, w, text in zip(apart, words, texts)])
+        return [start + b"".join(map(self.memo.__getitem__, w[1:])) if ok else start
+                for ok, start, w in zip(apart, starts, words)]
 
 
 @lru_cache(maxsize=2)
@@ -146,22 +155,23 @@ def pack_block(ids: np.ndarray, doc_ids: np.ndarray, doc_lengths: np.ndarray, te
     symbols, rules = compress(ids, terminals)
     lengths = expansion_lengths(rules, terminals)
     anchors = (np.cumsum(lengths[symbols]) - lengths[symbols])[::ANCHOR_STEP]
+    width = 2 if terminals + len(rules) <= 1 << 16 else 4
     return b"".join([
-        HEADER.pack(b"RPB1", terminals, len(rules), len(symbols), len(doc_ids)),
+        HEADER.pack(b"RPB1", terminals, len(rules), len(symbols), len(doc_ids), width),
         rules.T.astype("<u4").tobytes(), lengths[terminals:].astype("<u4").tobytes(),
         anchors.astype("<i8").tobytes(), doc_ids.astype("<i8").tobytes(), doc_lengths.astype("<i8").tobytes(),
-        symbols.astype("<u4").tobytes()])
+        symbols.astype(f"<u{width}").tobytes()])
 
 
 def _sections(header: bytes) -> tuple[int, dict[str, tuple[int, int, str]]]:
     """Terminals, and the offset, count and type of each section of a block."""
-    magic, terminals, rules, symbols, docs = HEADER.unpack(header)
+    magic, terminals, rules, symbols, docs, width = HEADER.unpack(header)
     if magic != b"RPB1":
         raise ValueError("not a token block")
     at, found = HEADER.size, {}
     for name, count, kind in (("rules", 2 * rules, "<u4"), ("lengths", rules, "<u4"),
                               ("anchors", -(-symbols // ANCHOR_STEP), "<i8"), ("doc_ids", docs, "<i8"),
-                              ("doc_lengths", docs, "<i8"), ("symbols", symbols, "<u4")):
+                              ("doc_lengths", docs, "<i8"), ("symbols", symbols, f"<u{width}")):
         found[name] = (at, count, kind)
         at += count * np.dtype(kind).itemsize
     return terminals, found
@@ -205,7 +215,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     definition = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        use, end = word_encoder(definition.value), np.array([end_id], "<u4").tobytes()
+        use, end = word_encoder(definition.value), np.array([end_id], word_encoder(definition.value).kind).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
@@ -215,14 +225,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, root = pafs.FileSystem.from_uri(folder)
         fs.create_dir(root, recursive=True)
-        terminals = max(word_encoder(definition.value).size, end_id + 1)
+        use = word_encoder(definition.value)
+        terminals, width = max(use.size, end_id + 1), np.dtype(use.kind).itemsize
         bucket, out, path, at, before, held, size = None, None, "", 0, 0, [], 0
 
         def flush() -> pd.DataFrame:
             nonlocal at, before, held, size
-            ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
+            ids = np.frombuffer(b"".join(x for _, x in held), use.kind)
             doc_ids = np.array([NO_ID if pd.isna(i) else int(i) for i, _ in held], np.int64)
-            block = pack_block(ids, doc_ids, np.array([len(x) // 4 for _, x in held]), terminals)
+            block = pack_block(ids, doc_ids, np.array([len(x) // width for _, x in held]), terminals)
             out.write(block)
             row = pd.DataFrame([(bucket, path, at, len(block), before, len(ids))],
                                columns=["bucket", "path", "at", "size", "ids_before", "n_ids"])
@@ -239,7 +250,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
                     bucket, path, at, before = row.bucket, f"{root}/{row.bucket:06d}-{uuid.uuid4().hex}.ids", 0, 0
                     out = fs.open_output_stream(path, compression=None)
                 held.append((row.doc_id, row.ids))
-                size += len(row.ids) // 4
+                size += len(row.ids) // width
                 if size >= block_ids:
                     yield flush()
         if held:
