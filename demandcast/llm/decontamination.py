@@ -87,10 +87,13 @@ def document_frequencies(docs: DataFrame, words: dict[str, int]) -> tuple[np.nda
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, found, texts = Vocabulary(shared.value), np.zeros(len(shared.value), np.int64), 0
+        held = np.zeros(len(found) + 1, bool)  # the last place is for words of no item
         for batch in batches:
             for text in batch["text"]:
-                ids = np.unique(vocabulary.read(text))
-                found[ids[ids >= 0]] += 1
+                ids = vocabulary.read(text)
+                held[ids] = True
+                found += held[:-1]
+                held[ids] = False
                 texts += 1
         used = np.flatnonzero(found)
         yield pd.DataFrame({"word": [-1, *used.tolist()], "texts": [texts, *found[used].tolist()]})
@@ -117,6 +120,7 @@ def latent_space(items: DataFrame, words: dict[str, int], weights: np.ndarray, r
             for batch in batches:
                 for text in batch["text"]:
                     ids = read.read(text)
+                    ids = ids[ids >= 0]
                     if len(ids):
                         row = np.bincount(ids, minlength=len(scale)) * scale
                         row /= np.linalg.norm(row) + 1e-9
@@ -162,8 +166,10 @@ def _candidates(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np
         blocks[half[first]] = np.add.reduceat(scaled[ids[known]], first, axis=0)
     passages = blocks[:-1] + blocks[1:]
     near = passages @ search.vectors.T
-    size = np.linalg.norm(passages, axis=1)[:, None] + 1e-9
-    return np.nonzero((near >= MIN_COSINE * size * lengths) & (near >= MIN_COVER * lengths ** 2))
+    passage, item = np.nonzero(near >= MIN_COVER * lengths ** 2)
+    size = np.linalg.norm(passages[passage], axis=1)
+    close = near[passage, item] >= MIN_COSINE * size * lengths[item]
+    return passage[close], item[close]
 
 
 def find_passages(docs: DataFrame, search: Search) -> DataFrame:
