@@ -20,6 +20,7 @@ import datetime as _dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -101,18 +102,38 @@ def read_sheet_rows(content: bytes) -> list[tuple[int, dict[str, object]]]:
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         shared = _shared_strings(zf)
-        sheet = ElementTree.fromstring(zf.read(_first_sheet_path(zf)))
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError,
-            IndexError, EOFError, OSError) as exc:
+        return _sheet_rows(ElementTree.fromstring(zf.read(_first_sheet_path(zf))), shared)
+    except (zipfile.BadZipFile, zlib.error, KeyError, ElementTree.ParseError, ValueError,
+            IndexError, EOFError, OSError, NotImplementedError, RuntimeError) as exc:
         raise UnreadableWorkbook(str(exc)) from exc
+
+
+def _column_letters(number: int) -> str:
+    """Letters of the column with the given number, counted from 1."""
+    letters = ""
+    while number:
+        number, rest = divmod(number - 1, 26)
+        letters = chr(65 + rest) + letters
+    return letters
+
+
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - 64
+    return number
+
+
+def _sheet_rows(sheet, shared: list[str]) -> list[tuple[int, dict[str, object]]]:
     rows = []
     for n, row in enumerate(sheet.iterfind("m:sheetData/m:row", _NS), start=1):
         number = int(row.get("r", n))
-        cells = {}
+        cells, column = {}, 0
         for c in row.findall("m:c", _NS):
+            # A cell without a reference follows the cell before it.
             m = _CELL_REF.match(c.get("r", ""))
-            if m:
-                cells[m.group(1)] = _cell_value(c, shared)
+            column = _column_number(m.group(1)) if m else column + 1
+            cells[_column_letters(column)] = _cell_value(c, shared)
         rows.append((number, cells))
     return rows
 
@@ -122,7 +143,10 @@ def parse_date(value) -> _dt.date | None:
     if isinstance(value, float):
         if value != value or value < 1:
             return None
-        return SERIAL_EPOCH + _dt.timedelta(days=int(value))
+        try:
+            return SERIAL_EPOCH + _dt.timedelta(days=int(value))
+        except OverflowError:
+            return None
     if isinstance(value, str) and _ISO_DATE.match(value):
         try:
             return _dt.date.fromisoformat(value)
@@ -140,13 +164,9 @@ def _status(value) -> str | None:
 
 
 def _orders(value) -> int | None:
-    if value is None or value == "":
-        return None
-    if isinstance(value, float):
-        return int(value)
     try:
-        return int(float(value))
-    except ValueError:
+        return None if value is None or value == "" else int(float(value))
+    except (ValueError, OverflowError):
         return None
 
 
