@@ -13,13 +13,13 @@ whatever the size of the benchmark.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,34 +34,31 @@ MIN_COVER = 0.4
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 0.25
-MEMO_WORDS = 400_000
-MARKS = re.compile(r"[\W_]+")
+SLICE_TEXTS = 500  # texts split into words at once
+MARKS = r"[^\p{L}\p{N}\p{Z}\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}]+"  # neither letters, digits nor spaces
+MATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "common": pa.float64(), "answer": pa.float64()})
 
 
-class Vocabulary(dict):
-    """Number of a token's word among the words of the items; -1 for others."""
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Lower-case words of each text, without punctuation; null texts have none."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), MARKS, "")
+    return pc.utf8_split_whitespace(plain)
 
-    def __init__(self, words: dict[str, int]) -> None:
-        super().__init__()
-        self.words = words
 
-    def __missing__(self, token: str) -> int:
-        found = self.words.get(MARKS.sub("", token.lower()), -1)
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[token] = found
-        return found
-
-    def read(self, text: str | None) -> np.ndarray:
-        tokens = (text or "").split()
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+def read_texts(texts: pa.Array, words: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the place in ``words`` of each of its words; -1 for others."""
+    for start in range(0, len(texts), SLICE_TEXTS):
+        split = split_words(texts.slice(start, SLICE_TEXTS))
+        ids = pc.fill_null(pc.index_in(split.flatten(), value_set=words), -1).to_numpy()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        yield from np.split(ids, ends[:-1])
 
 
 @dataclass
 class Search:
     """A block of items with the latent space they span."""
 
-    words: dict[str, int]
+    words: pa.Array
     weights: np.ndarray
     space: np.ndarray
     item_ids: list[int]
@@ -81,31 +78,31 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def document_frequencies(docs: DataFrame, words: dict[str, int]) -> tuple[np.ndarray, int]:
+def document_frequencies(docs: DataFrame, words: pa.Array) -> tuple[np.ndarray, int]:
     """In how many texts of ``docs`` each word occurs, and the number of texts."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, found, texts = Vocabulary(shared.value), np.zeros(len(shared.value), np.int64), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, texts = np.zeros(len(shared.value), np.int64), 0
         held = np.zeros(len(found) + 1, bool)  # the last place is for words of no item
         for batch in batches:
-            for text in batch["text"]:
-                ids = vocabulary.read(text)
+            for ids in read_texts(batch["text"], shared.value):
                 held[ids] = True
                 found += held[:-1]
                 held[ids] = False
                 texts += 1
         used = np.flatnonzero(found)
-        yield pd.DataFrame({"word": [-1, *used.tolist()], "texts": [texts, *found[used].tolist()]})
+        yield pa.RecordBatch.from_pydict({"word": pa.array([-1, *used.tolist()], pa.int32()),
+                                          "texts": pa.array([texts, *found[used].tolist()], pa.int64())})
 
-    rows = docs.select("text").mapInPandas(count, "word int, texts long").groupBy("word").agg(
+    rows = docs.select("text").mapInArrow(count, "word int, texts long").groupBy("word").agg(
         F.sum("texts").alias("texts")).toPandas()
     frequency = np.zeros(len(words) + 1, np.int64)
     frequency[rows["word"]] = rows["texts"]
     return frequency[:-1], int(frequency[-1])
 
 
-def latent_space(items: DataFrame, words: dict[str, int], weights: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_space(items: DataFrame, words: pa.Array, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Randomised SVD: the leading right singular vectors of the TF-IDF matrix
     of ``items`` (text), whose rows stay distributed."""
     vocabulary = items.sparkSession.sparkContext.broadcast((words, weights))
@@ -114,21 +111,20 @@ def latent_space(items: DataFrame, words: dict[str, int], weights: np.ndarray, r
         """A'A times ``basis``, added up over the tasks."""
         shared = items.sparkSession.sparkContext.broadcast(basis)
 
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (names, scale), right = vocabulary.value, shared.value
-            read, total = Vocabulary(names), np.zeros_like(right)
+            total = np.zeros_like(right)
             for batch in batches:
-                for text in batch["text"]:
-                    ids = read.read(text)
+                for ids in read_texts(batch["text"], names):
                     ids = ids[ids >= 0]
                     if len(ids):
                         row = np.bincount(ids, minlength=len(scale)) * scale
                         row /= np.linalg.norm(row) + 1e-9
                         at = np.flatnonzero(row)
                         total[at] += np.outer(row[at], row[at] @ right[at])
-            yield pd.DataFrame({"part": [total.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
 
-        parts = items.select("text").coalesce(8).mapInPandas(multiply, "part binary").collect()
+        parts = items.select("text").coalesce(8).mapInArrow(multiply, "part binary").collect()
         return sum((np.frombuffer(r["part"]).reshape(basis.shape) for r in parts), np.zeros_like(basis))
 
     width = min(len(words), rank + 8)
@@ -142,14 +138,15 @@ def latent_space(items: DataFrame, words: dict[str, int], weights: np.ndarray, r
 def prepare_search(docs: DataFrame, items: DataFrame) -> Search | None:
     """The latent space and vectors of one block of ``items`` (item_id, text)."""
     rows = items.where("text IS NOT NULL").toPandas()
-    tokens = [[w for w in (MARKS.sub("", t.lower()) for t in text.split()) if w] for text in rows["text"]]
-    words = {w: i for i, w in enumerate(sorted({w for t in tokens for w in t}))}
-    if not words:
+    texts_of_items = pa.array(rows["text"], pa.string())
+    words = pc.unique(split_words(texts_of_items).flatten()).sort()
+    words = words.filter(pc.not_equal(words, ""))
+    if not len(words):
         return None
     frequency, texts = document_frequencies(docs, words)
     weights = np.log((texts + 1) / (frequency + 1)) + 0.01
     space = latent_space(items, words, weights)
-    ids = [np.array([words[w] for w in t], np.int64) for t in tokens]
+    ids = [t[t >= 0] for t in read_texts(texts_of_items, words)]
     vectors = np.stack([(space[t] * weights[t, None]).sum(axis=0) if len(t) else np.zeros(space.shape[1])
                         for t in ids]).astype(np.float32)
     return Search(words, weights.astype(np.float32), space, rows["item_id"].tolist(), ids, vectors)
@@ -177,16 +174,16 @@ def find_passages(docs: DataFrame, search: Search) -> DataFrame:
     answer (share of its rarest words found) of every match in ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(search)
 
-    def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use = shared.value
-        vocabulary, scaled = Vocabulary(use.words), use.space * use.weights[:, None]
+        scaled = use.space * use.weights[:, None]
         lengths = np.linalg.norm(use.vectors, axis=1) + 1e-9
         rare = [np.unique(t)[np.argsort(-use.weights[np.unique(t)], kind="stable")][
             :max(1, int(len(np.unique(t)) * ANSWER_SHARE))] for t in use.items]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids, best = vocabulary.read(text), {}
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), read_texts(batch["text"], use.words)):
+                best = {}
                 for passage, item in zip(*_candidates(ids, use, scaled, lengths)):
                     words = use.items[item]
                     if not len(words) or best.get(item, (0, 0))[0] >= 0.95:
@@ -198,10 +195,11 @@ def find_passages(docs: DataFrame, search: Search) -> DataFrame:
                         common = common_subsequence(words, region[region >= 0]) / len(words)
                         if common >= MIN_COMMON:
                             best[item] = max(best.get(item, (0, 0)), (common, answer))
-                rows += [(doc_id, use.item_ids[i], *scores) for i, scores in best.items()]
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "common", "answer"])
+                rows += [(doc_id, use.item_ids[i], *map(float, scores)) for i, scores in best.items()]
+            columns = zip(*rows) if rows else [[]] * len(MATCH)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MATCH)], schema=MATCH)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         look, "doc_id long, item_id long, common double, answer double")
 
 
