@@ -55,9 +55,9 @@ def fill_labels(df: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
 
 
 def daily_feature_table(series: DataFrame, holidays: DataFrame,
-                        keys: Sequence[str] = ()) -> DataFrame:
+                        keys: Sequence[str] = (), lag: int = 0) -> DataFrame:
     """Labels, daily calendar features and each target's own averages."""
-    with_ma = with_moving_averages(series, keys)
+    with_ma = with_moving_averages(series, keys, lag=lag)
     table = fill_labels(with_daily_calendar(with_ma, holidays))
     return table.select(*keys, "date", *TARGETS, "weekday", "is_weekend", "day_of_month",
                         "month", "year", "is_holiday", *MA_COLUMNS)

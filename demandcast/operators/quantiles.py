@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.session import cut_lineage
+
 
 def exact_percentiles(df: DataFrame, group: str, value: str, qs: Sequence[float],
                       names: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -26,6 +28,8 @@ def exact_percentiles(df: DataFrame, group: str, value: str, qs: Sequence[float]
     rows = (df.select(group, value).where(F.col(value).isNotNull())
             .repartitionByRange(partitions, group, value)
             .withColumn("_pid", F.spark_partition_id()))
+    # Range bounds are sampled, so the rows are dealt once and kept.
+    rows = cut_lineage(rows)
     counts = rows.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -9,7 +9,6 @@ the forecast and every evaluation output of a run share one set of models.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -25,7 +24,11 @@ from demandcast.operators.split import with_holdout
 from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
 PRED_COLUMNS = tuple(f"{t}_pred" for t in TARGETS)
-ROWS_PER_TRAINING_PARTITION = 5_000
+# Session setting: number of partitions that hold the training rows.  Trees draw
+# their samples per partition, so the models depend on this number and on
+# nothing else of the cluster.  Raise it for many series.
+TRAINING_PARTITIONS = "spark.demandcast.trainingPartitions"
+DEFAULT_TRAINING_PARTITIONS = 4
 
 
 def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:
@@ -84,27 +87,28 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     spark = table.sparkSession
     checkpoint_root(spark)
     split = cut_lineage(with_holdout(table, keys))
-    # Tree levels are one job each; tiny series fit fastest in few partitions,
-    # large keyed tables are spread over the whole cluster.
-    n_rows = split.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism,
-                       math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
-    training_rows = split.repartition(parts, *keys, "date")
+    train = split.where(~F.col("is_holdout"))
     levels = None
     feats = features_for
     if keys:
         stats = []
         for t in targets:
             label = F.col(t).cast("double")
-            stats += [F.avg(label).alias(store_level_col(t)), F.min(label).alias(f"{t}_min"),
-                      F.max(label).alias(f"{t}_max")]
-        levels = cut_lineage(split.where(~F.col("is_holdout")).groupBy(*keys).agg(*stats))
+            known = F.when(~F.col("is_holdout"), label)
+            # A series without training rows has no level; if it never had a
+            # count of the target either, it predicts 0.
+            none = F.when(F.max(label) == 0, F.lit(0.0))
+            stats += [F.avg(known).alias(store_level_col(t)),
+                      F.coalesce(F.min(known), none).alias(f"{t}_min"),
+                      F.coalesce(F.max(known), none).alias(f"{t}_max")]
+        levels = cut_lineage(split.groupBy(*keys).agg(*stats))
         feats = pooled_features(features_for)
         b = levels if not small_enough_to_broadcast(levels) else F.broadcast(levels)
-        train = training_rows.where(~F.col("is_holdout")).join(
-            b.select(*keys, *[store_level_col(t) for t in targets]), keys, "left")
-    else:
-        train = training_rows.where(~F.col("is_holdout"))
+        train = train.join(b.select(*keys, *[store_level_col(t) for t in targets]), keys, "left")
+    # Last of all, so that neither the join nor the cluster changes which rows
+    # share a partition, or their order.
+    partitions = int(spark.conf.get(TRAINING_PARTITIONS, str(DEFAULT_TRAINING_PARTITIONS)))
+    train = train.repartition(partitions, *keys, "date").sortWithinPartitions(*keys, "date")
     models = rf.fit_forests(train, targets, feats, params)
     return ForecastFit(split, models, feats, keys, levels)
 

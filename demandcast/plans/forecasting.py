@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +36,7 @@ from demandcast.session import work_path
 from demandcast.sources.sinks import overwrite_folder, replace_table
 from demandcast.sources.tables import (
     read_holidays, read_order_facts, read_published, read_summary)
+from demandcast.sources.workbooks import workbook_ingest
 
 STORE = ["store_id"]
 FORECAST_COLUMNS = ["date", *PRED_COLUMNS, "generated_at"]
@@ -134,12 +135,18 @@ class SeriesRun:
 # ------------------------------------------------------------------ fitting
 
 def fit_summary_daily(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
-    """Validate the summary's targets, then fit the whole-table daily models."""
-    summary = read_summary(spark, base)
+    """Fit the whole-table daily models of the status summary."""
+    return fit_daily(read_summary(spark, base), read_holidays(spark, base), params)
+
+
+def fit_daily(summary: DataFrame, holidays: DataFrame, params: dict | None = None,
+              lag: int = 0) -> SeriesRun:
+    """Validate the targets of ``summary`` (date, status, orders), whatever its
+    source, then fit the daily models.  ``lag=1`` keeps a row's own counts out of
+    its averages."""
     sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
-    holidays = read_holidays(spark, base)
     series = sr.daily_series(summary)
-    table = ft.daily_feature_table(series, holidays)
+    table = ft.daily_feature_table(series, holidays, lag=lag)
     return SeriesRun(series, fit_series(table, ft.daily_features_for, params=params), holidays, "daily")
 
 
@@ -211,15 +218,56 @@ def forecast_daily(spark: SparkSession, base: str, generated_at: _dt.datetime |
     holdout report of the same models is published beside it.
     """
     generated_at = run_timestamp(generated_at)
-    run = fit_summary_daily(spark, base, params)
+    return publish_daily(fit_summary_daily(spark, base, params), table or "forecast_daily", root,
+                         generated_at, future_fill)
+
+
+def publish_daily(run: SeriesRun, table: str, root: str | None, generated_at: _dt.datetime,
+                  future_fill: str = "zero") -> DataFrame:
+    """Replace ``table`` by the forecast of ``run``, and ``<table>_holdout`` by
+    its holdout report; returns the published rows."""
     forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
-    root = root or work_path(spark, "sinks")
-    table = table or f"forecast_daily_{_token()}"
+    root = root or work_path(forecast.sparkSession, "sinks")
     published = replace_table(forecast, table, root)
     replace_table(holdout_report(run.fit).drop("holdout_rank"), f"{table}_holdout", root)
     return published
 
 
+def forecast_daily_lagged(spark: SparkSession, base: str, generated_at: _dt.datetime | None = None,
+                          table: str | None = None, root: str | None = None,
+                          params: dict | None = None) -> DataFrame:
+    """The daily forecast with averages over earlier rows only, so that no count
+    feeds its own prediction."""
+    run = fit_daily(read_summary(spark, base), read_holidays(spark, base), params, lag=1)
+    return publish_daily(run, table or "forecast_daily_lagged", root, run_timestamp(generated_at))
+
+
+def forecast_daily_from_workbooks(spark: SparkSession, base: str,
+                                  generated_at: _dt.datetime | None = None, table: str | None = None,
+                                  root: str | None = None, params: dict | None = None) -> DataFrame:
+    """The daily forecast straight from uploaded workbooks.  Their usable rows
+    form one series; the others go to the quarantine of the ingest."""
+    run = fit_daily(workbook_ingest(spark, base, table="summary_uploads"), read_holidays(spark, base), params)
+    return publish_daily(run, table or "forecast_daily_from_workbooks", root, run_timestamp(generated_at))
+
+
+def forecast_daily_intervals(spark: SparkSession, base: str, params: dict | None = None) -> DataFrame:
+    """Six-month daily forecast with the margin that covers 95% of the held-out
+    days when these are predicted like future days, without averages."""
+    run = fit_summary_daily(spark, base, params)
+    held = holdout_predictions(replace(run.fit, table=ft.zero_averages(run.fit.table)))
+    # One error per held-out day; the list is as long as a fifth of the series.
+    errors = held.groupBy("target").agg(
+        F.array_sort(F.collect_list(F.abs(F.col("label") - F.col("prediction")))).alias("errors"))
+    covered = F.ceil(F.size("errors") * 95 / F.lit(100)).cast("int")
+    margins = errors.select("target", F.element_at("errors", covered).alias("margin"))
+    future = run.fit.score(future_rows(run)).select("date", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"{t}_raw").alias("prediction")) for t in TARGETS])).alias("p"))
+    return future.select("date", "p.*").join(margins, "target").select(
+        "target", "date", "prediction", (F.col("prediction") - F.col("margin")).alias("lower"),
+        (F.col("prediction") + F.col("margin")).alias("upper"), "margin")
+
+
 def order_forecast_rows(spark: SparkSession, base: str, as_of: _dt.date | None = None,
                         generated_at: _dt.datetime | None = None, params: dict | None = None,
                         future_fill: str = "zero", fold_case: bool = False) -> DataFrame:
@@ -247,7 +295,7 @@ def forecast_daily_from_orders(spark: SparkSession, base: str, as_of: _dt.date |
     (``rename`` maps output to sink column names).  Returns the sink's rows."""
     forecast = order_forecast_rows(spark, base, as_of, generated_at, params, future_fill, fold_case)
     root = root or work_path(spark, "sinks")
-    table = table or f"forecast_orders_{_token()}"
+    table = table or "forecast_daily_from_orders"
     return replace_table(forecast, table, root, rename)
 
 
@@ -258,8 +306,8 @@ def forecast_sink_replace(spark: SparkSession, base: str, as_of: _dt.date | None
     """Compute the order-based forecast in full, then replace the sink table's
     contents in one visible step; returns the sink's content.  A failed
     computation or write raises and leaves the previous rows in place."""
-    return forecast_daily_from_orders(spark, base, as_of, generated_at, table or
-                                      f"forecast_sink_{_token()}", root, rename, params)
+    return forecast_daily_from_orders(spark, base, as_of, generated_at, table or "forecast_sink",
+                                      root, rename, params)
 
 
 def forecast_weekly(spark: SparkSession, base: str, generated_at: _dt.datetime | None = None,
@@ -296,7 +344,7 @@ def forecast_daily_by_store(spark: SparkSession, base: str,
     run = fit_orders_daily_by_store(spark, base, params)
     out = forecast_rows(run, generated_at, future_fill).select("store_id", *FORECAST_COLUMNS)
     folder = folder or work_path(spark, "exports", f"forecast_daily_by_store_{_token()}")
-    out.write.mode("errorifexists").partitionBy("store_id").parquet(folder)
+    out.repartition("store_id").write.mode("errorifexists").partitionBy("store_id").parquet(folder)
     written = spark.read.parquet(folder)
     return written.select(F.col("store_id").cast("bigint").alias("store_id"), *FORECAST_COLUMNS)
 
@@ -327,7 +375,7 @@ def forecast_upsert_by_store(spark: SparkSession, base: str, run_id: int | None
         F.col("date").alias("forecast_date"), *PRED_COLUMNS, "generated_at")
     merged = pub.merge_forecast_run(existing, new)
     root = root or work_path(spark, "sinks")
-    return replace_table(merged, table or f"published_forecasts_{_token()}", root)
+    return replace_table(merged, table or "published_forecasts_merged", root)
 
 
 def _token() -> str:
@@ -424,6 +472,18 @@ def holdout_rmse(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def holdout_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of held-out values inside the interval of the trees, per grain and
+    target, and how far it is from 95%."""
+    reports = [holdout_report(fit(spark, base).fit).withColumn("grain", F.lit(grain))
+               for grain, fit in (("daily", fit_summary_daily), ("weekly", fit_summary_weekly))]
+    inside = F.col("actual").between(F.col("lower"), F.col("upper"))
+    counts = reduce(DataFrame.unionByName, reports).groupBy("grain", "target").agg(
+        F.count(F.lit(1)).alias("n_holdout"), F.count_if(inside).alias("n_inside"))
+    return counts.withColumn("coverage", F.col("n_inside") / F.col("n_holdout")).withColumn(
+        "gap", F.col("coverage") - F.lit(0.95))
+
+
 def holdout_rmse_by_store(spark: SparkSession, base: str) -> DataFrame:
     """Holdout RMSE and MAE per store and target of the per-store forecast."""
     fit = fit_orders_daily_by_store(spark, base).fit
@@ -527,7 +587,8 @@ def rolling_origin_backtest(spark: SparkSession, base: str,
         actual = ft.fill_labels(series.where(F.col("date") > F.lit(origin)))
         joined = scored.join(actual.select("date", *[F.col(t).alias(f"{t}_actual") for t in TARGETS]),
                              "date")
-        month_ahead = F.greatest(F.ceil(F.months_between("date", F.lit(origin))), F.lit(1)).cast("int")
+        ends = F.transform(F.sequence(F.lit(1), F.lit(6)), lambda k: F.add_months(F.lit(origin), k))
+        month_ahead = (F.size(F.filter(ends, lambda end: end < F.col("date"))) + 1).cast("int")
         stacked = joined.select(month_ahead.alias("horizon_month"), F.explode(F.array(*[
             F.struct(F.lit(t).alias("target"), F.col(f"{t}_pred").cast("double").alias("pred"),
                      F.col(f"{t}_actual").cast("double").alias("actual")) for t in TARGETS])).alias("e"))

@@ -253,3 +253,31 @@ def merge_forecast_run(existing: DataFrame, new_run: DataFrame) -> DataFrame:
     Merging the same run twice gives the same table."""
     cols = list(PUBLISHED_COLUMNS)
     return latest_rows(existing.select(*cols).unionByName(new_run.select(*cols)))
+
+
+def forecast_reconciled_by_store(spark: SparkSession, base: str) -> DataFrame:
+    """Newest store forecasts, scaled so that the stores of a day add up to the
+    company-wide forecast (the rows without a store).
+
+    Each value is scaled and rounded down; the stores with the largest remainders
+    get one more each until the sum is right, smaller store_id first.  Days without a
+    company-wide value, or whose stores add up to nothing, stay as published.
+    """
+    rows = latest_rows(read_published(spark, base))
+    whole = rows.where(F.col("store_id").isNull()).select(
+        "forecast_date", *[F.col(f"{t}_pred").alias(f"{t}_whole") for t in TARGETS])
+    rows = rows.where(F.col("store_id").isNotNull()).join(whole, "forecast_date", "left")
+    day = Window.partitionBy("forecast_date")
+    exact = "decimal(38,0)"
+    for t in TARGETS:
+        value, total, parts = F.col(f"{t}_pred"), F.col(f"{t}_whole"), F.col("_parts")
+        scales = value.isNotNull() & total.isNotNull() & (parts > 0)
+        rows = rows.withColumn("_parts", F.sum(value).over(day))
+        product = value.cast("decimal(19,0)") * total.cast("decimal(19,0)")
+        rows = rows.withColumn("_left", F.when(scales, F.pmod(product, parts.cast(exact))).cast(exact))
+        rows = rows.withColumn("_down", F.when(scales, ((product - F.col("_left")) / parts).cast("long")))
+        place = F.row_number().over(day.orderBy(F.col("_left").desc_nulls_last(), "store_id"))
+        rows = rows.withColumn("_place", place).withColumn("_missing", total - F.sum("_down").over(day))
+        more = (F.col("_place") <= F.col("_missing")).cast("long")
+        rows = rows.withColumn(f"{t}_pred", F.when(scales, F.col("_down") + more).otherwise(value))
+    return rows.select("store_id", "forecast_date", *[f"{t}_pred" for t in TARGETS])

@@ -29,13 +29,18 @@ def replace_table(df: DataFrame, table: str, root: str,
 
     ``rename`` maps output column names to sink column names.  Snapshots live
     below ``root/<table>/``; the table is switched with one catalog update.
+    Earlier snapshots stay there for readers that still use them.  Raises if the
+    table exists with other columns.
     """
     spark = df.sparkSession
     if rename:
         df = df.withColumnsRenamed(rename)
+    exists = spark.catalog.tableExists(table)
+    if exists and (held := spark.table(table).dtypes) != df.dtypes:
+        raise ValueError(f"table {table} has the columns {held}, not {df.dtypes}")
     snapshot = f"{root.rstrip('/')}/{table}/snapshot-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(snapshot)
-    if spark.catalog.tableExists(table):
+    if exists:
         spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(table)
     else:

@@ -155,5 +155,5 @@ def read_published(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "published_forecasts")
 
 
-def read_workbooks(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "workbooks")
+def read_workbooks(spark: SparkSession, base: str, table: str = "workbooks") -> DataFrame:
+    return spark.read.schema(SCHEMAS["workbooks"]).parquet(table_path(base, table))

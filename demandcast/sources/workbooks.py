@@ -216,10 +216,11 @@ def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
-def workbook_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the workbook files, write summary rows and quarantine, and
+def workbook_ingest(spark: SparkSession, base: str, out_dir: str | None = None,
+                    table: str = "workbooks") -> DataFrame:
+    """Decode the workbook files of ``table``, write summary rows and quarantine, and
     return the summary rows as written."""
-    decoded = decode_workbooks(read_workbooks(spark, base))
+    decoded = decode_workbooks(read_workbooks(spark, base, table))
     out_dir = out_dir or fresh_work_path(spark, "workbook_ingest")
     decoded.write.mode("errorifexists").parquet(f"{out_dir}/decoded")
     rows, quarantine = split_decoded(spark.read.parquet(f"{out_dir}/decoded"))

@@ -26,10 +26,13 @@ from pyspark.sql import types as T
 from demandcast.functions.status import add_canonical, spelling_lookup
 from demandcast.operators import clean as cl
 from demandcast.plans import events as ev
-from demandcast.session import fresh_work_path
+from demandcast.session import fresh_work_path, table_path
 from demandcast.sources.tables import ORDER_EVENTS, ORDER_FACTS
 
 LATE_AFTER_HOURS = 2
+LATE_EVENTS = ("event_id long, order_id long, store_id long, status string, event_ts timestamp_ntz, "
+               "ingested_at timestamp_ntz, delay_minutes double")
+HOURLY_COUNTS = "store_id long, window_start timestamp_ntz, n_orders long"
 
 
 # -- SQL stating the final tables of the streams over the whole input, over
@@ -46,10 +49,13 @@ FROM d WHERE epoch_us(ingested_at) - epoch_us(event_ts) > 7200000000
 # ------------------------------------------------------------------ table helpers
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``; None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -82,14 +88,18 @@ def write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
 
+def table_source(base: str, name: str) -> str:
+    """Stream source of a table that is one file or a folder of files.  Spark
+    streams a single file only if a pattern names it, hence the brackets."""
+    return table_path(base, name)[:-1] + "[t]"
+
+
 def run_stream(spark: SparkSession, source: str, schema: T.StructType,
                process: Callable[[DataFrame, int], None], checkpoint: str,
-               max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
-    """Run a file stream over folder ``source`` to the end of the available
-    input, batch by batch; ``file_glob`` restricts which files are read."""
+               max_files_per_trigger: int | None = None) -> None:
+    """Run a file stream over ``source`` to the end of the available input,
+    batch by batch."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source).writeStream.foreachBatch(process)
@@ -186,35 +196,38 @@ def _hourly_batch(new: DataFrame, batch_id: int, state: EventStreamState) -> Non
     _emit_windows(spark, state, batch_id, horizon)
 
 
-def _emit_windows(spark: SparkSession, state: EventStreamState, batch_id: int, horizon) -> None:
-    """Emit, once, every window complete by ``horizon`` (all open windows when
-    ``horizon`` is None).  Windows up to the newest one already emitted are
-    final, so only newer ones are counted again."""
-    seen = read_or_none(spark, state.hourly_seen)
+def _open_windows(spark: SparkSession, state: EventStreamState, before: int | None = None) -> DataFrame | None:
+    """Counts of the windows not emitted yet (by batches before ``before``).
+    Windows up to the newest emitted one are final."""
+    seen, emitted = read_or_none(spark, state.hourly_seen), read_or_none(spark, state.hourly)
     if seen is None:
-        return
-    seen = seen.where(F.col("batch_id") <= batch_id)
-    emitted = rows_before(spark, state.hourly, batch_id)
+        return None
+    if before is not None:
+        seen = seen.where(F.col("batch_id") <= before)
+        emitted = None if emitted is None else emitted.where(F.col("batch_id") < before)
     if emitted is not None:
         newest = emitted.agg(F.max("window_start")).first()[0]
         if newest is not None:
             seen = seen.where(F.col("window_start") > F.lit(newest))
-    counts = seen.groupBy("store_id", "window_start").agg(F.countDistinct("order_id").alias("n_orders"))
-    if horizon is not None:
+    return seen.groupBy("store_id", "window_start").agg(F.countDistinct("order_id").alias("n_orders"))
+
+
+def _emit_windows(spark: SparkSession, state: EventStreamState, batch_id: int, horizon) -> None:
+    """Emit, once, every window complete by ``horizon``."""
+    counts = _open_windows(spark, state, batch_id)
+    if counts is not None and horizon is not None:
         limit = F.lit(horizon) - F.expr(f"INTERVAL {LATE_AFTER_HOURS + 1} HOURS")
-        counts = counts.where(F.col("window_start") <= limit)
-    write_batch_partition(counts, state.hourly, batch_id)
+        write_batch_partition(counts.where(F.col("window_start") <= limit), state.hourly, batch_id)
 
 
 def run_event_stream(spark: SparkSession, base: str, source: str | None, state_dir: str,
                      outputs: set[str], max_files_per_trigger: int | None = None) -> EventStreamState:
-    """Stream ``source`` (a folder of event files), or else the event table
-    file of ``base``, through :func:`process_event_batch`."""
+    """Stream ``source`` (a folder of event files), or else the event table of
+    ``base``, through :func:`process_event_batch`."""
     state = EventStreamState(state_dir)
-    folder, glob = (source, None) if source else (base, "order_events.parquet")
-    run_stream(spark, folder, ORDER_EVENTS,
+    run_stream(spark, source or table_source(base, "order_events"), ORDER_EVENTS,
                lambda df, bid: process_event_batch(df, bid, state, outputs),
-               state.checkpoint, max_files_per_trigger, glob)
+               state.checkpoint, max_files_per_trigger)
     return state
 
 
@@ -255,7 +268,8 @@ def stream_late_event_quarantine(spark: SparkSession, base: str, state_dir: str
     state = run_event_stream(spark, base, source,
                              state_dir or fresh_work_path(spark, "stream_late_events"),
                              {"late_events"}, max_files_per_trigger)
-    return spark.read.parquet(state.late).drop("batch_id")
+    late = read_or_none(spark, state.late)
+    return spark.createDataFrame([], LATE_EVENTS) if late is None else late.drop("batch_id")
 
 
 def stream_hourly_store_counts(spark: SparkSession, base: str, state_dir: str | None = None,
@@ -263,18 +277,17 @@ def stream_hourly_store_counts(spark: SparkSession, base: str, state_dir: str |
                                max_files_per_trigger: int | None = None,
                                flush: bool = True) -> DataFrame:
     """Distinct orders created per store and hour from on-time events; each
-    window is emitted once, when complete.  ``flush`` emits the windows still
-    open when the available input ends."""
+    window is emitted once, when complete.  ``flush`` returns the windows still
+    open when the available input ends as well, without emitting them: later
+    input can still add to them."""
     state = run_event_stream(spark, base, source,
                              state_dir or fresh_work_path(spark, "stream_hourly_counts"),
                              {"hourly_store_counts"}, max_files_per_trigger)
-    if flush:
-        last = read_or_none(spark, state.hourly_seen)
-        if last is not None:
-            final = last.agg(F.max("batch_id")).first()[0] + 1
-            _emit_windows(spark, state, final, None)
-    out = read_or_none(spark, state.hourly)
-    return out.drop("batch_id").select("store_id", "window_start", "n_orders")
+    out = spark.createDataFrame([], HOURLY_COUNTS)
+    for part in (read_or_none(spark, state.hourly), _open_windows(spark, state) if flush else None):
+        if part is not None:
+            out = out.unionByName(part.select(*out.columns))
+    return out
 
 
 # ------------------------------------------------------------------ order facts
@@ -304,10 +317,9 @@ def order_facts_incremental_load(spark: SparkSession, base: str, state_dir: str
     """Load fact exports as they arrive into the clean order table and its
     quarantine; restarts from the saved progress."""
     root = (state_dir or fresh_work_path(spark, "order_facts_load")).rstrip("/")
-    folder, glob = (source, None) if source else (base, "order_facts.parquet")
-    run_stream(spark, folder, ORDER_FACTS,
+    run_stream(spark, source or table_source(base, "order_facts"), ORDER_FACTS,
                lambda df, bid: process_facts_batch(df, bid, root), f"{root}/_progress",
-               max_files_per_trigger, glob)
+               max_files_per_trigger)
     return latest_snapshot(spark, f"{root}/clean").select(*cl.ORDER_COLUMNS)
 
 

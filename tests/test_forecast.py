@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from demandcast.operators import features as ft
 from demandcast.plans import forecasting as fc
 from demandcast.plans.forecast import fit_series, holdout_predictions, holdout_report
+from demandcast.plans.published import forecast_reconciled_by_store, latest_published_forecast
 from demandcast.sources.tables import HOLIDAY_CALENDAR
 
 TARGETS = ("total", "delivered", "cancelled")
@@ -198,3 +199,46 @@ def test_holdout_split_sizes(spark, sf001):
         F.count("*").alias("n"), F.sum(F.col("is_holdout").cast("int")).alias("h")).collect()
     assert {r["series"] for r in sizes} == {"daily", "weekly", "daily_store"}
     assert all(r["h"] == math.ceil(r["n"] / 5) for r in sizes)
+
+
+SMALL = {"numTrees": 5, "maxDepth": 4}
+
+
+def test_own_count_does_not_feed_lagged_averages(spark, sf001):
+    series = spark.createDataFrame([(dt.date(2024, 1, d), 10 * d, d, 0) for d in (1, 2, 3)],
+                                   "date date, total long, delivered long, cancelled long")
+    rows = ft.daily_feature_table(series, spark.createDataFrame([], HOLIDAY_CALENDAR), lag=1)
+    assert [r.total_ma_3 for r in rows.orderBy("date").collect()] == [None, 10.0, 15.0]
+
+
+def test_pooled_models_ignore_the_input_partitions(spark, sf001, daily_run):
+    rows = daily_run.fit.table.drop("is_holdout", "holdout_rank").withColumn("store_id", F.weekday("date"))
+    sums = []
+    for parts in (2, 7):
+        fit = fit_series(rows.repartition(parts), ft.daily_features_for, keys=["store_id"], params=SMALL)
+        sums.append(fit.score(fit.table).agg(F.sum(F.round("total_raw", 6))).first()[0])
+    assert sums[0] == pytest.approx(sums[1], abs=1e-3)
+
+
+def test_interval_margin_covers_held_out_days(spark, sf001):
+    rows = fc.forecast_daily_intervals(spark, sf001, SMALL).toPandas()
+    assert set(rows.target) == set(TARGETS)
+    assert (rows.groupby("target").margin.nunique() == 1).all() and (rows.margin >= 0).all()
+
+
+def test_forecast_from_workbooks_and_stable_table(spark, sf001, tmp_path):
+    for hour in (8, 9):
+        stamp = dt.datetime(2024, 7, 1, hour)
+        out = fc.forecast_daily_from_workbooks(spark, sf001, stamp, root=str(tmp_path), params=SMALL)
+        assert [r[0] for r in out.select("generated_at").distinct().collect()] == [stamp]
+    assert out.count() == out.select("date").distinct().count() > 180
+
+
+def test_stores_add_up_to_the_whole(spark, sf001):
+    out = forecast_reconciled_by_store(spark, sf001)
+    newest = latest_published_forecast(spark, sf001)
+    whole = newest.where("store_id IS NULL").select("forecast_date", F.col("total_pred").alias("whole"))
+    before = newest.where("store_id IS NOT NULL").groupBy("forecast_date").agg(F.sum("total_pred").alias("before"))
+    sums = out.groupBy("forecast_date").agg(F.sum("total_pred").alias("sum"))
+    checked = sums.join(before, "forecast_date").join(whole, "forecast_date").where("before > 0 AND whole IS NOT NULL")
+    assert checked.count() > 0 and checked.where("sum != whole").count() == 0

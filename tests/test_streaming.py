@@ -1,6 +1,8 @@
 """Stream jobs equal their batch counterparts, in any batch sizes, across
 restarts and replayed batches."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,26 @@ def test_incremental_fact_load(spark, odd, tmp_path):
               cl.clean_orders(facts).select("order_id", "order_date", "status", "updated_at"))
     same_rows(sj.incremental_quarantine(spark, state).select("order_id", "reason"),
               cl.quarantined_orders(facts).select("order_id", "reason"))
+
+
+def made_up_events(spark, *times, late=0):
+    """Orders created at the given minutes of one hour; made up for the test."""
+    start = dt.datetime(2024, 3, 1, 10)
+    rows = [(i, i, 1, "CREADO", start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + late))
+            for i in times]
+    return spark.createDataFrame(rows, "event_id long, order_id long, store_id long, status string, "
+                                       "event_ts timestamp_ntz, ingested_at timestamp_ntz")
+
+
+def test_open_hours_grow_after_a_restart(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for times, want in (((1, 2), 2), ((3,), 3)):
+        made_up_events(spark, *times).coalesce(1).write.mode("append").parquet(source)
+        got = sj.stream_hourly_store_counts(spark, "", state_dir=state, source=source)
+        assert [r.n_orders for r in got.collect()] == [want]
+
+
+def test_tables_of_many_files_and_no_late_events(spark, tmp_path):
+    made_up_events(spark, *range(6)).repartition(3).write.parquet(str(tmp_path / "order_events.parquet"))
+    assert sj.stream_event_dedup(spark, str(tmp_path)).count() == 6
+    assert sj.stream_late_event_quarantine(spark, str(tmp_path)).count() == 0
