@@ -32,7 +32,7 @@ def current_order_rows(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
 
     ``payload`` lists the columns carried besides the ordering keys; jobs that
     need fewer columns pass fewer, so the scan reads only those.  Invalid rows
-    are kept; see :func:`split_valid_orders`.
+    are kept; see :func:`tagged_orders`.
     """
     latest = F.max(F.struct("updated_at", "loaded_at", "status", *payload)).alias("r")
     return (facts.groupBy("order_id").agg(latest)
@@ -67,14 +67,11 @@ def quarantined_orders(facts: DataFrame) -> DataFrame:
             .select("order_id", "ordered_at", "loaded_at", "reason"))
 
 
-def split_valid_orders(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantine rows) from one shared current-row aggregate."""
-    current = current_order_rows(facts).withColumn("reason", invalid_order_reason())
-    clean = (current.where(F.col("reason").isNull())
-             .withColumn("order_date", F.to_date("ordered_at")).select(*ORDER_COLUMNS))
-    quarantine = (current.where(F.col("reason").isNotNull())
-                  .select("order_id", "ordered_at", "loaded_at", "reason"))
-    return clean, quarantine
+def tagged_orders(facts: DataFrame) -> DataFrame:
+    """Every current order row with ``reason``: null for clean orders, else why
+    the order belongs in quarantine."""
+    return (current_order_rows(facts).withColumn("order_date", F.to_date("ordered_at"))
+            .select(*ORDER_COLUMNS, invalid_order_reason().alias("reason")))
 
 
 def summary_row_reason() -> Column:

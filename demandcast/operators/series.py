@@ -184,6 +184,12 @@ def orders_target_rows(clean: DataFrame,
         F.count(F.when(F.col("status") == _target_status(status_map, "cancelled"), 1)).alias("cancelled"))
 
 
+def series_target_rows(series: DataFrame, targets: Sequence[str] = ("total", "delivered", "cancelled")) -> DataFrame:
+    """Dates on which a daily series has each target (one row).  It answers the
+    same question as the counts above, from a series that is already saved."""
+    return series.agg(*[F.count(t).alias(t) for t in targets])
+
+
 def require_targets(target_rows: DataFrame, targets: Sequence[str] = ("delivered", "cancelled"),
                     status_map: dict[str, str] | None = None) -> None:
     """Raise :class:`MissingTargetError` naming each target without rows (and

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from demandcast.functions.status import add_canonical, canonicalize_aggregated, spelling_lookup
 from demandcast.operators import clean as cl
 from demandcast.operators.quantiles import exact_percentiles
+from demandcast.session import work_path
+from demandcast.sources.sinks import replace_table
 from demandcast.sources.tables import read_order_events, read_order_facts
 
 EVENT_DEDUP_SQL = """
@@ -74,9 +76,41 @@ def status_table(merged: DataFrame) -> DataFrame:
                          F.col("n_events").cast("bigint").alias("n_events"))
 
 
-def order_status_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Current status per order, as merging every batch of the log gives."""
-    return status_table(status_batch_aggregate(dedup_events(spark, base)))
+def upsert_status(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw events into the current status per order (``w``, the
+    winning event, and ``event_ids``, the events counted so far).
+
+    Events that an order has already counted are left out, so a batch that is
+    merged again changes nothing.  An order has a handful of events, one for
+    each step of its delivery, so the list stays short.
+    """
+    new = cl.dedup_events(batch)
+    if current is not None:
+        known = current.select("order_id", "event_ids")
+        new = new.join(known, "order_id", "left").where(
+            F.col("event_ids").isNull() | ~F.array_contains("event_ids", F.col("event_id"))).drop("event_ids")
+    win = F.max(F.struct("event_ts", "ingested_at", "event_id", "store_id", "status")).alias("w")
+    merged = new.groupBy("order_id").agg(win, F.collect_list("event_id").alias("event_ids"))
+    if current is not None:
+        merged = current.select(*merged.columns).unionByName(merged).groupBy("order_id").agg(
+            F.max("w").alias("w"), F.flatten(F.collect_list("event_ids")).alias("event_ids"))
+    return merged
+
+
+def order_status_upsert(spark: SparkSession, base: str, table: str | None = None,
+                        root: str | None = None) -> DataFrame:
+    """Merge the event log into the current status per order.
+
+    With ``table`` the status is kept in that catalog table from run to run: the log
+    is merged into its rows, and the table then switches to the result in one
+    step.  Without it the log is merged into an empty table, which is not kept.
+    """
+    events = read_order_events(spark, base)
+    if table is None:
+        return status_table(status_batch_aggregate(cl.dedup_events(events)))
+    current = spark.table(table) if spark.catalog.tableExists(table) else None
+    kept = replace_table(upsert_status(current, events), table, root or work_path(spark, "sinks"))
+    return status_table(kept.withColumn("n_events", F.size("event_ids")))
 
 
 def _creation_to_delivery(spark: SparkSession, base: str) -> DataFrame:

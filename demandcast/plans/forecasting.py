@@ -32,7 +32,7 @@ from demandcast.plans.forecast import (
     PRED_COLUMNS, ForecastFit, daily_future, fit_series, history_and_future, holdout_predictions,
     holdout_report, holdout_tree_predictions, run_timestamp, training_means, weekly_future,
     with_generated_at)
-from demandcast.session import work_path
+from demandcast.session import cut_lineage, work_path
 from demandcast.sources.sinks import overwrite_folder, replace_table
 from demandcast.sources.tables import (
     read_holidays, read_order_facts, read_published, read_summary)
@@ -140,12 +140,12 @@ def fit_summary_daily(spark: SparkSession, base: str, params: dict | None = None
 
 
 def fit_daily(summary: DataFrame, holidays: DataFrame, params: dict | None = None,
-              lag: int = 0) -> SeriesRun:
+              lag: int = 0, status_map: dict[str, str] = sr.SUMMARY_STATUS_MAP) -> SeriesRun:
     """Validate the targets of ``summary`` (date, status, orders), whatever its
     source, then fit the daily models.  ``lag=1`` keeps a row's own counts out of
-    its averages."""
-    sr.require_targets(sr.summary_target_rows(summary), status_map=sr.SUMMARY_STATUS_MAP)
-    series = sr.daily_series(summary)
+    its averages.  The series is saved, so the source is read once."""
+    series = cut_lineage(sr.daily_series(summary, status_map=status_map))
+    sr.require_targets(sr.series_target_rows(series), status_map=status_map)
     table = ft.daily_feature_table(series, holidays, lag=lag)
     return SeriesRun(series, fit_series(table, ft.daily_features_for, params=params), holidays, "daily")
 
@@ -165,9 +165,9 @@ def fit_orders_daily(spark: SparkSession, base: str, params: dict | None = None,
     """Clean the order facts, validate targets, fit the daily models.
     ``fold_case`` makes the delivered/cancelled status map ignore case."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
-    sr.require_targets(sr.orders_target_rows(clean), status_map=sr.ORDERS_STATUS_MAP)
+    series = cut_lineage(sr.daily_series_from_orders(clean, fold_case=fold_case))
+    sr.require_targets(sr.series_target_rows(series), status_map=sr.ORDERS_STATUS_MAP)
     holidays = read_holidays(spark, base)
-    series = sr.daily_series_from_orders(clean, fold_case=fold_case)
     table = ft.daily_feature_table(series, holidays)
     return SeriesRun(series, fit_series(table, ft.daily_features_for, params=params), holidays, "daily")
 
@@ -176,7 +176,7 @@ def fit_orders_daily_by_store(spark: SparkSession, base: str, params: dict | Non
     """Per-store daily series from clean orders, one pooled model per target."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
     holidays = read_holidays(spark, base)
-    series = sr.daily_series_from_orders(clean, keys=STORE)
+    series = cut_lineage(sr.daily_series_from_orders(clean, keys=STORE))
     table = ft.daily_feature_table(series, holidays, keys=STORE)
     return SeriesRun(series, fit_series(table, ft.daily_features_for, keys=STORE, params=params),
                      holidays, "daily")
@@ -251,6 +251,20 @@ def forecast_daily_from_workbooks(spark: SparkSession, base: str,
     return publish_daily(run, table or "forecast_daily_from_workbooks", root, run_timestamp(generated_at))
 
 
+def forecast_daily_from_counts(counts: DataFrame, holidays: DataFrame, as_of: _dt.date | None = None,
+                               generated_at: _dt.datetime | None = None, table: str | None = None,
+                               root: str | None = None, rename: dict[str, str] | None = None,
+                               params: dict | None = None) -> DataFrame:
+    """The daily forecast from orders already counted per date and raw status
+    (date, status, orders), as a database returns them; the dates after ``as_of``
+    (default: the last counted one) replace the sink table's contents."""
+    run = fit_daily(counts, holidays, params, status_map=sr.ORDERS_STATUS_MAP)
+    as_of = as_of or run.series.agg(F.max("date")).first()[0]
+    forecast = forecast_rows(run, run_timestamp(generated_at)).select(*FORECAST_COLUMNS)
+    return replace_table(forecast.where(F.col("date") > F.lit(as_of)), table or "forecast_daily_from_counts",
+                         root or work_path(counts.sparkSession, "sinks"), rename)
+
+
 def forecast_daily_intervals(spark: SparkSession, base: str, params: dict | None = None) -> DataFrame:
     """Six-month daily forecast with the margin that covers 95% of the held-out
     days when these are predicted like future days, without averages."""
@@ -572,9 +586,9 @@ def rolling_origin_backtest(spark: SparkSession, base: str,
     it, forecast six months, and measure rounded-prediction error per month
     ahead on the series dates that followed."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
-    sr.require_targets(sr.orders_target_rows(clean), status_map=sr.ORDERS_STATUS_MAP)
+    series = cut_lineage(sr.daily_series_from_orders(clean))
+    sr.require_targets(sr.series_target_rows(series), status_map=sr.ORDERS_STATUS_MAP)
     holidays = read_holidays(spark, base)
-    series = sr.daily_series_from_orders(clean)
     if origins is None:
         origins = default_origins(series)
     parts = []

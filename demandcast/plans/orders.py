@@ -227,14 +227,17 @@ def series_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_facts_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the latest version of each order, quarantine invalid ones, write
-    both tables below ``out_dir`` (a new folder per run by default; existing
-    output is never replaced) and return the clean table as written."""
-    clean, quarantine = cl.split_valid_orders(read_order_facts(spark, base))
+    """Keep the latest version of each order, quarantine invalid ones, and
+    return the clean orders as written.
+
+    One pass writes both: ``out_dir`` (a new folder per run by default; existing
+    output is never replaced) is partitioned by ``reason``, which is null for
+    clean orders, so readers of one side never open files of the other."""
+    tagged = cl.tagged_orders(read_order_facts(spark, base))
     out_dir = out_dir or fresh_work_path(spark, "order_facts_clean")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    return spark.read.parquet(f"{out_dir}/clean")
+    tagged.write.mode("errorifexists").partitionBy("reason").parquet(out_dir)
+    written = spark.read.schema(tagged.schema).parquet(out_dir)
+    return written.where(F.col("reason").isNull()).select(*cl.ORDER_COLUMNS)
 
 
 def order_facts_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -277,7 +280,7 @@ def status_mix_daily(spark: SparkSession, base: str) -> DataFrame:
     Counts are taken per raw spelling first, so the status folding runs once
     per (day, spelling), not once per order.
     """
-    clean = clean_facts(spark, base)
+    clean = series_facts(spark, base)
     per_spelling = clean.groupBy(F.col("order_date").alias("date"), "status") \
         .agg(F.count(F.lit(1)).alias("n"))
     folded = canonicalize_aggregated(per_spelling, "status", "canonical")

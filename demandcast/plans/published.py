@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import TARGETS
+from demandcast.functions.status import ORDERS_KEPT_LOWER, ORDERS_STATUS_MAP, lower_in
 from demandcast.operators import clean as cl
 from demandcast.operators import series as sr
+from demandcast.plans.orders import DAILY_SERIES_BY_STORE_SQL
+from demandcast.session import cut_lineage
 from demandcast.sources.tables import read_order_facts, read_published
 
 PUBLISHED_COLUMNS = ("run_id", "store_id", "forecast_date", "total_pred", "delivered_pred",
@@ -128,6 +131,34 @@ SELECT store_id, target, COUNT(*) AS n, AVG(ABS(err)) AS mae, AVG(err) AS bias
 FROM u GROUP BY store_id, target
 """
 
+SERIES_KNOWN_AT_RUNS_SQL = f"""
+WITH runs AS (SELECT run_id, MIN(generated_at) AS known_at FROM published_forecasts GROUP BY run_id),
+seen AS (
+  SELECT run_id, o.*, ROW_NUMBER() OVER (PARTITION BY run_id, order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM runs JOIN order_facts o ON o.loaded_at <= known_at),
+known AS (
+  SELECT run_id, store_id, CAST(ordered_at AS DATE) AS date, COUNT(*) AS total,
+         COUNT(*) FILTER (WHERE status = 'ENTREGADO') AS delivered,
+         COUNT(*) FILTER (WHERE status = 'CANCELADO') AS cancelled
+  FROM seen WHERE rn = 1 AND ordered_at >= TIMESTAMP '2000-01-01' AND ordered_at <= loaded_at
+    AND lower(status) IN ('entregado', 'cancelado')
+  GROUP BY run_id, store_id, CAST(ordered_at AS DATE)),
+final AS (SELECT run_id, s.* FROM runs JOIN ({DAILY_SERIES_BY_STORE_SQL}) s ON s.date <= CAST(known_at AS DATE)),
+sides AS (
+  SELECT run_id, store_id, date, total AS kt, delivered AS kd, cancelled AS kc, 0 AS ft, 0 AS fd, 0 AS fc FROM known
+  UNION ALL
+  SELECT run_id, store_id, date, 0, 0, 0, total, delivered, cancelled FROM final)
+SELECT run_id, known_at, store_id, date,
+       CAST(SUM(kt) AS BIGINT) AS known_total, CAST(SUM(kd) AS BIGINT) AS known_delivered,
+       CAST(SUM(kc) AS BIGINT) AS known_cancelled, CAST(SUM(ft) AS BIGINT) AS final_total,
+       CAST(COALESCE(SUM(fd), 0) AS BIGINT) AS final_delivered,
+       CAST(COALESCE(SUM(fc), 0) AS BIGINT) AS final_cancelled
+FROM sides JOIN runs USING (run_id) GROUP BY run_id, known_at, store_id, date
+"""
+
+
 def latest_rows(published: DataFrame) -> DataFrame:
     """Newest row per (store_id, forecast_date): latest generated_at, then the
     larger run_id, then the larger total_pred; exact repeats count once."""
@@ -183,12 +214,56 @@ def realised_series(spark: SparkSession, base: str) -> tuple[DataFrame, object]:
     """Actual daily totals: per store, plus the whole table under a null
     store_id; and the latest clean order date."""
     clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
-    per_store = sr.daily_series_from_orders(clean, keys=["store_id"])
-    overall = sr.daily_series_from_orders(clean).withColumn("store_id", F.lit(None).cast("bigint"))
-    cols = ["store_id", "date", *TARGETS]
-    actual = per_store.select(*cols).unionByName(overall.select(*cols))
-    last_date = clean.agg(F.max("order_date")).first()[0]
-    return actual, last_date
+    kept = lower_in(F.col("status"), ORDERS_KEPT_LOWER)
+    # One row per store and day, saved once: the totals and the last date both
+    # come from it, so the facts are read a single time.
+    days = cut_lineage(clean.groupBy("store_id", F.col("order_date").alias("date")).agg(
+        F.count_if(kept).alias("total"),
+        *[F.count_if(F.col("status") == status).alias(target) for status, target in ORDERS_STATUS_MAP.items()]))
+    overall = days.groupBy("date").agg(*[F.sum(t).alias(t) for t in TARGETS]) \
+        .withColumn("store_id", F.lit(None).cast("bigint"))
+    # Orders without a store only count towards the whole table.
+    actual = days.where(F.col("store_id").isNotNull()).unionByName(overall)
+    return actual, days.agg(F.max("date")).first()[0]
+
+
+def daily_series_known_at_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's daily series as known when each published run was made
+    (``known_*``), beside today's values (``final_*``) up to the day of the run,
+    so that late data is not taken for forecast error.
+
+    Every fact row is assigned to the first run that could see it, and an order
+    keeps one version per run at which it changed.  The facts are thus shuffled once,
+    whatever the number of runs; only daily counts are repeated per run.  Runs
+    without a generation time are left out.
+    """
+    runs = (read_published(spark, base).groupBy("run_id").agg(F.min("generated_at").alias("known_at"))
+            .where(F.col("known_at").isNotNull()))
+    # One value per run, of which there are few.
+    times = sorted({r["known_at"] for r in runs.collect()})
+    moments = F.array(*[F.lit(str(t)).cast("timestamp_ntz") for t in times]).cast("array<timestamp_ntz>")
+    seen_from = F.when(F.col("loaded_at").isNull(), len(times)).otherwise(
+        F.size(F.filter(moments, lambda t: t < F.col("loaded_at"))))
+    newest = F.max(F.struct("updated_at", "loaded_at", "status", "store_id", "ordered_at")).alias("r")
+    versions = read_order_facts(spark, base).groupBy("order_id", seen_from.alias("first")).agg(newest)
+    order = Window.partitionBy("order_id").orderBy("first")
+    versions = versions.select(
+        "first", F.lead("first").over(order).alias("next"),
+        F.max("r").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("r")).select("first", "next", "r.*")
+    clean = versions.where(cl.invalid_order_reason().isNull()).withColumn("order_date", F.to_date("ordered_at"))
+    counts = sr.daily_series_from_orders(clean, keys=["store_id", "first", "next"])
+
+    at = F.posexplode(moments).alias("moment", "known_at")
+    each = counts.select("*", at)
+    known = (F.col("moment") >= F.col("first")) & (F.col("next").isNull() | (F.col("moment") < F.col("next")))
+    final = F.col("next").isNull() & (F.col("date") <= F.to_date("known_at"))
+    zero = F.lit(0).cast("bigint")
+    sides = {"known": known, "final": final}
+    series = each.where(known | final).groupBy("known_at", "store_id", "date").agg(*[
+        F.sum(F.when(side, F.coalesce(t, zero)).otherwise(zero)).alias(f"{name}_{t}")
+        for name, side in sides.items() for t in TARGETS])
+    return series.join(F.broadcast(runs), "known_at").select(
+        "run_id", "known_at", "store_id", "date", *[f"{name}_{t}" for name in sides for t in TARGETS])
 
 
 def evaluated_forecasts(spark: SparkSession, base: str) -> DataFrame:

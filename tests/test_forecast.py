@@ -242,3 +242,15 @@ def test_stores_add_up_to_the_whole(spark, sf001):
     sums = out.groupBy("forecast_date").agg(F.sum("total_pred").alias("sum"))
     checked = sums.join(before, "forecast_date").join(whole, "forecast_date").where("before > 0 AND whole IS NOT NULL")
     assert checked.count() > 0 and checked.where("sum != whole").count() == 0
+
+
+def test_forecast_from_counted_orders(spark, tmp_path):
+    # Made-up counts, as a database returns them.
+    rows = [(dt.date(2023, 1, 2) + dt.timedelta(days=i), status, n)
+            for i in range(40) for status, n in (("ENTREGADO", 9), ("CANCELADO", 2))]
+    counts = spark.createDataFrame(rows, "date date, status string, orders long")
+    out = fc.forecast_daily_from_counts(counts, spark.createDataFrame([], HOLIDAY_CALENDAR),
+                                        table="counted_test", root=str(tmp_path))
+    first = out.agg(F.min("date")).first()[0]
+    assert first == dt.date(2023, 1, 2) + dt.timedelta(days=40)
+    assert out.select("total_pred", "delivered_pred", "cancelled_pred").distinct().collect() == [(11, 9, 2)]

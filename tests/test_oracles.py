@@ -57,6 +57,7 @@ CASES = [
     (events.order_status_upsert, events.ORDER_STATUS_SQL),
     (published.latest_published_forecast, published.LATEST_PUBLISHED_SQL),
     (published.incomplete_runs_report, published.INCOMPLETE_RUNS_SQL),
+    (published.daily_series_known_at_runs, published.SERIES_KNOWN_AT_RUNS_SQL),
 ]
 
 

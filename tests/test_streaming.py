@@ -143,3 +143,16 @@ def test_tables_of_many_files_and_no_late_events(spark, tmp_path):
     made_up_events(spark, *range(6)).repartition(3).write.parquet(str(tmp_path / "order_events.parquet"))
     assert sj.stream_event_dedup(spark, str(tmp_path)).count() == 6
     assert sj.stream_late_event_quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_status_table_ignores_repeated_batches(spark, tmp_path):
+    for part in ((0, 1, 2), (0, 1, 2), (2, 3)):
+        base = str(tmp_path / "-".join(map(str, part)))
+        # Two events of one order for each number.
+        events = made_up_events(spark, *part)
+        later = events.withColumns({"event_id": F.col("event_id") + 10, "status": F.lit("ENTREGADO"),
+                                    "event_ts": F.col("event_ts") + F.expr("INTERVAL 1 HOUR")})
+        events.unionByName(later).write.mode("ignore").parquet(f"{base}/order_events.parquet")
+        got = ev.order_status_upsert(spark, base, table="status_test", root=str(tmp_path / "sink"))
+    assert {(r.order_id, r.status, r.event_id, r.n_events) for r in got.collect()} == {
+        (i, "ENTREGADO", i + 10, 2) for i in range(4)}
