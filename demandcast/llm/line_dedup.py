@@ -4,7 +4,10 @@ A text is cut into lines at newlines and at sentence marks, so that a passage
 inside a long paragraph is seen too.  Every three consecutive lines with
 content form a window; windows overlap.  A window that occurs before, in a
 document with a smaller id or earlier in the same document, is a later
-occurrence, and the lines it covers go.  The first occurrence always stays.
+occurrence.  Later windows that overlap form one repeated passage, whose lines
+go if they are long enough together: a list of short lines is cut like other
+text, and only a short repeat that stands alone is spared.  The first occurrence
+always stays.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from demandcast.llm.common import read_columns
 
 LINE_ENDS = "\n.!?"
 WINDOW = 3
-MIN_WINDOW_CHARS = 40
+MIN_PASSAGE_CHARS = 40
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,18 +38,18 @@ def _lines(text: Column) -> Column:
         F.xxhash64(x["line"]).alias("hash"), F.length(x["line"]).alias("size"), x["at"].alias("at")))
 
 
-def _windows(lines: Column, min_chars: int) -> Column:
-    """Array of (key, start, end, size): hash of three consecutive lines, the
-    positions of the first and last of them, and their length."""
+def _windows(lines: Column) -> Column:
+    """Array of (key, start, end): hash of three consecutive lines and the
+    positions of the first and last of them."""
     def window(i: Column) -> Column:
         parts = [F.get(lines, i + k) for k in range(WINDOW)]
         size = parts[0]["size"] + parts[1]["size"] + parts[2]["size"]
         return F.struct(F.xxhash64(*[p["hash"] for p in parts], size).alias("key"),
-                        parts[0]["at"].alias("start"), parts[-1]["at"].alias("end"), size.alias("size"))
+                        parts[0]["at"].alias("start"), parts[-1]["at"].alias("end"))
 
     starts = F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(
         F.array().cast("array<int>"))
-    return F.filter(F.transform(starts, window), lambda w: w["size"] >= min_chars)
+    return F.transform(starts, window)
 
 
 def _mark_repeats(windows: Column) -> Column:
@@ -56,14 +59,25 @@ def _mark_repeats(windows: Column) -> Column:
         F.coalesce(F.get(w, i - 1)["key"] == x["key"], F.lit(False)).alias("again"))))
 
 
-def repeated_spans(docs: DataFrame, min_window_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
-    """Spans of lines that occurred before: id, text_hash and an array
+def _passages(spans: Column) -> Column:
+    """Windows (start, end) that overlap, joined to passages (start, end)."""
+    def join(s: Column) -> Column:
+        firsts = F.filter(s, lambda x, i: F.coalesce(F.get(s, i - 1)["end"] < x["start"], F.lit(True)))
+        lasts = F.filter(s, lambda x, i: F.coalesce(F.get(s, i + 1)["start"] > x["end"], F.lit(True)))
+        return let(lasts, lambda ends: F.transform(firsts, lambda x, i: F.struct(
+            x["start"].alias("start"), F.get(ends, i)["end"].alias("end"))))
+
+    return let(F.array_sort(spans), join)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Windows of lines that occurred before: id, text_hash and an array
     ``spans`` of (start, end) line positions.
 
     ``docs`` has columns id and text.  Rows with the same id count as one
     document, told apart by ``text_hash`` only to place their spans.
     """
-    windows = let(_lines(F.col("text")), lambda lines: _mark_repeats(_windows(lines, min_window_chars)))
+    windows = let(_lines(F.col("text")), lambda lines: _mark_repeats(_windows(lines)))
     rows = docs.where(F.col("text").isNotNull()).select(
         "id", F.xxhash64("text").alias("text_hash"), F.inline(windows))
     firsts = (rows.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
@@ -73,7 +87,7 @@ def repeated_spans(docs: DataFrame, min_window_chars: int = MIN_WINDOW_CHARS) ->
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_window_chars: int = MIN_WINDOW_CHARS) -> DataFrame:
+                          min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from the text.
 
     Returns the columns of ``docs`` plus ``removed_lines``.  Every row stays;
@@ -82,21 +96,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     one document and keep their text.
     """
     own = "__line_dedup"
-    spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-                           min_window_chars)
+    spans = repeated_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     spans = spans.select(F.struct("id", "text_hash", "spans").alias(own))
     joined = docs.join(spans, docs[id_col].eqNullSafe(spans[own]["id"])
                        & (F.xxhash64(docs[text_col]) == spans[own]["text_hash"]), "left")
-    covered = F.array_distinct(F.flatten(F.transform(
-        F.col(own)["spans"], lambda s: F.sequence(s["start"], s["end"]))))
     # Positions count line ends, so a cut after each of them gives the same lines.
     pieces = F.split(F.col(text_col), rf"(?<=[{LINE_ENDS}])", -1)
-    kept = let(pieces, lambda p: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), covered), lambda i: F.get(p, i)), ""))
-    hit = F.col(own).isNotNull()
-    columns = [F.when(hit, kept).otherwise(F.col(text_col)).alias(c) if c == text_col else docs[c]
+
+    def cut(p: Column) -> Column:
+        """(text, removed): what is left of the lines ``p``, and how many went."""
+        def long_enough(x: Column) -> Column:
+            lines = F.slice(p, x["start"] + 1, x["end"] - x["start"] + 1)
+            return F.aggregate(lines, F.lit(0), lambda n, line: n + F.length(
+                F.trim(F.translate(line, LINE_ENDS, "")))) >= min_passage_chars
+
+        covered = F.flatten(F.transform(F.filter(_passages(F.col(own)["spans"]), long_enough),
+                                        lambda x: F.sequence(x["start"], x["end"])))
+        return let(covered, lambda gone: F.struct(F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(p) - 1), gone), lambda i: F.get(p, i)), "").alias("text"),
+            F.size(gone).alias("removed")))
+
+    left = "__line_dedup_left"
+    joined = joined.withColumn(left, F.when(F.col(own).isNotNull(), let(pieces, cut)))
+    columns = [F.coalesce(F.col(left)["text"], F.col(text_col)).alias(c) if c == text_col else docs[c]
                for c in docs.columns]
-    return joined.select(*columns, F.when(hit, F.size(covered)).otherwise(0).alias("removed_lines"))
+    return joined.select(*columns, F.coalesce(F.col(left)["removed"], F.lit(0)).alias("removed_lines"))
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,14 +88,18 @@ def plain_line_dedup(docs: dict[int, str]) -> dict[int, str]:
         pieces_.append(line)
         full = [(i, p.rstrip(line_dedup.LINE_ENDS).strip(" ")) for i, p in enumerate(pieces_)]
         full = [(i, p) for i, p in full if p]
-        covered = set()
+        covered, passages = set(), []
         for a in range(len(full) - 2):
             window = tuple(p for _, p in full[a:a + 3])
-            if sum(map(len, window)) < line_dedup.MIN_WINDOW_CHARS:
-                continue
             if window in seen:
-                covered |= set(range(full[a][0], full[a + 2][0] + 1))
+                if passages and passages[-1][1] >= a:
+                    passages[-1][1] = a + 2
+                else:
+                    passages.append([a, a + 2])
             seen.add(window)
+        for a, b in passages:
+            if sum(len(p) for _, p in full[a:b + 1]) >= line_dedup.MIN_PASSAGE_CHARS:
+                covered |= set(range(full[a][0], full[b][0] + 1))
         out[key] = "".join(p for i, p in enumerate(pieces_) if i not in covered)
     return out
 
@@ -111,6 +115,16 @@ def test_line_dedup_is_plain_line_dedup(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == plain_line_dedup(docs)
 
 
+def test_long_lists_of_short_lines_are_cut(spark):
+    menu = "\n".join(words(5, 30).split()) + "\n"
+    short = "Yes\nNo\nMaybe\n"
+    docs = {1: menu + sentences(1, 3), 2: sentences(2, 3) + "\n" + menu, 3: menu,
+            4: short + sentences(4, 3), 5: short + sentences(5, 3)}
+    got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(
+        spark.createDataFrame(list(docs.items()), DOCS)).collect()}
+    assert got == {**docs, 2: sentences(2, 3) + "\n", 3: ""} == plain_line_dedup(docs)
+
+
 def test_line_dedup_keeps_odd_rows(spark, odd_docs):
     key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
     got = [(r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(odd_docs).collect()]
