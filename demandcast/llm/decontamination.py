@@ -3,8 +3,9 @@
 Benchmark items and passages of documents are TF-IDF vectors, with document
 frequencies counted over the whole corpus.  A randomised singular value
 decomposition of the items gives a latent space, in which every passage of
-every document is compared with every item by cosine.  Candidates are then
-checked word by word: the longest common subsequence of item and text must cover
+every document is compared with every item by cosine.  Items longer than a
+passage are compared in parts, since no passage holds enough of the whole.
+Candidates are then checked word by word: the longest common subsequence of item and text must cover
 enough of the item, and so must the item's rarest words, which carry its answer.
 
 Items are searched in blocks, so what is sent to the executors has a fixed bound
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.common import read_columns
 
-BLOCK_ITEMS = 2_000
+BLOCK_ITEMS = 2_000  # parts of long items count as items
 RANK = 128
 POWER_STEPS = 2
 HALF_PASSAGE = 24  # words; a passage has two halves and overlaps the next one by a half
+PASSAGE = 2 * HALF_PASSAGE
 MIN_COSINE = 0.4
 MIN_COVER = 0.4
 MIN_COMMON = 0.6
@@ -63,7 +65,13 @@ class Search:
     space: np.ndarray
     item_ids: list[int]
     items: list[np.ndarray]
-    vectors: np.ndarray
+    vectors: np.ndarray  # one for each part of an item
+    owners: np.ndarray  # the item of each part
+
+
+def item_parts(ids: np.ndarray) -> list[np.ndarray]:
+    """The words of an item in equal parts no longer than a passage."""
+    return np.array_split(ids, max(1, -(-len(ids) // PASSAGE)))
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -116,9 +124,8 @@ def latent_space(items: DataFrame, words: pa.Array, weights: np.ndarray, rank: i
             total = np.zeros_like(right)
             for batch in batches:
                 for ids in read_texts(batch["text"], names):
-                    ids = ids[ids >= 0]
-                    if len(ids):
-                        row = np.bincount(ids, minlength=len(scale)) * scale
+                    for part in item_parts(ids[ids >= 0]) if len(ids) else []:
+                        row = np.bincount(part, minlength=len(scale)) * scale
                         row /= np.linalg.norm(row) + 1e-9
                         at = np.flatnonzero(row)
                         total[at] += np.outer(row[at], row[at] @ right[at])
@@ -147,13 +154,15 @@ def prepare_search(docs: DataFrame, items: DataFrame) -> Search | None:
     weights = np.log((texts + 1) / (frequency + 1)) + 0.01
     space = latent_space(items, words, weights)
     ids = [t[t >= 0] for t in read_texts(texts_of_items, words)]
-    vectors = np.stack([(space[t] * weights[t, None]).sum(axis=0) if len(t) else np.zeros(space.shape[1])
-                        for t in ids]).astype(np.float32)
-    return Search(words, weights.astype(np.float32), space, rows["item_id"].tolist(), ids, vectors)
+    parts = [(i, part) for i, t in enumerate(ids) for part in item_parts(t)]
+    vectors = np.stack([(space[t] * weights[t, None]).sum(axis=0) for _, t in parts]).astype(np.float32)
+    return Search(words, weights.astype(np.float32), space, rows["item_id"].tolist(), ids, vectors,
+                  np.array([i for i, _ in parts]))
 
 
 def _candidates(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, item) of all pairs that are near in the latent space."""
+    """(passage, item) of all pairs where the passage is near a part of the item
+    in the latent space."""
     known = np.flatnonzero(ids >= 0)
     halves = len(ids) // HALF_PASSAGE + 1
     blocks = np.zeros((halves + 1, scaled.shape[1]), np.float32)
@@ -163,10 +172,10 @@ def _candidates(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np
         blocks[half[first]] = np.add.reduceat(scaled[ids[known]], first, axis=0)
     passages = blocks[:-1] + blocks[1:]
     near = passages @ search.vectors.T
-    passage, item = np.nonzero(near >= MIN_COVER * lengths ** 2)
+    passage, part = np.nonzero(near >= MIN_COVER * lengths ** 2)
     size = np.linalg.norm(passages[passage], axis=1)
-    close = near[passage, item] >= MIN_COSINE * size * lengths[item]
-    return passage[close], item[close]
+    close = near[passage, part] >= MIN_COSINE * size * lengths[part]
+    return passage[close], search.owners[part[close]]
 
 
 def find_passages(docs: DataFrame, search: Search) -> DataFrame:
@@ -189,7 +198,7 @@ def find_passages(docs: DataFrame, search: Search) -> DataFrame:
                     if not len(words) or best.get(item, (0, 0))[0] >= 0.95:
                         continue
                     at = passage * HALF_PASSAGE
-                    region = ids[max(0, at - len(words)):at + 2 * HALF_PASSAGE + len(words)]
+                    region = ids[max(0, at - len(words)):at + PASSAGE + len(words)]
                     answer = np.isin(rare[item], region).mean()
                     if answer >= MIN_ANSWER:
                         common = common_subsequence(words, region[region >= 0]) / len(words)
@@ -211,7 +220,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, block_items: int = BLOCK
     they occur; an empty benchmark gives an empty result.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = -(-items.count() // block_items)
+    # About one part for every passage of words.
+    parts = items.select(F.sum(F.greatest(F.lit(1), F.ceil(F.size(F.split("text", r"\s+")) / PASSAGE)))).first()[0]
+    blocks = -(-(parts or 0) // block_items)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

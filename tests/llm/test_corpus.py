@@ -282,6 +282,16 @@ def test_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(100, 2), (101, 3)}
 
 
+def test_copies_of_long_items_are_found(spark):
+    sizes = {1: 60, 2: 150, 3: 250, 4: 900}
+    items = [(i, words(i + 700, n)) for i, n in sizes.items()]
+    docs = [(10 * i + k, f"{words(i, 11 * k)} {text} {words(k, 90)}") for i, text in items for k in range(5)]
+    docs += [(i, words(i, 400)) for i in range(100, 130)]
+    got = decontamination.contaminated(spark.createDataFrame(docs, DOCS),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(10 * i + k, i) for i in sizes for k in range(5)}
+
+
 def test_secrets_are_told_from_other_long_values(spark):
     draw, rows, planted = random.Random(1), [(900, None), (901, "")], set()
     for i in range(200):
