@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import parallelism, read_columns, save
+from demandcast.llm.common import read_columns, save
 from demandcast.session import fresh_work_path
 
 MIN_LENGTH = 12
@@ -33,8 +33,8 @@ VALUE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 KEY_NAMES = re.compile(r"passw|pwd|secret|token|api.?key|credential|auth|private", re.I)
 # Key ids and tokens of known form.
 KNOWN_FORMS = re.compile(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[0-9A-Za-z_\-]{35}|xox[abp]-[0-9A-Za-z\-]{10,})$")
-# Documents the character pairs, common words and labels are taken from, at most.
-TRAINING_TEXTS = 20_000
+# Labelled findings the forest learns from, at most; each label has an equal share.
+MAX_LABELLED = 20_000
 COMMON_WORDS = 2_000
 THRESHOLD = 0.5
 FEATURES = ["length", "digits", "capitals", "hex", "changes", "pairs", "covered", "address", "path", "assigned", "named"]
@@ -83,13 +83,13 @@ class TextStatistics:
 
 
 def text_statistics(docs: DataFrame) -> TextStatistics:
-    """Statistics of ``docs`` (text), a set of bounded size."""
+    """Statistics of all ``docs`` (text)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = Counter()
         for batch in batches:
+            words = Counter()
             for text in batch["text"]:
                 words.update(w for w in set((text or "").lower().split()) if w.isalpha())
-        yield pd.DataFrame(words.items(), columns=["word", "n"])
+            yield pd.DataFrame(words.items(), columns=["word", "n"])
 
     counts = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
@@ -116,12 +116,24 @@ def with_features(found: DataFrame, statistics: TextStatistics) -> DataFrame:
 def rule_labels(found: DataFrame) -> DataFrame:
     """Label clear candidates: 1 for known forms and for mixed values assigned
     to a credential's name, 0 for addresses, paths and plain numbers; the rest
-    is left out."""
+    has no label."""
     name = F.lower(F.concat_ws(" ", "before", "token"))
     secret = F.col("value").rlike(KNOWN_FORMS.pattern) | (
         name.rlike(r"(passw|pwd|secret|token|api.?key)\w*\s*[=:]") & F.col("value").rlike("[A-Za-z]"))
     plain = F.col("token").rlike(r"@|://|\.\w+/|^\W*[\d\-]+\W*$")
-    return found.withColumn("label", F.when(secret, 1.0).when(plain | ~name.rlike("[=:]"), 0.0)).where("label IS NOT NULL")
+    return found.withColumn("label", F.when(secret, 1.0).when(plain | ~name.rlike("[=:]"), 0.0))
+
+
+def training_rows(found: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
+    """The labelled rows of ``found``; of a label with more than its share of
+    ``most``, a sample of about that size."""
+    counts = found.where("label IS NOT NULL").groupBy("label").count().collect()
+    place = F.pmod(F.xxhash64("doc_id", "position", "value_sha256"), F.lit(1 << 30))
+    keep = F.lit(False)
+    for row in counts:
+        share = min(1.0, most / len(counts) / row["count"])
+        keep |= (F.col("label") == row["label"]) & (place < int(share * (1 << 30)))
+    return found.where(keep)
 
 
 def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
@@ -133,31 +145,27 @@ def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
     return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=11).fit(rows)
 
 
-def scan(docs: DataFrame, sample: DataFrame) -> DataFrame:
+def scan(docs: DataFrame) -> DataFrame:
     """Secrets in ``docs`` (doc_id, text): doc_id, position (in tokens),
     length, value_sha256 and score.  The value itself is not repeated.
 
-    The forest is trained on ``sample``, a bounded part of such texts.  If that
-    holds no clear secret or no clear false positive, values of known form are
-    reported with score 1.  Null and empty texts have no findings.
+    The forest learns from the clear findings of all documents.  If there is no
+    clear secret or no clear false positive, the clear secrets are reported with
+    score 1.  Null and empty texts have no findings.
     """
-    spark = docs.sparkSession
-    statistics = text_statistics(sample)
-    learned = save(with_features(rule_labels(candidates(sample)), statistics), fresh_work_path(spark, "findings"))
-    forest = fit_forest(learned)
-    rows = with_features(candidates(docs), statistics)
+    rows = rule_labels(with_features(candidates(docs), text_statistics(docs)))
+    found = save(rows.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), "label", *FEATURES),
+                 fresh_work_path(docs.sparkSession, "findings"))
+    forest = fit_forest(training_rows(found))
     if forest is None:
-        scored = rows.withColumn("score", F.col("value").rlike(KNOWN_FORMS.pattern).cast("double"))
+        scored = found.withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
-        scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows))
+        scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
         scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.where(F.col("score") >= THRESHOLD).select(
-        "doc_id", "position", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score")
+        "doc_id", "position", F.col("length").cast("int").alias("length"), "value_sha256", "score")
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in the ``documents`` table."""
-    docs = read_columns(spark, folder, "documents", "doc_id", "text")
-    share = min(1.0, TRAINING_TEXTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return scan(docs, sample)
+    return scan(read_columns(spark, folder, "documents", "doc_id", "text"))

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import (
     decontamination,
@@ -302,4 +303,14 @@ def test_secrets_are_told_from_other_long_values(spark):
         planted |= {i} if kind in (0, 3) else set()
         rows.append((i, f"{words(i, 20)} {extra} {words(i + 7, 20)}"))
     docs = spark.createDataFrame(rows, DOCS)
-    assert {r["doc_id"] for r in secret_scan.scan(docs, docs).collect()} == planted
+    assert {r["doc_id"] for r in secret_scan.scan(docs).collect()} == planted
+
+
+def test_rare_secrets_of_a_large_corpus_are_found(spark, tmp_path):
+    ids = spark.range(100_000).withColumn("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
+    rare = [r["id"] for r in ids.orderBy(F.desc("place")).limit(5).collect()]
+    value = F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 32)
+    text = F.when(F.col("id").isin(rare), F.concat(F.lit("the password="), value, F.lit(" was here"))).otherwise(
+        F.concat(F.lit("see order 2024"), F.lpad(F.col("id").cast("string"), 12, "0"), F.lit(" there")))
+    ids.select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r["doc_id"] for r in secret_scan.scan_documents(spark, str(tmp_path)).collect()} == set(rare)
