@@ -1,7 +1,8 @@
 """Secrets in texts: a wide search for candidates and a random forest that
 removes false positives.
 
-A candidate is a long run of letters and digits.  The forest sees its length,
+A candidate is a long run of letters and digits, or whatever is assigned to the
+name of a credential, such as a short password with marks.  The forest sees its length,
 how usual its character pairs are, how much of it common words cover, path and
 address marks, and the words beside it.  It learns from labelled findings.
 :func:`rule_labels` labels the clear cases of a corpus by their form, for use
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +33,9 @@ MIN_LENGTH = 12
 VALUE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 # Names that stand before credentials.
 KEY_NAMES = re.compile(r"passw|pwd|secret|token|api.?key|credential|auth|private", re.I)
+# A value assigned to such a name: in quotes, or up to the next space.
+ASSIGNED = re.compile(rf"""(?:{KEY_NAMES.pattern})[\w\-]*["']?\s*[=:]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*))""", re.I)
+NEXT_PARAMETER = re.compile(r"&\w+=")
 # Key ids and tokens of known form.
 KNOWN_FORMS = re.compile(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[0-9A-Za-z_\-]{35}|xox[abp]-[0-9A-Za-z\-]{10,})$")
 # Labelled findings the forest learns from, at most; each label has an equal share.
@@ -38,22 +43,48 @@ MAX_LABELLED = 20_000
 COMMON_WORDS = 2_000
 THRESHOLD = 0.5
 FEATURES = ["length", "digits", "capitals", "hex", "changes", "pairs", "covered", "address", "path", "assigned", "named"]
-CANDIDATES = "doc_id long, position int, value string, before string, token string"
+CANDIDATES = "doc_id long, position int, value string, before string, name string, token string, owned boolean"
+
+
+def assigned_values(text: str) -> list[tuple[int, str, str]]:
+    """(place, value, name) of the values assigned to names of credentials."""
+    found = []
+    for match in ASSIGNED.finditer(text):
+        at = match.start(match.lastindex)
+        value = match[match.lastindex]
+        if match.lastindex == 3:  # without quotes, marks of the sentence may follow
+            value = NEXT_PARAMETER.split(value)[0].rstrip(".,;\"'`)]}>")
+        if value.strip():
+            found.append((at, value, text[match.start():at]))
+    return found
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Candidates of ``docs`` (doc_id, text): the value, the token that holds
-    it, the two tokens before and its position in tokens."""
+    it or its start, the name or text before it in that token, the two tokens
+    before, its position in tokens, and whether a credential's name owns it."""
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = (text or "").split()
+                text = text or ""
+                tokens, owned = text.split(), assigned_values(text)
+                starts = [m.start() for m in re.finditer(r"\S+", text)] if owned else []
+                places = [at for at, _, _ in owned]
+                for at, value, name in owned:
+                    i = bisect_right(starts, at) - 1
+                    rows.append((doc_id, i, value, " ".join(tokens[max(0, i - 2):i]), name, tokens[i], True))
                 for i in [i for i, t in enumerate(tokens) if len(t) >= MIN_LENGTH]:
-                    for found in VALUE.findall(tokens[i]):
-                        if any(c.isdigit() for c in found):
-                            rows.append((doc_id, i, found, " ".join(tokens[max(0, i - 2):i]), tokens[i]))
-            yield pd.DataFrame(rows, columns=["doc_id", "position", "value", "before", "token"])
+                    for found in VALUE.finditer(tokens[i]):
+                        if any(c.isdigit() for c in found[0]):
+                            if owned:
+                                at = starts[i] + found.start()
+                                k = bisect_right(places, at) - 1
+                                if k >= 0 and at < places[k] + len(owned[k][1]):
+                                    continue  # part of an assigned value
+                            rows.append((doc_id, i, found[0], " ".join(tokens[max(0, i - 2):i]),
+                                         tokens[i][:found.start()], tokens[i], False))
+            yield pd.DataFrame(rows, columns=["doc_id", "position", "value", "before", "name", "token", "owned"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(look, CANDIDATES)
 
@@ -65,7 +96,7 @@ class TextStatistics:
     pairs: dict[str, float]
     words: set[str]
 
-    def describe(self, value: str, before: str, token: str) -> tuple[float, ...]:
+    def describe(self, value: str, before: str, name: str, token: str, owned: bool) -> tuple[float, ...]:
         low, n = value.lower(), len(value)
         kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "." for c in value]
         covered = np.zeros(n, bool)
@@ -73,12 +104,11 @@ class TextStatistics:
             for at in range(n - size + 1):
                 if low[at:at + size] in self.words:
                     covered[at:at + size] = True
-        name = token.split(value)[0]
         return (n, kinds.count("0") / n, kinds.count("A") / n, sum(c in "0123456789abcdef" for c in low) / n,
                 sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
-                float(np.mean([self.pairs.get(a + b, -12.0) for a, b in zip(low, low[1:])])), covered.mean(),
+                float(np.mean([self.pairs.get(a + b, -12.0) for a, b in zip(low, low[1:])] or [-12.0])), covered.mean(),
                 token.count("@") + token.count("://"), token.count("/") + token.count("."),
-                "=" in name or before.endswith("=") or before.endswith(":"),
+                owned or "=" in name or before.endswith("=") or before.endswith(":"),
                 bool(KEY_NAMES.search(f"{before} {name}")))
 
 
@@ -105,7 +135,7 @@ def with_features(found: DataFrame, statistics: TextStatistics) -> DataFrame:
     """Add the forest's inputs to candidates."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [statistics.describe(*r) for r in zip(batch["value"], batch["before"], batch["token"])]
+            rows = [statistics.describe(*r) for r in zip(*[batch[c] for c in ("value", "before", "name", "token", "owned")])]
             features = pd.DataFrame(rows, columns=FEATURES).astype(float)
             yield pd.concat([batch.reset_index(drop=True), features], axis=1)
 
@@ -114,14 +144,30 @@ def with_features(found: DataFrame, statistics: TextStatistics) -> DataFrame:
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
-    """Label clear candidates: 1 for known forms and for mixed values assigned
-    to a credential's name, 0 for addresses, paths and plain numbers; the rest
-    has no label."""
+    """Label clear candidates with features: 1 for known forms and for mixed or
+    unusual values assigned to a credential's name, 0 for addresses, paths, plain
+    numbers, and ordinary words or code after such a name; the rest has no label."""
+    value, owned = F.col("value"), F.col("owned")
     name = F.lower(F.concat_ws(" ", "before", "token"))
-    secret = F.col("value").rlike(KNOWN_FORMS.pattern) | (
-        name.rlike(r"(passw|pwd|secret|token|api.?key)\w*\s*[=:]") & F.col("value").rlike("[A-Za-z]"))
-    plain = F.col("token").rlike(r"@|://|\.\w+/|^\W*[\d\-]+\W*$")
-    return found.withColumn("label", F.when(secret, 1.0).when(plain | ~name.rlike("[=:]"), 0.0))
+    code = value.rlike(r"^(\$?\{|\$\(|<)|^[A-Za-z_.]+[(\[]")
+    letters = value.rlike(r"^[\p{L}\s]+$")
+    mixed = value.rlike(r"[A-Za-z]") & value.rlike(r"\d|[!#$%^&*~+@].")
+    unusual = letters & F.col("name").contains("=") & (F.col("covered") < 0.5)
+    secret = value.rlike(KNOWN_FORMS.pattern) | F.when(
+        owned, (F.length("value") >= 8) & ~code & (mixed | unusual)).otherwise(
+        name.rlike(r"(passw|pwd|secret|token|api.?key)\w*\s*[=:]") & value.rlike("[A-Za-z]"))
+    plain = F.when(owned, code | letters & (F.col("covered") == 1)).otherwise(
+        F.col("token").rlike(r"@|://|\.\w+/|^\W*[\d\-]+\W*$") | ~name.rlike("[=:]"))
+    return found.withColumn("label", F.when(secret, 1.0).when(plain, 0.0))
+
+
+def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
+    """Random forest on labelled candidates with features; None if only one
+    label occurs."""
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
+    return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=11).fit(rows)
 
 
 def training_rows(found: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
@@ -136,22 +182,12 @@ def training_rows(found: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
     return found.where(keep)
 
 
-def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """Random forest on labelled candidates with features; None if only one
-    label occurs."""
-    if labelled.select("label").distinct().count() < 2:
-        return None
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=11).fit(rows)
-
-
 def scan(docs: DataFrame) -> DataFrame:
     """Secrets in ``docs`` (doc_id, text): doc_id, position (in tokens),
     length, value_sha256 and score.  The value itself is not repeated.
 
-    The forest learns from the clear findings of all documents.  If there is no
-    clear secret or no clear false positive, the clear secrets are reported with
-    score 1.  Null and empty texts have no findings.
+    The forest learns from the clear findings of all documents and decides on the
+    others; clear secrets have score 1, however rare their kind is.  Null and empty texts have no findings.
     """
     rows = rule_labels(with_features(candidates(docs), text_statistics(docs)))
     found = save(rows.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), "label", *FEATURES),
@@ -161,7 +197,7 @@ def scan(docs: DataFrame) -> DataFrame:
         scored = found.withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        scored = scored.withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1]))
     return scored.where(F.col("score") >= THRESHOLD).select(
         "doc_id", "position", F.col("length").cast("int").alias("length"), "value_sha256", "score")
 

@@ -314,3 +314,15 @@ def test_rare_secrets_of_a_large_corpus_are_found(spark, tmp_path):
         F.concat(F.lit("see order 2024"), F.lpad(F.col("id").cast("string"), 12, "0"), F.lit(" there")))
     ids.select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/documents.parquet")
     assert {r["doc_id"] for r in secret_scan.scan_documents(spark, str(tmp_path)).collect()} == set(rare)
+
+
+def test_short_and_marked_passwords_are_found(spark):
+    # Made-up passwords.
+    secrets = {1: ("password=tr0ub4dor", "tr0ub4dor"), 2: ("password=QwzKvXplTr", "QwzKvXplTr"),
+               3: ('"password": "kx!vq#zz-wy"', "kx!vq#zz-wy"), 4: ("db_passwd: gh#7!kq$2z.", "gh#7!kq$2z"),
+               5: ("pwd = 'blue kettle 42 xq'", "blue kettle 42 xq")}
+    rows = [(i, f"{words(i, 20)} {text} {words(i + 7, 20)}") for i, (text, _) in secrets.items()]
+    rows += [(i, f"the author: the {words(i, 20)} see order 2024{i:012d} the password=get_password() there") for i in range(50, 90)]
+    got = secret_scan.scan(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r["doc_id"], r["value_sha256"]) for r in got} == {
+        (i, hashlib.sha256(value.encode()).hexdigest()) for i, (_, value) in secrets.items()}
