@@ -1,6 +1,10 @@
 """Document fingerprints from closed syncmers.
 
-A run of four words is an anchor if the smallest word hash in it lies at one of
+A text is a row of words.  Words too long to be one, as in scripts without
+spaces, count character by character, and short texts have their characters
+besides their words, since few words make few runs.
+
+A run of four units is an anchor if the smallest unit hash in it lies at one of
 its ends.  Whether a run is an anchor depends on the run alone, so texts that
 share a passage share its anchors, wherever it stands.  A fingerprint holds the
 128 smallest anchor hashes of a text; the likeness of two fingerprints
@@ -17,14 +21,27 @@ from demandcast.llm.line_dedup import let
 
 ANCHOR_WORDS = 4
 FINGERPRINT_SIZE = 128
+LONG_WORD = 24  # characters
+SHORT_TEXT = 200  # characters
+
+
+def _character_hashes(text: Column) -> Column:
+    """A hash for each character with the two after it."""
+    return let(F.split(text, "", -1), lambda c: F.transform(c, lambda x, i: F.hash(x, F.get(c, i + 1), F.get(c, i + 2))))
+
 
+def _unit_hashes(text: Column) -> Column:
+    def units(words: Column) -> Column:
+        return F.when(F.exists(words, lambda w: F.length(w) > LONG_WORD), F.flatten(F.transform(
+            words, lambda w: F.when(F.length(w) > LONG_WORD, _character_hashes(w)).otherwise(F.array(F.hash(w)))))
+        ).otherwise(F.transform(words, lambda w: F.hash(w)))
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, " ", -1), lambda word: F.hash(word))
+    found = let(F.split(text, r"\s+", -1), units)
+    return F.when(F.length(text) < SHORT_TEXT, F.concat(found, _character_hashes(text))).otherwise(found)
 
 
 def _anchor_positions(hashes: Column) -> Column:
-    """Positions of the closed syncmers among at least four word hashes."""
+    """Positions of the closed syncmers among at least four unit hashes."""
     def closed(i: Column) -> Column:
         ends = F.least(F.get(hashes, i), F.get(hashes, i + ANCHOR_WORDS - 1))
         inner = F.least(*[F.get(hashes, i + k) for k in range(1, ANCHOR_WORDS - 1)])
@@ -39,21 +56,21 @@ def _anchor_hash(hashes: Column, i: Column) -> Column:
 
 def anchors(text: Column) -> Column:
     """Array of (position, hash) of a text's anchors, for positional matching;
-    position counts words from 0.  Texts of fewer than four words have none."""
-    return let(_word_hashes(text), lambda h: F.when(
+    position counts units from 0.  Texts of fewer than four units have none."""
+    return let(_unit_hashes(text), lambda h: F.when(
         F.size(h) >= ANCHOR_WORDS, F.transform(_anchor_positions(h), lambda i: F.struct(
             i.alias("position"), _anchor_hash(h, i).alias("hash")))))
 
 
 def fingerprint(text: Column) -> Column:
     """Up to 128 ascending hashes.  A text without anchors (fewer than four
-    words, empty) has the hash of all its words; null stays null."""
+    units, empty) has the hash of all its units; null stays null."""
     def smallest(h: Column) -> Column:
         found = F.when(F.size(h) >= ANCHOR_WORDS, F.transform(_anchor_positions(h), lambda i: _anchor_hash(h, i)))
         return let(found, lambda x: F.when(F.size(x) > 0, F.slice(
             F.array_sort(F.array_distinct(x)), 1, FINGERPRINT_SIZE)).otherwise(F.array(F.hash(h))))
 
-    return let(_word_hashes(text), smallest)
+    return let(_unit_hashes(text), smallest)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -237,6 +237,15 @@ def test_fingerprints_and_edited_texts(spark, odd_docs):
     assert got[-1]["near_edited"] > 0.3 > got[-1]["near_next"]
 
 
+def test_texts_without_spaces_and_short_texts_are_near_their_edited_form(spark):
+    draw = random.Random(4)
+    signs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(n))
+    texts = [signs(600), signs(600), signs(30), signs(30), words(1, 60).replace(" ", "\n"),
+             words(2, 60).replace(" ", "\n"), words(3, 5), words(4, 5)]
+    got = syncmers.compare_edited(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
+    assert len(got) == len(texts) and all(r["near_edited"] > 0.2 > r["near_next"] for r in got)
+
+
 def test_range_buckets_follow_the_key(spark):
     rows = spark.range(1000).selectExpr("id * id AS k")
     bounds = key_bounds(rows, "k", 9)
