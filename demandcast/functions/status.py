@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.session import small_enough_to_broadcast
+from demandcast.session import cut_lineage, small_enough_to_broadcast
 
 # Status texts of the status summary sheets that feed each target column
 # (exact, case-sensitive match).
@@ -61,7 +61,8 @@ def spelling_lookup(*status_columns: DataFrame) -> DataFrame:
     for frame in status_columns:
         one = frame.select(F.col(frame.columns[0]).alias("raw_status")).distinct()
         spellings = one if spellings is None else spellings.unionByName(one)
-    dictionary = spellings.distinct().withColumn("canonical", canonical_status_udf("raw_status"))
+    # Saved, so that the size check and the join do not read the tables again.
+    dictionary = cut_lineage(spellings.distinct().withColumn("canonical", canonical_status_udf("raw_status")))
     return F.broadcast(dictionary) if small_enough_to_broadcast(dictionary) else dictionary
 
 

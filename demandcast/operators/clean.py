@@ -47,11 +47,8 @@ def invalid_order_reason() -> Column:
             .when(ordered_at > F.col("loaded_at"), F.lit("after_load")))
 
 
-def clean_orders(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
-    """Valid current order rows with ``order_date``: the input of every
-    order-based series.  With a reduced ``payload`` only those columns (plus
-    status and the time columns) are returned."""
-    current = current_order_rows(facts, payload)
+def valid_orders(current: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
+    """Valid rows of ``current`` (one row per order) with ``order_date``."""
     cols = [c for c in ORDER_COLUMNS if c in ("order_id", "order_date", "status", "updated_at",
                                               "loaded_at") or c in payload]
     return (current.where(invalid_order_reason().isNull())
@@ -59,14 +56,25 @@ def clean_orders(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
             .select(*cols))
 
 
-def quarantined_orders(facts: DataFrame) -> DataFrame:
-    """Orders whose current row has a missing or impossible order time."""
-    current = current_order_rows(facts)
+def invalid_orders(current: DataFrame) -> DataFrame:
+    """Rows of ``current`` with a missing or impossible order time."""
     return (current.withColumn("reason", invalid_order_reason())
             .where(F.col("reason").isNotNull())
             .select("order_id", "ordered_at", "loaded_at", "reason"))
 
 
+def clean_orders(facts: DataFrame, payload=ORDER_PAYLOAD) -> DataFrame:
+    """Valid current order rows with ``order_date``: the input of every
+    order-based series.  With a reduced ``payload`` only those columns (plus
+    status and the time columns) are returned."""
+    return valid_orders(current_order_rows(facts, payload), payload)
+
+
+def quarantined_orders(facts: DataFrame) -> DataFrame:
+    """Orders whose current row has a missing or impossible order time."""
+    return invalid_orders(current_order_rows(facts))
+
+
 def tagged_orders(facts: DataFrame) -> DataFrame:
     """Every current order row with ``reason``: null for clean orders, else why
     the order belongs in quarantine."""

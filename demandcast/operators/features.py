@@ -49,6 +49,21 @@ def with_moving_averages(series: DataFrame, keys: Sequence[str] = (),
     return series.withColumns(cols)
 
 
+def series_tail(series: DataFrame, keys: Sequence[str] = (), rows: int = max(MA_FRAMES) - 1) -> DataFrame:
+    """The last ``rows`` rows of each series: all that the averages of later rows
+    need."""
+    latest = Window.partitionBy(*keys).orderBy(F.col("date").desc())
+    return series.withColumn("_k", F.row_number().over(latest)).where(F.col("_k") <= rows).drop("_k")
+
+
+def continue_moving_averages(tail: DataFrame, new: DataFrame, keys: Sequence[str] = (),
+                             targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Moving averages of the rows ``new``, which follow ``tail`` (see
+    :func:`series_tail`), without the rest of the history."""
+    both = tail.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return with_moving_averages(both, keys, targets).where("_new").drop("_new")
+
+
 def fill_labels(df: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """Replace missing labels with 0 (after the averages are computed)."""
     return df.withColumns({t: F.coalesce(F.col(t), F.lit(0).cast("bigint")) for t in targets})

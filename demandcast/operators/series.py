@@ -112,6 +112,18 @@ def daily_series_from_orders(clean: DataFrame, keys: Sequence[str] = (),
         count(cancelled).alias("cancelled")))
 
 
+def signed_daily_series(rows: DataFrame, keys: Sequence[str] = (),
+                        status_map: dict[str, str] = ORDERS_STATUS_MAP) -> DataFrame:
+    """Change of a daily series by order rows that are added (``sign`` 1) or taken
+    off (``sign`` -1); statuses count as in :func:`daily_series_from_orders`."""
+    def count(target: str) -> Column:
+        exact = F.col("status") == _target_status(status_map, target)
+        return F.sum(F.when(exact, F.col("sign")).otherwise(0)).alias(target)
+
+    return (kept_orders(rows).groupBy(*keys, F.col("order_date").alias("date"))
+            .agg(F.sum("sign").alias("total"), count("delivered"), count("cancelled")))
+
+
 # ---------------------------------------------------------------- weekly
 
 def weekly_resample(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

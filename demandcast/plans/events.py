@@ -6,13 +6,15 @@ deduplicates by event_id first, with a partial aggregate.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.status import add_canonical, canonicalize_aggregated, spelling_lookup
 from demandcast.operators import clean as cl
 from demandcast.operators.quantiles import exact_percentiles
-from demandcast.session import work_path
+from demandcast.session import cut_lineage, work_path
 from demandcast.sources.sinks import replace_table
 from demandcast.sources.tables import read_order_events, read_order_facts
 
@@ -64,10 +66,9 @@ def status_batch_aggregate(events: DataFrame) -> DataFrame:
     return events.groupBy("order_id").agg(win, F.count(F.lit(1)).alias("n_events"))
 
 
-def merge_status(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge two per-order aggregates of disjoint event sets."""
-    both = current.select("order_id", "w", "n_events").unionByName(batch.select("order_id", "w", "n_events"))
-    return both.groupBy("order_id").agg(F.max("w").alias("w"), F.sum("n_events").alias("n_events"))
+def merge_status(parts: DataFrame) -> DataFrame:
+    """Merge per-order aggregates of disjoint event sets."""
+    return parts.groupBy("order_id").agg(F.max("w").alias("w"), F.sum("n_events").alias("n_events"))
 
 
 def status_table(merged: DataFrame) -> DataFrame:
@@ -97,19 +98,23 @@ def upsert_status(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged
 
 
+def current_order_status(events: DataFrame) -> DataFrame:
+    """Current status per order of a whole event log."""
+    return status_table(status_batch_aggregate(cl.dedup_events(events)))
+
+
 def order_status_upsert(spark: SparkSession, base: str, table: str | None = None,
                         root: str | None = None) -> DataFrame:
     """Merge the event log into the current status per order.
 
-    With ``table`` the status is kept in that catalog table from run to run: the log
-    is merged into its rows, and the table then switches to the result in one
-    step.  Without it the log is merged into an empty table, which is not kept.
+    The status is kept in a catalog table from run to run: the log is merged into
+    its rows, and the table then switches to the result in one step.  By default
+    each input folder has a table of its own, so that logs never mix.
     """
-    events = read_order_events(spark, base)
-    if table is None:
-        return status_table(status_batch_aggregate(cl.dedup_events(events)))
+    table = table or f"order_status_{hashlib.sha256(base.encode()).hexdigest()[:12]}"
     current = spark.table(table) if spark.catalog.tableExists(table) else None
-    kept = replace_table(upsert_status(current, events), table, root or work_path(spark, "sinks"))
+    merged = upsert_status(current, read_order_events(spark, base))
+    kept = replace_table(merged, table, root or work_path(spark, "sinks"))
     return status_table(kept.withColumn("n_events", F.size("event_ids")))
 
 
@@ -134,9 +139,10 @@ def delivery_duration_stats(spark: SparkSession, base: str) -> DataFrame:
     interpolation) and maximum of creation-to-delivery minutes.
 
     The percentiles come from a range-partitioned rank selection, so a hot
-    store never has its durations gathered in one task.
+    store never has its durations gathered in one task.  The durations are saved,
+    so the log is read once.
     """
-    d = _creation_to_delivery(spark, base)
+    d = cut_lineage(_creation_to_delivery(spark, base))
     moments = d.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg("minutes").alias("mean_minutes"),
         F.max("minutes").alias("max_minutes"))
@@ -167,7 +173,7 @@ def approx_distinct_orders_daily(spark: SparkSession, base: str, rsd: float = 0.
 def event_order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Orders where the event log and the fact export disagree on existence
     or on the canonical current status."""
-    events_side = order_status_upsert(spark, base).select(
+    events_side = current_order_status(read_order_events(spark, base)).select(
         "order_id", F.col("status").alias("events_status"), F.lit(True).alias("_in_events"))
     facts = read_order_facts(spark, base)
     facts_side = cl.current_order_rows(facts, payload=()).select(

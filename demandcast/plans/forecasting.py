@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,14 +143,16 @@ def fit_summary_daily(spark: SparkSession, base: str, params: dict | None = None
 
 
 def fit_daily(summary: DataFrame, holidays: DataFrame, params: dict | None = None,
-              lag: int = 0, status_map: dict[str, str] = sr.SUMMARY_STATUS_MAP) -> SeriesRun:
+              lag: int = 0, status_map: dict[str, str] = sr.SUMMARY_STATUS_MAP,
+              keys: Sequence[str] = ()) -> SeriesRun:
     """Validate the targets of ``summary`` (date, status, orders), whatever its
     source, then fit the daily models.  ``lag=1`` keeps a row's own counts out of
-    its averages.  The series is saved, so the source is read once."""
-    series = cut_lineage(sr.daily_series(summary, status_map=status_map))
+    its averages; ``keys`` make a series of each store or region.  The series is
+    saved, so the source is read once."""
+    series = cut_lineage(sr.daily_series(summary, keys, status_map))
     sr.require_targets(sr.series_target_rows(series), status_map=status_map)
-    table = ft.daily_feature_table(series, holidays, lag=lag)
-    return SeriesRun(series, fit_series(table, ft.daily_features_for, params=params), holidays, "daily")
+    table = ft.daily_feature_table(series, holidays, keys, lag)
+    return SeriesRun(series, fit_series(table, ft.daily_features_for, keys, params), holidays, "daily")
 
 
 def fit_summary_weekly(spark: SparkSession, base: str, params: dict | None = None) -> SeriesRun:
@@ -330,11 +335,12 @@ def forecast_weekly(spark: SparkSession, base: str, generated_at: _dt.datetime |
     """Summary to weekly history and the next 26 Mondays, exported over
     ``folder`` (CSV with a header by default) with the holdout report in
     ``<folder>_holdout``; returns the exported rows read back.  Targets are
-    validated before any column is built."""
+    validated before any column is built.  Each run replaces the export of the
+    last one; without ``folder`` it lies in the shared work folder."""
     generated_at = run_timestamp(generated_at)
     run = fit_summary_weekly(spark, base, params)
     forecast = forecast_rows(run, generated_at, future_fill).select(*FORECAST_COLUMNS)
-    folder = folder or work_path(spark, "exports", f"forecast_weekly_{_token()}")
+    folder = folder or work_path(spark, "exports", "forecast_weekly")
     written = overwrite_folder(forecast, folder, fmt)
     overwrite_folder(holdout_report(run.fit).drop("holdout_rank"), f"{folder}_holdout", "parquet")
     return written
@@ -345,7 +351,7 @@ def forecast_export_files(spark: SparkSession, base: str, folder: str | None = N
                           params: dict | None = None, future_fill: str = "zero") -> DataFrame:
     """The weekly forecast written over ``folder`` (replacing what it held) and
     read back: exactly this run's rows."""
-    folder = folder or work_path(spark, "exports", "forecast_weekly")
+    folder = folder or work_path(spark, "exports", "forecast_weekly_files")
     return forecast_weekly(spark, base, generated_at, folder, fmt, params, future_fill)
 
 
@@ -630,60 +636,53 @@ def default_origins(series: DataFrame, count: int = 3, spacing_months: int = 6)
 
 def recursive_forecast_daily(spark: SparkSession, base: str, months: int = 6,
                              generated_at: _dt.datetime | None = None,
-                             params: dict | None = None) -> DataFrame:
-    """Six-month daily forecast of the summary series, day by day: each day's
-    averages are taken over the previous 3 and 7 values of the sequence,
+                             params: dict | None = None, keys: Sequence[str] = ("store_id",)) -> DataFrame:
+    """Six-month daily forecast of each store's summary series, day by day: each
+    day's averages are taken over the previous 3 and 7 values of the sequence,
     observed or already predicted, so predictions feed the next day.
 
     The recursion is sequential within a series, so each series is one group
     of ``applyInPandas``: its last 7 observed rows and its horizon dates
     (a bounded group), scored with the fitted forests, which are broadcast as
-    arrays.  Series are spread over the cluster.
+    arrays.  Spark spreads the series over the cluster.  Without ``keys`` the
+    whole business is one series.
     """
-    import numpy as np
-    import pandas as pd
-
-    generated_at = run_timestamp(generated_at)
-    run = fit_summary_daily(spark, base, params)
-    fit = run.fit
-    series = run.series.withColumn("_series", F.lit(0))
-    keys = ["_series"]
-    horizon = ft.daily_horizon_features(ft.last_dates(series, keys), run.holidays, months) \
-        .drop(*ft.MA_COLUMNS).withColumn("_observed", F.lit(False))
-    recent = Window.partitionBy(*keys).orderBy(F.col("date").desc())
-    tail = (ft.fill_labels(series).withColumn("_k", F.row_number().over(recent))
-            .where(F.col("_k") <= 7).drop("_k").withColumn("_observed", F.lit(True)))
-    calendar_cols = ["weekday", "is_weekend", "day_of_month", "month", "year", "is_holiday"]
-    rows = horizon.unionByName(tail, allowMissingColumns=True).select(
-        *keys, "date", "_observed", *[F.col(c).cast("double").alias(c) for c in calendar_cols],
-        *[F.col(t).cast("double").alias(t) for t in TARGETS])
-    forests = spark.sparkContext.broadcast({t: rf.forest_arrays(m) for t, m in fit.models.items()})
-    feature_names = {t: fit.features_for(t) for t in TARGETS}
+    run = fit_daily(read_summary(spark, base), read_holidays(spark, base), params, keys=keys)
+    return with_generated_at(recursive_rows(run, months), run_timestamp(generated_at)).select(
+        *keys, *FORECAST_COLUMNS)
+
+
+def recursive_rows(run: SeriesRun, months: int = 6) -> DataFrame:
+    """Day-by-day predictions of every series of ``run``."""
+    fit, keys = run.fit, list(run.fit.keys)
+    horizon = ft.daily_horizon_features(ft.last_dates(run.series, keys), run.holidays, months).drop(*ft.MA_COLUMNS)
+    past = ft.series_tail(ft.fill_labels(run.series), keys, max(ft.MA_FRAMES))
+    rows = horizon.withColumn("_observed", F.lit(False)).unionByName(
+        past.withColumn("_observed", F.lit(True)), allowMissingColumns=True)
+    if fit.store_levels is not None:
+        rows = rows.join(fit.store_levels, keys, "left")
+    forests = rows.sparkSession.sparkContext.broadcast({t: rf.forest_arrays(m) for t, m in fit.models.items()})
+    features = {t: fit.features_for(t) for t in TARGETS}
 
     def recurse(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("date")
-        past = group[group["_observed"]]
-        ahead = group[~group["_observed"]]
-        history = {t: list(past[t].astype(float)) for t in TARGETS}
-        out = {t: [] for t in TARGETS}
-        for _, row in ahead.iterrows():
-            preds = {}
-            for t in TARGETS:
-                values = {c: row[c] for c in calendar_cols}
-                h = history[t]
-                values[f"{t}_ma_3"] = float(np.mean(h[-3:])) if h else 0.0
-                values[f"{t}_ma_7"] = float(np.mean(h[-7:])) if h else 0.0
-                x = np.array([values[c] for c in feature_names[t]], dtype=np.float64)
-                preds[t] = rf.forest_mean(forests.value[t], x)
+        observed = group["_observed"].astype(bool)
+        values = {t: group.loc[observed, t].astype(float).tolist() for t in TARGETS}
+        ahead = group[~observed]
+        for row in ahead.to_dict("records"):
             for t in TARGETS:
-                history[t].append(preds[t])
-                out[t].append(preds[t])
-        result = pd.DataFrame({"date": ahead["date"].values})
-        for t in TARGETS:
-            result[f"{t}_raw"] = out[t]
-        return result
-
-    schema = "date date, " + ", ".join(f"{t}_raw double" for t in TARGETS)
+                level = row.get(f"{t}_min")
+                if level is not None and level == row[f"{t}_max"]:  # a series that never changed
+                    values[t].append(level)
+                    continue
+                for k in ft.MA_FRAMES:
+                    row[f"{t}_ma_{k}"] = np.mean(values[t][-k:])
+                x = np.array([row[c] for c in features[t]], dtype=np.float64)
+                values[t].append(rf.forest_mean(forests.value[t], np.nan_to_num(x)))
+        predicted = {f"{t}_raw": values[t][len(values[t]) - len(ahead):] for t in TARGETS}
+        return ahead[[*keys, "date"]].assign(**predicted)
+
+    schema = ", ".join([f"`{k}` {run.series.schema[k].dataType.simpleString()}" for k in keys]
+                       + ["date date"] + [f"{t}_raw double" for t in TARGETS])
     scored = rows.groupBy(*keys).applyInPandas(recurse, schema)
-    result = scored.select("date", *[rf.rounded(F.col(f"{t}_raw")).alias(f"{t}_pred") for t in TARGETS])
-    return with_generated_at(result, generated_at).select(*FORECAST_COLUMNS)
+    return scored.select(*keys, "date", *[rf.rounded(F.col(f"{t}_raw")).alias(f"{t}_pred") for t in TARGETS])

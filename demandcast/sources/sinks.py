@@ -9,14 +9,14 @@
   to a staging table with Spark's JDBC writer, then one database transaction
   swaps the staging table in.
 * :func:`overwrite_folder` replaces a folder of splittable files (CSV with a
-  header, or Parquet) with this run's rows.
+  header, or Parquet) with this run's rows, once these are written in full.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _quote(name: str) -> str:
@@ -48,23 +48,46 @@ def replace_table(df: DataFrame, table: str, root: str,
     return spark.table(table)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder; False if there is none of that name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path(source)):
+        return False
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+    return True
+
+
 def overwrite_folder(df: DataFrame, folder: str, fmt: str = "csv") -> DataFrame:
     """Replace the contents of export folder ``folder`` with this run's rows
     and read them back.
 
-    The folder is the job's own output: what it held (an earlier export) is
-    replaced, which is the purpose of an export.  CSV files carry a header row
-    and no index column; Parquet keeps names and types.  Any write error
-    raises.
+    The rows are computed and written in full to a new folder beside it.  Only then
+    does that folder take the name ``folder``, so a failed run leaves the last
+    export as it was.  The last export keeps its files under the name
+    ``<folder>-until-<token>``, for readers that still use them; remove it when no
+    longer needed.  CSV files carry a header row and no index column; Parquet
+    keeps names and types.  Any error raises.
     """
     spark = df.sparkSession
-    schema = df.schema
-    writer = df.write.mode("overwrite")
+    token = uuid.uuid4().hex[:12]
+    folder = folder.rstrip("/")
+    fresh, last = f"{folder}-new-{token}", f"{folder}-until-{token}"
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(folder)
-        return spark.read.schema(schema).option("header", True).csv(folder)
-    writer.parquet(folder)
-    return spark.read.parquet(folder)
+        writer.option("header", True).csv(fresh)
+    else:
+        writer.parquet(fresh)
+    replaced = _rename(spark, folder, last)
+    try:
+        _rename(spark, fresh, folder)
+    except Exception:
+        if replaced:
+            _rename(spark, last, folder)
+        raise
+    reader = spark.read.schema(df.schema)
+    return reader.option("header", True).csv(folder) if fmt == "csv" else reader.parquet(folder)
 
 
 def replace_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -7,6 +7,8 @@ Parquet reader prune every column a query does not use.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,17 +118,36 @@ def read_workbook_folder(spark: SparkSession, folder: str, pattern: str = "*.xls
                         "length", "content")
 
 
+def date_range_conditions(column: str, first: _dt.date, last: _dt.date, parts: int) -> list[str]:
+    """SQL conditions that cut the dates of ``column`` into at most ``parts`` ranges
+    of equal length between ``first`` and ``last``.  Every date meets exactly one:
+    the first and the last range also take the dates before and after."""
+    days = (last - first).days + 1
+    if days < 1 or parts < 1:
+        raise ValueError("need at least one day and one part")
+    parts = min(parts, days)
+    starts = [f"DATE '{first + _dt.timedelta(days=days * i // parts)}'" for i in range(1, parts)]
+    if not starts:
+        return [f"{column} IS NOT NULL"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(starts, starts[1:])]
+    return [f"{column} < {starts[0]}", *between, f"{column} >= {starts[-1]}"]
+
+
 def read_status_counts_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str],
-                            date_col: str = "fecha_pedido", status_col: str = "estado") -> DataFrame:
+                            date_col: str = "fecha_pedido", status_col: str = "estado",
+                            dates: tuple[_dt.date, _dt.date] | None = None, parts: int = 8) -> DataFrame:
     """Daily order counts per raw status of delivered and cancelled orders,
     computed inside the database (the filter and the aggregate are pushed
-    into the query), as ``date, status, orders``."""
-    query = (f"SELECT CAST({date_col} AS DATE) AS date, {status_col} AS status, "
+    into the query), as ``date, status, orders``.
+
+    With ``dates``, the first and last order date, the read is split into ``parts``
+    date ranges, each with a connection of its own."""
+    query = (f"(SELECT CAST({date_col} AS DATE) AS date, {status_col} AS status, "
              f"COUNT(*) AS orders FROM {table} "
-             f"WHERE LOWER({status_col}) IN ('entregado', 'cancelado') "
-             f"GROUP BY CAST({date_col} AS DATE), {status_col}")
-    df = spark.read.format("jdbc").option("url", url).option("query", query) \
-        .options(**properties).load()
+             f"WHERE LOWER({status_col}) IN ('entregado', 'cancelado') AND {date_col} IS NOT NULL "
+             f"GROUP BY CAST({date_col} AS DATE), {status_col}) counts")
+    ranges = {"predicates": date_range_conditions("date", *dates, parts)} if dates else {}
+    df = spark.read.jdbc(url, query, properties=properties, **ranges)
     return df.select(F.col("date").cast("date"), F.col("status").cast("string"),
                      F.col("orders").cast("bigint"))
 

@@ -77,7 +77,8 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 
 def _cell_value(cell, shared: list[str]):
-    """A cell's value: str for text, float for numbers, None when blank."""
+    """A cell's value: str for text and truth values, float for numbers, None
+    when blank."""
     kind = cell.get("t")
     if kind == "inlineStr":
         node = cell.find("m:is", _NS)
@@ -90,7 +91,7 @@ def _cell_value(cell, shared: list[str]):
     if kind in ("str", "e"):
         return v.text
     if kind == "b":
-        return float(v.text)
+        return "TRUE" if v.text == "1" else "FALSE"
     try:
         return float(v.text)
     except ValueError:

@@ -10,7 +10,7 @@ from demandcast.operators import features as ft
 from demandcast.plans import forecasting as fc
 from demandcast.plans.forecast import fit_series, holdout_predictions, holdout_report
 from demandcast.plans.published import forecast_reconciled_by_store, latest_published_forecast
-from demandcast.sources.tables import HOLIDAY_CALENDAR
+from demandcast.sources.tables import HOLIDAY_CALENDAR, read_holidays, read_summary
 
 TARGETS = ("total", "delivered", "cancelled")
 
@@ -119,14 +119,25 @@ def test_forest_arrays_match_mllib(spark, daily_run):
         assert abs(rf.forest_mean(arrays, x) - r["prediction"]) < 1e-9
 
 
-def test_recursive_forecast_covers_horizon(spark, sf001):
-    out = fc.recursive_forecast_daily(spark, sf001, generated_at=dt.datetime(2024, 7, 1))
-    run = fc.fit_summary_daily(spark, sf001)
-    last = run.series.agg(F.max("date")).first()[0]
-    dates = [r[0] for r in out.select("date").orderBy("date").collect()]
-    assert dates[0] == last + dt.timedelta(days=1) and 181 <= len(dates) <= 184
-    assert len(set(dates)) == len(dates)
-    assert out.where(F.col("total_pred") < 0).count() == 0
+def test_recursive_forecast_is_one_group_per_store(spark, sf001):
+    run = fc.fit_daily(read_summary(spark, sf001), read_holidays(spark, sf001), SMALL, keys=["store_id"])
+    out = fc.recursive_rows(run)
+    assert "FlatMapGroupsInPandas [store_id" in out._jdf.queryExecution().executedPlan().toString()
+    last = {r.store_id: r.last for r in run.series.groupBy("store_id").agg(F.max("date").alias("last")).collect()}
+    rows = out.orderBy("store_id", "date").toPandas()
+    assert set(rows.store_id) == set(last) and (rows[["total_pred", "delivered_pred"]] >= 0).all().all()
+    for store, group in rows.groupby("store_id"):
+        dates = group.date.tolist()
+        assert dates == [last[store] + dt.timedelta(days=i + 1) for i in range(len(dates))]
+        assert 181 <= len(dates) <= 184
+
+
+def test_recursive_forecast_starts_from_the_last_days(spark, daily_run):
+    got = fc.recursive_rows(daily_run).orderBy("date").first()
+    past = [r.total for r in ft.fill_labels(daily_run.series).orderBy(F.desc("date")).limit(7).collect()]
+    day = ft.daily_horizon_features(ft.last_dates(daily_run.series), daily_run.holidays).where(F.col("date") == got.date)
+    day = day.withColumns({"total_ma_3": F.lit(sum(past[:3]) / 3), "total_ma_7": F.lit(sum(past) / 7)})
+    assert daily_run.fit.score(day).first().total_pred == got.total_pred
 
 
 def test_future_fill_last_carries_averages(spark, daily_run):

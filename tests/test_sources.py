@@ -2,12 +2,15 @@
 
 import datetime as dt
 import io
+import re
 import zipfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from demandcast.sources.sinks import overwrite_folder, replace_table
+from demandcast.sources.tables import date_range_conditions
 from demandcast.sources.workbooks import decode_workbook, decode_workbooks, split_decoded
 
 SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -95,6 +98,62 @@ def test_replace_table_is_all_or_nothing(spark, tmp_path):
     assert spark.table("replace_test").count() == 3
 
 
+def test_date_ranges_cover_each_date_once():
+    first, last = dt.date(2024, 1, 30), dt.date(2024, 3, 2)
+    dates = [first + dt.timedelta(days=i) for i in range(-40, 80)]
+    for parts in (1, 2, 7, 33, 500):
+        conditions = date_range_conditions("d", first, last, parts)
+        assert len(conditions) == min(parts, 33)
+        hits = " + ".join(f"CAST({c} AS INT)" for c in conditions)
+        rows = duckdb.sql(f"SELECT DISTINCT {hits} FROM (SELECT unnest({[str(d) for d in dates]}::DATE[]) AS d)")
+        assert rows.fetchall() == [(1,)]
+
+
+def test_truth_values_are_no_dates():
+    sheet = make_xlsx([HEADER, [45292, "Entregado", 1]])
+    with zipfile.ZipFile(io.BytesIO(sheet)) as source:
+        files = {name: source.read(name) for name in source.namelist()}
+    name = "xl/worksheets/sheet1.xml"
+    files[name] = files[name].replace(b'<c r="A2"><v>45292</v>', b'<c r="A2" t="b"><v>1</v>')
+    changed = io.BytesIO()
+    with zipfile.ZipFile(changed, "w") as target:
+        for path, content in files.items():
+            target.writestr(path, content)
+    assert decode_workbook("a.xlsx", changed.getvalue()) == [("a.xlsx", 2, None, None, None, "bad_date")]
+
+
+def test_damaged_and_unusual_workbooks():
+    """Corrupted files and cells made up for the test."""
+    sheet = make_xlsx([HEADER, [20240115, "Entregado", 1], [45292, "Entregado", 2]], shared_strings=False)
+    assert [r[2:] for r in decode_workbook("a.xlsx", sheet)] == [
+        (None, None, None, "bad_date"), (dt.date(2024, 1, 1), "Entregado", 2, None)]
+    with zipfile.ZipFile(io.BytesIO(sheet)) as source:
+        files = {name: source.read(name) for name in source.namelist()}
+    bare = io.BytesIO()
+    with zipfile.ZipFile(bare, "w") as target:
+        for path, content in files.items():
+            target.writestr(path, re.sub(rb'<c r="[A-Z]+[0-9]+"', b"<c", content))
+    assert decode_workbook("a.xlsx", bare.getvalue()) == decode_workbook("a.xlsx", sheet)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as target:
+        for path, content in files.items():
+            target.writestr(path, content)
+    with zipfile.ZipFile(packed) as source:
+        info = source.getinfo("xl/worksheets/sheet1.xml")
+    broken = bytearray(packed.getvalue())
+    at = info.header_offset + 30 + len(info.filename)
+    broken[at:at + 20] = b"\xff" * 20
+    assert decode_workbook("b.xlsx", bytes(broken)) == [("b.xlsx", None, None, None, None, "unreadable")]
+
+
+def test_failed_export_keeps_the_last_one(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    overwrite_folder(spark.range(5), folder)
+    with pytest.raises(Exception):
+        overwrite_folder(spark.range(4).withColumn("x", F.raise_error(F.lit("write fails"))), folder)
+    assert spark.read.option("header", True).csv(folder).count() == 5
+
+
 def test_overwrite_folder_replaces(spark, tmp_path):
     folder = str(tmp_path / "out")
     overwrite_folder(spark.range(5).withColumn("d", F.current_date()), folder)

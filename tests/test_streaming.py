@@ -2,12 +2,17 @@
 restarts and replayed batches."""
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from demandcast.operators import clean as cl
 from demandcast.plans import events as ev
+from demandcast.plans import orders
+from demandcast.streaming import features as sf
 from demandcast.streaming import jobs as sj
 from demandcast.sources.tables import ORDER_EVENTS, ORDER_FACTS
 
@@ -15,8 +20,7 @@ from demandcast.sources.tables import ORDER_EVENTS, ORDER_FACTS
 def write_chunks(spark, base, table, schema, order_col, folder, n_chunks):
     """Split a table into files in arrival order, one per stream batch."""
     df = spark.read.schema(schema).parquet(f"{base}/{table}.parquet")
-    ranked = df.withColumn("_chunk", F.ntile(n_chunks).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_chunk", F.ntile(n_chunks).over(Window.orderBy(order_col)))
     for i in range(1, n_chunks + 1):
         ranked.where(F.col("_chunk") == i).drop("_chunk").coalesce(1) \
             .write.parquet(f"{folder}/part{i:03d}")
@@ -39,8 +43,6 @@ def event_chunks(spark, odd, tmp_path_factory):
 def _stream_folder(root, k, name=None):
     """A new stream source folder holding the first ``k`` chunk files, with
     modification times in arrival order (the order a file stream reads)."""
-    import os
-    import shutil
     import uuid
     src = root / "staging"
     dst = root / (name or f"src-{uuid.uuid4().hex[:8]}")
@@ -66,7 +68,6 @@ def test_dedup_and_status_in_small_batches(spark, odd, event_chunks, tmp_path):
 
 def test_restart_and_replay(spark, odd, event_chunks, tmp_path):
     state = str(tmp_path / "state")
-    import os
     name = f"restart-{os.getpid()}"
     part = _stream_folder(event_chunks, 2, name)
     sj.stream_daily_status_counts(spark, odd, state_dir=state, source=part, max_files_per_trigger=1)
@@ -78,11 +79,19 @@ def test_restart_and_replay(spark, odd, event_chunks, tmp_path):
                 .groupBy("store_id", F.to_date("event_ts").alias("date"), F.col("canonical").alias("status"))
                 .agg(F.count("*").alias("n_events")))
     same_rows(counts, expected)
-    # Replaying the first batch after a failure changes nothing.
-    st = sj.EventStreamState(state)
-    first = spark.read.schema(ORDER_EVENTS).parquet(os.path.join(part, sorted(os.listdir(part))[0]))
-    sj.process_event_batch(first, 0, st, {"daily_status_counts"})
-    same_rows(sj.latest_snapshot(spark, st.counts).select(*counts.columns), expected)
+    # The last batch runs again if its completion was not recorded.
+    forget_last_batch(f"{state}/_progress")
+    again = sj.stream_daily_status_counts(spark, odd, state_dir=state, source=part, max_files_per_trigger=1)
+    same_rows(again, expected)
+
+
+def forget_last_batch(progress):
+    """Drop the record that the last batch was completed, as if the job had
+    stopped just before it."""
+    last = max(int(name) for name in os.listdir(f"{progress}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{progress}/commits/{name}"):
+            os.remove(f"{progress}/commits/{name}")
 
 
 def test_late_events_and_hourly(spark, odd, event_chunks, tmp_path):
@@ -106,8 +115,6 @@ def test_incremental_fact_load(spark, odd, tmp_path):
     folder = str(tmp_path / "facts")
     write_chunks(spark, odd, "order_facts", ORDER_FACTS, "loaded_at", folder, 3)
     src = str(tmp_path / "facts_src")
-    import os
-    import shutil
     os.makedirs(src)
     for i, part in enumerate(sorted(os.listdir(folder))):
         for f in os.listdir(os.path.join(folder, part)):
@@ -122,6 +129,59 @@ def test_incremental_fact_load(spark, odd, tmp_path):
               cl.quarantined_orders(facts).select("order_id", "reason"))
 
 
+def test_loaded_orders_merge_without_a_shuffle(spark, odd, tmp_path):
+    sj.order_facts_incremental_load(spark, odd, state_dir=str(tmp_path))
+    plan = sj.loaded_orders(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
+def test_training_table_follows_the_exports(spark, odd, tmp_path):
+    chunks = write_chunks(spark, odd, "order_facts", ORDER_FACTS, "loaded_at", str(tmp_path / "parts"), 3)
+    src, seen, state = tmp_path / "src", tmp_path / "seen", str(tmp_path / "state")
+    os.makedirs(src)
+    os.makedirs(seen / "order_facts.parquet")
+    shutil.copy(f"{odd}/holiday_calendar.parquet", seen)
+    for i, chunk in enumerate(chunks):
+        for file in os.listdir(chunk):
+            if file.endswith(".parquet"):
+                for folder in (src, seen / "order_facts.parquet"):
+                    shutil.copy(f"{chunk}/{file}", folder / f"part{i}.parquet")
+        table = sf.stream_daily_features_by_store(spark, odd, state_dir=state, source=str(src))
+        same_rows(table, orders.daily_features_by_store(spark, str(seen)))
+    same_rows(sf.streamed_daily_series(spark, state), orders.daily_series_by_store(spark, odd))
+    forget_last_batch(f"{state}/_progress")
+    table = sf.stream_daily_features_by_store(spark, odd, state_dir=state, source=str(src))
+    same_rows(table, orders.daily_features_by_store(spark, odd))
+
+
+def test_an_order_moves_between_stores_and_days(spark, tmp_path):
+    """One order, made up for the test, is corrected and then cancelled out."""
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    spark.createDataFrame([], "holiday_date date, holiday_name string, kind string, region string").write.parquet(
+        str(tmp_path / "holiday_calendar.parquet"))
+    day = dt.datetime(2024, 3, 1, 10)
+    for hours, store, ordered_at, status, want in (
+            (1, 1, day, "ENTREGADO", [(1, day.date(), 1, 1, 0)]),
+            (2, 2, day + dt.timedelta(days=-1), "CANCELADO", [(2, dt.date(2024, 2, 29), 1, 0, 1)]),
+            (0, 3, day, "ENTREGADO", [(2, dt.date(2024, 2, 29), 1, 0, 1)]),  # an older version, late
+            (3, 2, None, "ENTREGADO", [])):
+        at = day + dt.timedelta(hours=hours)
+        spark.createDataFrame([(7, store, ordered_at, status, None, None, None, at, day + dt.timedelta(days=1))],
+                              ORDER_FACTS).coalesce(1).write.mode("append").parquet(source)
+        got = sf.stream_daily_features_by_store(spark, str(tmp_path), state_dir=state, source=source)
+        assert [tuple(r) for r in got.select("store_id", "date", "total", "delivered", "cancelled").collect()] == want
+
+
+def test_orders_after_their_hour_are_kept_apart(spark, tmp_path):
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for minutes in ((1, 600), (2, 601)):  # the second file holds an order of an hour that is closed by then
+        made_up_events(spark, *minutes).coalesce(1).write.mode("append").parquet(source)
+        got = sj.stream_hourly_store_counts(spark, "", state_dir=state, source=source)
+    assert {r.n_orders for r in got.collect()} == {1, 2}
+    missed = spark.read.parquet(sj.EventStreamState(state).missed)
+    assert [r.order_id for r in missed.collect()] == [2]
+
+
 def made_up_events(spark, *times, late=0):
     """Orders created at the given minutes of one hour; made up for the test."""
     start = dt.datetime(2024, 3, 1, 10)
