@@ -38,8 +38,8 @@ def distinct_texts(entries: DataFrame) -> DataFrame:
 
 
 def leading_bits(depth: int):
-    """The first ``depth`` bits of the hash as a number."""
-    return F.shiftrightunsigned("hash", 64 - depth) if depth else F.lit(0).cast("long")
+    """The first ``depth`` bits (1 or more) of the hash as a number."""
+    return F.shiftrightunsigned("hash", 64 - depth)
 
 
 def build_directory(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
@@ -70,6 +70,8 @@ def build_directory(texts: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> t
 
 def with_bucket(rows: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     """Add the bucket of each row's hash."""
+    if depth == 0:  # one bucket holds all
+        return rows.withColumn("bucket", F.lit("0-0"))
     slots = F.broadcast(directory) if small_enough_to_broadcast(directory) else directory
     return rows.withColumn("slot", leading_bits(depth)).join(slots, "slot").drop("slot")
 
