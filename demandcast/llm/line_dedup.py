@@ -17,11 +17,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import read_columns
+from demandcast.llm.common import read_columns, save
+from demandcast.session import fresh_work_path, small_enough_to_broadcast
 
 LINE_ENDS = "\n.!?"
 WINDOW = 3
 MIN_PASSAGE_CHARS = 40
+HOT_ROWS = 10_000
+SPREAD = 64
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -70,6 +73,18 @@ def _passages(spans: Column) -> Column:
     return let(F.array_sort(spans), join)
 
 
+def join_spread(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Join ``rows`` with ``firsts`` (key, first_id, n) by key.  The rows of a key with
+    more than ``HOT_ROWS`` of them are dealt over ``SPREAD`` tasks by their id."""
+    hot = firsts.where(F.col("n") > HOT_ROWS).select("key", F.lit(True).alias("hot"))
+    if not hot.head(1) or not small_enough_to_broadcast(hot):
+        return rows.join(firsts, "key")
+    rows = rows.join(F.broadcast(hot), "key", "left").withColumn(
+        "part", F.when(F.col("hot"), F.pmod(F.xxhash64("id"), F.lit(SPREAD))).otherwise(0))
+    parts = F.sequence(F.lit(0), F.when(F.col("n") > HOT_ROWS, SPREAD - 1).otherwise(0))
+    return rows.join(firsts.withColumn("part", F.explode(parts)), ["key", "part"])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Windows of lines that occurred before: id, text_hash and an array
     ``spans`` of (start, end) line positions.
@@ -78,19 +93,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document, told apart by ``text_hash`` only to place their spans.
     """
     windows = let(_lines(F.col("text")), lambda lines: _mark_repeats(_windows(lines)))
-    rows = docs.where(F.col("text").isNotNull()).select(
-        "id", F.xxhash64("text").alias("text_hash"), F.inline(windows))
-    firsts = (rows.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1").select("key", "first_id"))
-    later = rows.join(firsts, "key").where("again OR NOT id <=> first_id")
+    # The hash is a column of its own before the windows become rows: otherwise each
+    # row of a text would hash the whole text again.
+    texts = docs.where(F.col("text").isNotNull()).select(
+        "id", F.xxhash64("text").alias("text_hash"), windows.alias("windows"))
+    rows = texts.select("id", "text_hash", F.inline("windows"))
+    firsts = save(rows.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"),
+                  fresh_work_path(docs.sparkSession, "repeated-windows"))
+    later = join_spread(rows, firsts).where("again OR NOT id <=> first_id")
     return later.groupBy("id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_passage_chars: int = MIN_PASSAGE_CHARS) -> DataFrame:
+                          min_passage_chars: int = MIN_PASSAGE_CHARS,
+                          count_col: str | None = "removed_lines") -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from the text.
 
-    Returns the columns of ``docs`` plus ``removed_lines``.  Every row stays;
+    Returns the columns of ``docs`` plus ``count_col``, the number of removed lines; a
+    column of that name in ``docs`` is replaced, and None adds no column.  Every row stays;
     a text that repeats others entirely becomes empty.  Null and empty texts
     and texts of fewer than three lines come back unchanged; repeated rows are
     one document and keep their text.
@@ -119,8 +139,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left = "__line_dedup_left"
     joined = joined.withColumn(left, F.when(F.col(own).isNotNull(), let(pieces, cut)))
     columns = [F.coalesce(F.col(left)["text"], F.col(text_col)).alias(c) if c == text_col else docs[c]
-               for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.col(left)["removed"], F.lit(0)).alias("removed_lines"))
+               for c in docs.columns if c != count_col]
+    if count_col:
+        columns.append(F.coalesce(F.col(left)["removed"], F.lit(0)).alias(count_col))
+    return joined.select(*columns)
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

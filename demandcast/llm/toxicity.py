@@ -227,15 +227,16 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the rows whose text scores as toxic.  The model learns
-    from the ``labels`` table of ``folder``."""
+    from the ``labels`` table of ``folder``.  Only texts are looked at, so all other
+    columns come through unchanged; null texts are scored as empty ones."""
     texts = docs.select("doc_id", "text")
     model = fit_toxicity(training_rows(texts, read_columns(spark, folder, "labels", "doc_id", "toxic")))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def harmless(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TermCounter({t for t, _ in model.voters})
-        for batch in batches:
-            rows = [model.features(counter.count(t), len(t or "") // 6) for t in batch["text"]]
-            yield batch[model.score(np.array(rows).reshape(len(rows), -1)) < THRESHOLD] if rows else batch
+        for texts in batches:
+            rows = [model.features(counter.count(t), len(t or "") // 6) for t in texts]
+            scores = model.score(np.array(rows).reshape(len(rows), -1)) if rows else np.zeros(0)
+            yield pd.Series(scores < THRESHOLD)
 
-    return docs.mapInPandas(keep, fields)
+    return docs.where(F.pandas_udf(harmless, "boolean")("text"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -38,6 +39,14 @@ INDEX_SCHEMA = ("record_id long, bundle string, frame_offset long, frame_bytes l
 RECORD_SCHEMA = ("record_id long, url string, record_type string, refers_to long, "
                  "payload_digest string, payload_bytes long, payload binary")
 
+ID_COLUMNS = ("record_id", "refers_to")
+
+
+def _ids(kind: str) -> dict:
+    """Casts of the id columns.  They go through pandas as text, since pandas turns
+    whole numbers with nulls into floats, which hold only 53 bits."""
+    return {name: F.col(name).cast(kind) for name in ID_COLUMNS}
+
 
 def mark_revisits(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     """Add ``refers_to``: the largest ``record_id`` with an equal payload, for
@@ -148,7 +157,6 @@ def write_archive(pages: DataFrame, folder: str, date: str, min_revisit_bytes: i
             done = pd.DataFrame([(i, path, at, len(frame), o, n) for i, o, n in rows],
                                 columns=["record_id", "bundle", "frame_offset", "frame_bytes",
                                          "record_offset", "record_bytes"])
-            done["record_id"] = done["record_id"].astype("Int64")
             frames.append((len(frame), filled))
             at, rows, parts, filled = at + len(frame), [], [], 0
             return done
@@ -159,7 +167,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, min_revisit_bytes: i
                 record = format_record(row.record_id, row.url, row.payload, row.refers_to, date)
                 if filled and filled + len(record) > frame_bytes:
                     yield flush()
-                rows.append((None if pd.isna(row.record_id) else int(row.record_id), filled, len(record)))
+                rows.append((row.record_id, filled, len(record)))
                 parts.append(record)
                 filled += len(record)
         if parts:
@@ -168,8 +176,9 @@ def write_archive(pages: DataFrame, folder: str, date: str, min_revisit_bytes: i
             out.write(seek_table(frames))
             out.close()
 
-    marked = mark_revisits(pages, min_revisit_bytes)
-    return save(marked.mapInPandas(write, INDEX_SCHEMA), f"{folder.rstrip('/')}/index")
+    marked = mark_revisits(pages, min_revisit_bytes).withColumns(_ids("string"))
+    index = marked.mapInPandas(write, INDEX_SCHEMA.replace("record_id long", "record_id string"))
+    return save(index.withColumn("record_id", F.col("record_id").cast("long")), f"{folder.rstrip('/')}/index")
 
 
 def read_archive(index: DataFrame, folder: str) -> DataFrame:
@@ -192,13 +201,15 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
                 found, at = [], 0
                 while at < len(data):
                     record, at = parse_record(data, at)
+                    for name in ID_COLUMNS:
+                        record[name] = None if record[name] is None else str(record[name])
                     found.append(record)
-                frame = pd.DataFrame(found)
-                yield frame.astype({"record_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(found)
 
     tasks = parallelism(index.sparkSession)
     return (index.select("bundle").distinct().mapInPandas(frames, "bundle string, at long, size long")
-            .repartition(tasks).mapInPandas(records, RECORD_SCHEMA))
+            .repartition(tasks).mapInPandas(records, re.sub(r"(record_id|refers_to) long", r"\1 string", RECORD_SCHEMA))
+            .withColumns(_ids("long")))
 
 
 def read_record(folder: str, bundle: str, frame_offset: int, frame_bytes: int, record_offset: int) -> dict:
@@ -215,7 +226,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per page: page_id, payload_bytes, payload_digest (base32 SHA-1),
     record_type (response or revisit), refers_to (page of the response that a
-    revisit stands for).
+    revisit stands for).  Null html counts as empty; equal pages refer to the one
+    with the largest id.
     """
     pages = read_columns(spark, folder, "pages", F.col("page_id").alias("record_id"), "url",
                          F.col("html").cast("binary").alias("payload"))

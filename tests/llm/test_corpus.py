@@ -7,7 +7,7 @@ import base64
 import hashlib
 import os
 import random
-import zlib
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +68,16 @@ def test_archive_round_trip_and_revisits(spark):
     assert one["record_id"] == 5 and one["payload"] == "é".encode() * 9
 
 
+def test_large_page_ids_stay_exact(spark):
+    big = 1 << 60
+    rows = [(big + 1, "u", b"same"), (big + 3, "u", b"same"), (big + 5, "u", b"other"), (None, "u", b"x")]
+    folder = fresh_work_path(spark, "archive")
+    index = warc.write_archive(spark.createDataFrame(rows, "record_id long, url string, payload binary"), folder, "2024")
+    got = {(r["record_id"], r["refers_to"]) for r in warc.read_archive(index, folder).collect()}
+    assert got == {(big + 1, big + 3), (big + 3, None), (big + 5, None), (None, None)}
+    assert {r["record_id"] for r in index.collect()} == {r[0] for r in rows}
+
+
 def test_archive_of_no_pages(spark):
     folder = fresh_work_path(spark, "archive")
     pages = spark.createDataFrame([], "record_id long, url string, payload binary")
@@ -126,6 +136,27 @@ def test_long_lists_of_short_lines_are_cut(spark):
     assert got == {**docs, 2: sentences(2, 3) + "\n", 3: ""} == plain_line_dedup(docs)
 
 
+def test_frequent_windows_and_clashing_columns(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "HOT_ROWS", 5)
+    docs = {i: sentences(i, 3) + "\n" + sentences(77, 4) for i in range(30)}
+    frame = spark.createDataFrame([(k, v, "own", "own") for k, v in docs.items()],
+                                  f"{DOCS}, removed_lines string, part string")
+    got = line_dedup.remove_repeated_lines(frame)
+    assert got.columns == ["doc_id", "text", "part", "removed_lines"]
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == plain_line_dedup(docs)
+    assert line_dedup.remove_repeated_lines(frame, count_col=None).columns == frame.columns
+
+
+def test_line_dedup_takes_time_in_proportion_to_a_text(spark):
+    """Two copies of a text of 4 MB; a plan that reads a text for each of its lines
+    would take minutes."""
+    text = sentences(1, 400) * 100
+    frame = spark.createDataFrame([(1, text), (2, text)], DOCS)
+    start = time.time()
+    got = {r["doc_id"]: len(r["text"]) for r in line_dedup.remove_repeated_lines(frame).collect()}
+    assert got[2] == 0 < got[1] < len(text) and time.time() - start < 60
+
+
 def test_line_dedup_keeps_odd_rows(spark, odd_docs):
     key = lambda r: (r[0] is None, r[0] or 0, r[1] or "")
     got = [(r["doc_id"], r["text"]) for r in line_dedup.remove_repeated_lines(odd_docs).collect()]
@@ -208,7 +239,7 @@ def test_token_files_round_trip(spark, odd_docs):
     start = 0
     for r, want in zip(got, rows):
         ids = np.array(library.encode(want["text"] or "", add_special_tokens=False).ids + [2], "<u4")
-        assert r["start"] == start and zlib.crc32(bytes(r["ids"]).ljust(0)) is not None
+        assert r["start"] == start
         assert np.array_equal(np.frombuffer(r["ids"], "<u4"), ids)
         start += len(ids)
 
@@ -270,6 +301,17 @@ def test_toxicity_on_texts_not_learned_from(spark):
     assert scores[999] < 0.5
 
 
+def test_other_columns_pass_the_toxicity_filter_unchanged(spark, tmp_path):
+    big = (1 << 60) + 1
+    rows = [(i, words(i, 60) + " zorblat" * (i % 3 == 0), big if i % 2 else None) for i in range(90)]
+    frame = spark.createDataFrame(rows + [(900, None, big), (901, "", None)], f"{DOCS}, size long")
+    frame.selectExpr("doc_id", "CAST(doc_id % 3 = 0 AND doc_id < 900 AS INT) AS toxic").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    got = toxicity.remove_toxic(spark, frame, str(tmp_path))
+    assert got.schema == frame.schema
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in frame.where("doc_id % 3 != 0 OR doc_id >= 900").collect()}
+
+
 def test_quality_on_texts_not_learned_from(spark):
     rows = [(i, words(i, 90) if i % 3 else words(i, 90).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(240)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(999, None), (998, "")], DOCS)
