@@ -37,6 +37,7 @@ MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 ANSWER_SHARE = 0.25
 SLICE_TEXTS = 500  # texts split into words at once
+SLICE_PASSAGES = 1024  # passages of a text compared at once
 MARKS = r"[^\p{L}\p{N}\p{Z}\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}]+"  # neither letters, digits nor spaces
 MATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "common": pa.float64(), "answer": pa.float64()})
 
@@ -160,9 +161,17 @@ def prepare_search(docs: DataFrame, items: DataFrame) -> Search | None:
                   np.array([i for i, _ in parts]))
 
 
-def _candidates(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(passage, item) of all pairs where the passage is near a part of the item
-    in the latent space."""
+def _candidates(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(passage, item) of all pairs where the passage is near a part of the item in
+    the latent space.  Long texts are worked through in slices of bounded size."""
+    for first in range(0, len(ids) // HALF_PASSAGE + 1, SLICE_PASSAGES):
+        part = ids[first * HALF_PASSAGE:(first + SLICE_PASSAGES + 1) * HALF_PASSAGE]
+        passages, items = _near_items(part, search, scaled, lengths)
+        own = passages < SLICE_PASSAGES  # the last half also starts the next slice
+        yield from zip((passages[own] + first).tolist(), items[own].tolist())
+
+
+def _near_items(ids: np.ndarray, search: Search, scaled: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     known = np.flatnonzero(ids >= 0)
     halves = len(ids) // HALF_PASSAGE + 1
     blocks = np.zeros((halves + 1, scaled.shape[1]), np.float32)
@@ -193,7 +202,7 @@ def find_passages(docs: DataFrame, search: Search) -> DataFrame:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), read_texts(batch["text"], use.words)):
                 best = {}
-                for passage, item in zip(*_candidates(ids, use, scaled, lengths)):
+                for passage, item in _candidates(ids, use, scaled, lengths):
                     words = use.items[item]
                     if not len(words) or best.get(item, (0, 0))[0] >= 0.95:
                         continue

@@ -33,8 +33,9 @@ MIN_LENGTH = 12
 VALUE = re.compile(r"[A-Za-z0-9+/_\-]{12,}={0,2}")
 # Names that stand before credentials.
 KEY_NAMES = re.compile(r"passw|pwd|secret|token|api.?key|credential|auth|private", re.I)
-# A value assigned to such a name: in quotes, or up to the next space.
-ASSIGNED = re.compile(rf"""(?:{KEY_NAMES.pattern})[\w\-]*["']?\s*[=:]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*))""", re.I)
+# A value assigned to such a name: in quotes, or up to the next space.  The rest of a
+# name is short; without that bound a long word of many names would be read again for each.
+ASSIGNED = re.compile(rf"""(?:{KEY_NAMES.pattern})[\w\-]{{0,40}}["']?\s*[=:]+\s*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']\S*))""", re.I)
 NEXT_PARAMETER = re.compile(r"&\w+=")
 # Key ids and tokens of known form.
 KNOWN_FORMS = re.compile(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|AIza[0-9A-Za-z_\-]{35}|xox[abp]-[0-9A-Za-z\-]{10,})$")
@@ -162,12 +163,14 @@ def rule_labels(found: DataFrame) -> DataFrame:
 
 
 def fit_forest(labelled: DataFrame) -> RandomForestClassificationModel | None:
-    """Random forest on labelled candidates with features; None if only one
-    label occurs."""
-    if labelled.select("label").distinct().count() < 2:
+    """Random forest on labelled candidates with features, both labels weighing the
+    same; None if only one label occurs."""
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
-    return RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=11).fit(rows)
+    weight = F.when(F.col("label") == 1, 1 / counts[1.0]).otherwise(1 / counts[0.0]) * sum(counts.values()) / 2
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled.withColumn("weight", weight))
+    return RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=60, maxDepth=8, seed=11).fit(rows)
 
 
 def training_rows(found: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
@@ -182,22 +185,28 @@ def training_rows(found: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
     return found.where(keep)
 
 
-def scan(docs: DataFrame) -> DataFrame:
+def scan(docs: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
     """Secrets in ``docs`` (doc_id, text): doc_id, position (in tokens),
     length, value_sha256 and score.  The value itself is not repeated.
 
-    The forest learns from the clear findings of all documents and decides on the
-    others; clear secrets have score 1, however rare their kind is.  Null and empty texts have no findings.
+    The forest decides on every candidate.  It learns from ``reviewed`` findings (doc_id,
+    position, is_secret), so that it removes what reviewers call false positives.  Without
+    them it learns from the clear findings of all documents; where these are all of one
+    kind, they decide themselves.  Null and empty texts have no findings.
     """
     rows = rule_labels(with_features(candidates(docs), text_statistics(docs)))
     found = save(rows.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), "label", *FEATURES),
                  fresh_work_path(docs.sparkSession, "findings"))
-    forest = fit_forest(training_rows(found))
+    labelled = found
+    if reviewed is not None:
+        known = reviewed.groupBy("doc_id", "position").agg(F.max(F.col("is_secret").cast("double")).alias("label"))
+        labelled = found.drop("label").join(known, ["doc_id", "position"])
+    forest = fit_forest(training_rows(labelled))
     if forest is None:
         scored = found.withColumn("score", F.coalesce("label", F.lit(0.0)))
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
-        scored = scored.withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(vector_to_array("probability")[1]))
+        scored = scored.withColumn("score", vector_to_array("probability")[1])
     return scored.where(F.col("score") >= THRESHOLD).select(
         "doc_id", "position", F.col("length").cast("int").alias("length"), "value_sha256", "score")
 

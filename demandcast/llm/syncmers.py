@@ -1,64 +1,52 @@
 """Document fingerprints from closed syncmers.
 
-A text is a row of words.  Words too long to be one, as in scripts without
-spaces, count character by character, and short texts have their characters
-besides their words, since few words make few runs.
-
-A run of four units is an anchor if the smallest unit hash in it lies at one of
-its ends.  Whether a run is an anchor depends on the run alone, so texts that
-share a passage share its anchors, wherever it stands.  A fingerprint holds the
-128 smallest anchor hashes of a text; the likeness of two fingerprints
-estimates the share of anchors that their texts have in common.
+A text is a row of units: pieces of two characters of a word, or single signs
+of scripts that are written without spaces.  A run of four units is an anchor if the
+smallest unit hash in it lies at one of its ends.  Whether a run is an anchor depends
+on the run alone, so texts that share a passage share its anchors, wherever it stands.
+
+A fingerprint holds the 128 smallest anchor hashes of a text; the likeness of two
+fingerprints estimates the share of anchors that their texts have in common.  The
+positions of common anchors tell where the shared passages lie in both texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import key_bounds, parallelism, range_bucket, read_columns
 from demandcast.llm.line_dedup import let
 
-ANCHOR_WORDS = 4
+ANCHOR_UNITS = 4
 FINGERPRINT_SIZE = 128
-LONG_WORD = 24  # characters
-SHORT_TEXT = 200  # characters
-
-
-def _character_hashes(text: Column) -> Column:
-    """A hash for each character with the two after it."""
-    return let(F.split(text, "", -1), lambda c: F.transform(c, lambda x, i: F.hash(x, F.get(c, i + 1), F.get(c, i + 2))))
+# Scripts written without spaces between words.
+SIGNS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+UNIT = rf"[{SIGNS}]|[^\s{SIGNS}]{{1,2}}"
 
 
 def _unit_hashes(text: Column) -> Column:
-    def units(words: Column) -> Column:
-        return F.when(F.exists(words, lambda w: F.length(w) > LONG_WORD), F.flatten(F.transform(
-            words, lambda w: F.when(F.length(w) > LONG_WORD, _character_hashes(w)).otherwise(F.array(F.hash(w)))))
-        ).otherwise(F.transform(words, lambda w: F.hash(w)))
-
-    found = let(F.split(text, r"\s+", -1), units)
-    return F.when(F.length(text) < SHORT_TEXT, F.concat(found, _character_hashes(text))).otherwise(found)
+    return F.transform(F.regexp_extract_all(text, F.lit(UNIT), F.lit(0)), lambda unit: F.hash(unit))
 
 
 def _anchor_positions(hashes: Column) -> Column:
     """Positions of the closed syncmers among at least four unit hashes."""
     def closed(i: Column) -> Column:
-        ends = F.least(F.get(hashes, i), F.get(hashes, i + ANCHOR_WORDS - 1))
-        inner = F.least(*[F.get(hashes, i + k) for k in range(1, ANCHOR_WORDS - 1)])
+        ends = F.least(F.get(hashes, i), F.get(hashes, i + ANCHOR_UNITS - 1))
+        inner = F.least(*[F.get(hashes, i + k) for k in range(1, ANCHOR_UNITS - 1)])
         return ends <= inner
 
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - ANCHOR_WORDS), closed)
+    return F.filter(F.sequence(F.lit(0), F.size(hashes) - ANCHOR_UNITS), closed)
 
 
 def _anchor_hash(hashes: Column, i: Column) -> Column:
-    return F.hash(*[F.get(hashes, i + k) for k in range(ANCHOR_WORDS)])
+    return F.hash(*[F.get(hashes, i + k) for k in range(ANCHOR_UNITS)])
 
 
 def anchors(text: Column) -> Column:
     """Array of (position, hash) of a text's anchors, for positional matching;
     position counts units from 0.  Texts of fewer than four units have none."""
     return let(_unit_hashes(text), lambda h: F.when(
-        F.size(h) >= ANCHOR_WORDS, F.transform(_anchor_positions(h), lambda i: F.struct(
+        F.size(h) >= ANCHOR_UNITS, F.transform(_anchor_positions(h), lambda i: F.struct(
             i.alias("position"), _anchor_hash(h, i).alias("hash")))))
 
 
@@ -66,7 +54,7 @@ def fingerprint(text: Column) -> Column:
     """Up to 128 ascending hashes.  A text without anchors (fewer than four
     units, empty) has the hash of all its units; null stays null."""
     def smallest(h: Column) -> Column:
-        found = F.when(F.size(h) >= ANCHOR_WORDS, F.transform(_anchor_positions(h), lambda i: _anchor_hash(h, i)))
+        found = F.when(F.size(h) >= ANCHOR_UNITS, F.transform(_anchor_positions(h), lambda i: _anchor_hash(h, i)))
         return let(found, lambda x: F.when(F.size(x) > 0, F.slice(
             F.array_sort(F.array_distinct(x)), 1, FINGERPRINT_SIZE)).otherwise(F.array(F.hash(h))))
 
@@ -85,54 +73,22 @@ def as_text(prints: Column) -> Column:
     return F.array_join(F.transform(prints, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Add ``next_<column>``: the value in the row with the next ``key``; the
-    last row gets that of the first.
+def shared_passages(pairs: DataFrame, min_anchors: int = 2) -> DataFrame:
+    """Where two texts share a passage: id, left_start, right_start, units and anchors.
 
-    Rows are dealt out by ranges of ``key``.  Each range also gets a copy of
-    the first row of the range after it, so no range needs another one.
-    """
-    bounds = key_bounds(docs, key, 2 * parallelism(docs.sparkSession))
-    own = docs.withColumn("__range", range_bucket(F.col(key), bounds).cast("int"))
-    # At most one row for each range, whatever the number of documents.
-    order = Window.orderBy("__range")
-    firsts = own.groupBy("__range").agg(F.min(key).alias("__first")).select("__first", F.coalesce(
-        F.lag("__range").over(order),
-        F.max("__range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("__to"))
-    copies = own.join(F.broadcast(firsts), own[key] == firsts["__first"]).select(
-        *docs.columns, F.col("__to").alias("__range"), F.lit(1).alias("__copy"))
-    rows = own.withColumn("__copy", F.lit(0)).unionByName(copies)
-    along = Window.partitionBy("__range").orderBy("__copy", key)
-    return rows.select("*", *[F.lead(c).over(along).alias(f"next_{c}") for c in columns]).where(
-        "__copy = 0").drop("__copy", "__range")
-
-
-def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint every text of ``docs`` (doc_id, text) and an edited form of
-    it, whose last quarter is replaced by the start of the next document.
-
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next (likeness to the edited text and to the next
-    document).  Null texts count as empty.  Rows without doc_id come first.
+    ``pairs`` has id (unique), left and right.  Anchors that occur once in each text are
+    matched; those at the same distance from each other in both texts belong to one
+    passage, which reaches from its first anchor to its last and starts at a unit
+    counted from 0.  Passages with fewer than ``min_anchors`` are left out, as are texts
+    that are null or have no anchors.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    rows = with_next(rows.withColumn("print", fingerprint(F.col("text"))), "doc_id", ["text", "print"])
-    n = F.length("text")
-    cut = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut))
-
-    def describe(e: Column) -> Column:
-        return let(fingerprint(e), lambda p: F.struct(
-            F.sha2(e, 256).alias("edited_sha256"), as_text(p).alias("edited_fingerprint"),
-            likeness(F.col("print"), p).alias("near_edited")))
-
-    return rows.select("doc_id", n.cast("long").alias("n_chars"), as_text(F.col("print")).alias("fingerprint"),
-                       likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-                       F.inline(F.array(let(edited, describe)))).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
-def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of the ``documents`` table and of its edited texts."""
-    return compare_edited(read_columns(spark, folder, "documents", "doc_id", "text"))
+    def places(side: str) -> DataFrame:
+        found = pairs.select("id", anchors(F.col(side)).alias("anchors")).select("id", F.inline("anchors"))
+        return found.groupBy("id", "hash").agg(F.min("position").alias(side), F.count(F.lit(1)).alias("n")).where(
+            "n = 1").drop("n")
+
+    common = places("left").join(places("right"), ["id", "hash"])
+    return common.groupBy("id", (F.col("left") - F.col("right")).alias("shift")).agg(
+        F.min("left").alias("left_start"), F.min("right").alias("right_start"),
+        (F.max("left") - F.min("left") + ANCHOR_UNITS).alias("units"), F.count(F.lit(1)).alias("anchors")).where(
+        F.col("anchors") >= min_anchors).drop("shift")

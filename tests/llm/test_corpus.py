@@ -255,26 +255,44 @@ def test_any_range_of_a_block_can_be_read():
 
 # ------------------------------------------------------------------ fingerprints
 
-def test_fingerprints_and_edited_texts(spark, odd_docs):
-    docs = odd_docs.where("doc_id IS NOT NULL").distinct()
-    got = sorted(syncmers.compare_edited(docs).collect(), key=lambda r: r["doc_id"])
-    texts = [r["text"] or "" for r in sorted(docs.collect(), key=lambda r: r["doc_id"])]
-    for r, text, following in zip(got, texts, texts[1:] + texts[:1]):
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + following[:cut]
-        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and r["n_chars"] == len(text)
-        assert 0 <= r["near_next"] <= 1 and 0 <= r["near_edited"] <= 1
-        assert text != edited or r["near_edited"] == 1
-    assert got[-1]["near_edited"] > 0.3 > got[-1]["near_next"]
-
-
-def test_texts_without_spaces_and_short_texts_are_near_their_edited_form(spark):
-    draw = random.Random(4)
-    signs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(n))
-    texts = [signs(600), signs(600), signs(30), signs(30), words(1, 60).replace(" ", "\n"),
-             words(2, 60).replace(" ", "\n"), words(3, 5), words(4, 5)]
-    got = syncmers.compare_edited(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()
-    assert len(got) == len(texts) and all(r["near_edited"] > 0.2 > r["near_next"] for r in got)
+def plain_anchors(text: str, hashes: dict[str, int]) -> list[tuple[int, str]]:
+    """Closed syncmers of a text of Latin letters, by their definition."""
+    units = [w[i:i + 2] for w in text.split() for i in range(0, len(w), 2)]
+    runs = [(i, units[i:i + 4]) for i in range(len(units) - 3)]
+    return [(i, " ".join(run)) for i, run in runs
+            if min(hashes[u] for u in run) in (hashes[run[0]], hashes[run[-1]])]
+
+
+def test_anchors_and_likeness_follow_their_definition(spark):
+    texts = [words(i, n) for i, n in enumerate((3, 9, 30, 60, 70))]
+    texts += [texts[4][:len(texts[4]) // 2] + " " + words(9, 30), texts[4][:199], texts[4][:201]]
+    units = sorted({w[i:i + 2] for t in texts for w in t.split() for i in range(0, len(w), 2)})
+    hashes = {r.u: r.h for r in spark.createDataFrame([(u,) for u in units], "u string").select(
+        "u", F.hash("u").alias("h")).collect()}
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: r for r in rows.select("doc_id", syncmers.anchors(F.col("text")).alias("a")).collect()}
+    want = [plain_anchors(t, hashes) for t in texts]
+    assert all([x.position for x in got[i].a or []] == [at for at, _ in w] for i, w in enumerate(want))
+    pairs = rows.select(F.col("doc_id").alias("i"), F.col("text").alias("a")).crossJoin(
+        rows.select(F.col("doc_id").alias("j"), F.col("text").alias("b")))
+    for r in pairs.select("i", "j", syncmers.likeness(*[syncmers.fingerprint(F.col(c)) for c in "ab"]).alias("x")).collect():
+        a, b = ({run for _, run in want[k]} for k in (r.i, r.j))
+        if a and b:  # fewer than 128 anchors, so the estimate is exact
+            assert r.x == pytest.approx(len(a & b) / len(a | b))
+    # One more character changes little, whatever the length.
+    assert pairs.where("i = 6 AND j = 7").select(
+        syncmers.likeness(*[syncmers.fingerprint(F.col(c)) for c in "ab"])).first()[0] > 0.85
+
+
+def test_shared_passages_are_found_by_position(spark):
+    shared = words(50, 40)
+    rows = [(1, f"{words(1, 25)} {shared} {words(2, 10)}", f"{words(3, 7)} {shared}"), (2, words(4, 50), words(5, 50)),
+            (3, None, shared), (4, "", "")]
+    got = syncmers.shared_passages(spark.createDataFrame(rows, "id long, left string, right string")).collect()
+    count = lambda text: sum(-(-len(w) // 2) for w in text.split())
+    assert [r.id for r in got] == [1] and got[0].anchors > 10
+    assert got[0].left_start - got[0].right_start == count(words(1, 25)) - count(words(3, 7))
+    assert 0.8 * count(shared) < got[0].units <= count(shared)
 
 
 def test_range_buckets_follow_the_key(spark):
@@ -334,6 +352,14 @@ def test_benchmark_passages_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == {(100, 2), (101, 3)}
 
 
+def test_passages_of_very_long_texts_are_found(spark):
+    item, filler = words(900, 40), words(1, 5000)
+    text = " ".join([filler] * 12 + [item] + [filler] * 2 + [item])
+    got = decontamination.contaminated(spark.createDataFrame([(1, text), (2, filler)], DOCS),
+                                       spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in got.collect()] == [(1, 7)]
+
+
 def test_copies_of_long_items_are_found(spark):
     sizes = {1: 60, 2: 150, 3: 250, 4: 900}
     items = [(i, words(i + 700, n)) for i, n in sizes.items()]
@@ -357,6 +383,33 @@ def test_secrets_are_told_from_other_long_values(spark):
     assert {r["doc_id"] for r in secret_scan.scan(docs).collect()} == planted
 
 
+def test_reviewed_findings_remove_false_positives(spark):
+    """Placeholders made of ordinary words look like passwords to the rules.  Half of
+    the findings are reviewed; the forest tells the others apart."""
+    draw, rows, real = random.Random(6), [], set()
+    common = words(0, 40).split()
+    for i in range(300):
+        value = "".join(draw.choice("abcdefghijkmnpqrstuvwxyz23456789") for _ in range(20))
+        if i % 2:
+            value = "-".join(draw.choice([w for w in common if 3 <= len(w) <= 8]) for _ in range(3)) + "7"
+        real |= set() if i % 2 else {i}
+        rows.append((i, f"{' '.join(common)} password={value} {words(i, 9)}"))
+    docs = spark.createDataFrame(rows, DOCS)
+    by_rules = secret_scan.scan(docs).select("doc_id", "position").collect()
+    assert len({r["doc_id"] for r in by_rules} - real) > 100
+    reviewed = spark.createDataFrame([(r["doc_id"], r["position"], r["doc_id"] in real) for r in by_rules
+                                      if r["doc_id"] % 4 < 2], "doc_id long, position int, is_secret boolean")
+    got = {r["doc_id"] for r in secret_scan.scan(docs, reviewed).collect()}
+    unseen = {i for i in range(300) if i % 4 >= 2}
+    assert len(got & unseen & real) >= 0.95 * len(unseen & real) and len((got & unseen) - real) <= 3
+
+
+def test_long_words_do_not_stall_the_scan():
+    start = time.time()
+    assert secret_scan.assigned_values("token" * 200_000) == []
+    assert time.time() - start < 10
+
+
 def test_rare_secrets_of_a_large_corpus_are_found(spark, tmp_path):
     ids = spark.range(100_000).withColumn("place", F.pmod(F.xxhash64("id"), F.lit(1 << 30)))
     rare = [r["id"] for r in ids.orderBy(F.desc("place")).limit(5).collect()]
