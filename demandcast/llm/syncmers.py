@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers.
 
-A text is a row of units: pieces of two characters of a word, or single signs
-of scripts that are written without spaces.  A run of four units is an anchor if the
+A text is a row of units: pieces of up to four characters of a word, or single signs
+of scripts that are written without spaces.  A run of three units is an anchor if the
 smallest unit hash in it lies at one of its ends.  Whether a run is an anchor depends
 on the run alone, so texts that share a passage share its anchors, wherever it stands.
 
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.line_dedup import let
 
-ANCHOR_UNITS = 4
+ANCHOR_UNITS = 3
 FINGERPRINT_SIZE = 128
 # Scripts written without spaces between words.
 SIGNS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-UNIT = rf"[{SIGNS}]|[^\s{SIGNS}]{{1,2}}"
+UNIT = rf"[{SIGNS}]|[^\s{SIGNS}]{{1,4}}"
 
 
 def _unit_hashes(text: Column) -> Column:
@@ -29,11 +29,10 @@ def _unit_hashes(text: Column) -> Column:
 
 
 def _anchor_positions(hashes: Column) -> Column:
-    """Positions of the closed syncmers among at least four unit hashes."""
+    """Positions of the closed syncmers among at least three unit hashes."""
     def closed(i: Column) -> Column:
-        ends = F.least(F.get(hashes, i), F.get(hashes, i + ANCHOR_UNITS - 1))
-        inner = F.least(*[F.get(hashes, i + k) for k in range(1, ANCHOR_UNITS - 1)])
-        return ends <= inner
+        middle = F.get(hashes, i + 1)
+        return (F.get(hashes, i) <= middle) | (F.get(hashes, i + 2) <= middle)
 
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - ANCHOR_UNITS), closed)
 
@@ -44,14 +43,14 @@ def _anchor_hash(hashes: Column, i: Column) -> Column:
 
 def anchors(text: Column) -> Column:
     """Array of (position, hash) of a text's anchors, for positional matching;
-    position counts units from 0.  Texts of fewer than four units have none."""
+    position counts units from 0.  Texts of fewer than three units have none."""
     return let(_unit_hashes(text), lambda h: F.when(
         F.size(h) >= ANCHOR_UNITS, F.transform(_anchor_positions(h), lambda i: F.struct(
             i.alias("position"), _anchor_hash(h, i).alias("hash")))))
 
 
 def fingerprint(text: Column) -> Column:
-    """Up to 128 ascending hashes.  A text without anchors (fewer than four
+    """Up to 128 ascending hashes.  A text without anchors (fewer than three
     units, empty) has the hash of all its units; null stays null."""
     def smallest(h: Column) -> Column:
         found = F.when(F.size(h) >= ANCHOR_UNITS, F.transform(_anchor_positions(h), lambda i: _anchor_hash(h, i)))

@@ -257,8 +257,8 @@ def test_any_range_of_a_block_can_be_read():
 
 def plain_anchors(text: str, hashes: dict[str, int]) -> list[tuple[int, str]]:
     """Closed syncmers of a text of Latin letters, by their definition."""
-    units = [w[i:i + 2] for w in text.split() for i in range(0, len(w), 2)]
-    runs = [(i, units[i:i + 4]) for i in range(len(units) - 3)]
+    units = [w[i:i + 4] for w in text.split() for i in range(0, len(w), 4)]
+    runs = [(i, units[i:i + 3]) for i in range(len(units) - 2)]
     return [(i, " ".join(run)) for i, run in runs
             if min(hashes[u] for u in run) in (hashes[run[0]], hashes[run[-1]])]
 
@@ -266,7 +266,7 @@ def plain_anchors(text: str, hashes: dict[str, int]) -> list[tuple[int, str]]:
 def test_anchors_and_likeness_follow_their_definition(spark):
     texts = [words(i, n) for i, n in enumerate((3, 9, 30, 60, 70))]
     texts += [texts[4][:len(texts[4]) // 2] + " " + words(9, 30), texts[4][:199], texts[4][:201]]
-    units = sorted({w[i:i + 2] for t in texts for w in t.split() for i in range(0, len(w), 2)})
+    units = sorted({w[i:i + 4] for t in texts for w in t.split() for i in range(0, len(w), 4)})
     hashes = {r.u: r.h for r in spark.createDataFrame([(u,) for u in units], "u string").select(
         "u", F.hash("u").alias("h")).collect()}
     rows = spark.createDataFrame(list(enumerate(texts)), DOCS)
@@ -277,7 +277,7 @@ def test_anchors_and_likeness_follow_their_definition(spark):
         rows.select(F.col("doc_id").alias("j"), F.col("text").alias("b")))
     for r in pairs.select("i", "j", syncmers.likeness(*[syncmers.fingerprint(F.col(c)) for c in "ab"]).alias("x")).collect():
         a, b = ({run for _, run in want[k]} for k in (r.i, r.j))
-        if a and b:  # fewer than 128 anchors, so the estimate is exact
+        if a and b and len(a | b) <= syncmers.FINGERPRINT_SIZE:  # then the estimate is exact
             assert r.x == pytest.approx(len(a & b) / len(a | b))
     # One more character changes little, whatever the length.
     assert pairs.where("i = 6 AND j = 7").select(
@@ -289,7 +289,7 @@ def test_shared_passages_are_found_by_position(spark):
     rows = [(1, f"{words(1, 25)} {shared} {words(2, 10)}", f"{words(3, 7)} {shared}"), (2, words(4, 50), words(5, 50)),
             (3, None, shared), (4, "", "")]
     got = syncmers.shared_passages(spark.createDataFrame(rows, "id long, left string, right string")).collect()
-    count = lambda text: sum(-(-len(w) // 2) for w in text.split())
+    count = lambda text: sum(-(-len(w) // 4) for w in text.split())
     assert [r.id for r in got] == [1] and got[0].anchors > 10
     assert got[0].left_start - got[0].right_start == count(words(1, 25)) - count(words(3, 7))
     assert 0.8 * count(shared) < got[0].units <= count(shared)
