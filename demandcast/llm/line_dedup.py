@@ -93,11 +93,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     document, told apart by ``text_hash`` only to place their spans.
     """
     windows = let(_lines(F.col("text")), lambda lines: _mark_repeats(_windows(lines)))
-    # The hash is a column of its own before the windows become rows: otherwise each
-    # row of a text would hash the whole text again.
     texts = docs.where(F.col("text").isNotNull()).select("id", F.xxhash64("text").alias("text_hash"), "text")
-    # The windows are no column of their own: Spark would make them once more to filter out empty ones.
-    rows = texts.select("id", "text_hash", F.inline(windows))
+    # Saved, since finding the windows costs more than all the rest and they are used twice.
+    saved = save(texts.select("id", "text_hash", windows.alias("windows")), fresh_work_path(docs.sparkSession, "windows"))
+    rows = saved.select("id", "text_hash", F.inline("windows"))
     firsts = save(rows.groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1"),
                   fresh_work_path(docs.sparkSession, "repeated-windows"))
     later = join_spread(rows, firsts).where("again OR NOT id <=> first_id")
