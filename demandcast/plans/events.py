@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.status import add_canonical, canonicalize_aggregated, spelling_lookup
@@ -55,15 +55,16 @@ def status_normalization_report(spark: SparkSession, base: str) -> DataFrame:
         .select("source", "raw_status", "canonical", "rows")
 
 
-def status_batch_aggregate(events: DataFrame) -> DataFrame:
+def status_batch_aggregate(events: DataFrame, *more: Column) -> DataFrame:
     """Per order over a set of distinct events: the winning event (latest
-    event_ts, then latest ingested_at, then largest event_id) and the count.
+    event_ts, then latest ingested_at, then largest event_id), the count, and ``more``
+    aggregates.
 
     The result merges with :func:`merge_status`, so current status can be kept
     up to date batch by batch.
     """
     win = F.max(F.struct("event_ts", "ingested_at", "event_id", "store_id", "status")).alias("w")
-    return events.groupBy("order_id").agg(win, F.count(F.lit(1)).alias("n_events"))
+    return events.groupBy("order_id").agg(win, F.count(F.lit(1)).alias("n_events"), *more)
 
 
 def merge_status(parts: DataFrame) -> DataFrame:

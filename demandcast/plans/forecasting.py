@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import TARGETS
+from demandcast.functions.calendar import with_daily_calendar
 from demandcast.operators import clean as cl
 from demandcast.operators import features as ft
 from demandcast.operators import forest as rf
@@ -369,6 +370,55 @@ def forecast_daily_by_store(spark: SparkSession, base: str,
     return written.select(F.col("store_id").cast("bigint").alias("store_id"), *FORECAST_COLUMNS)
 
 
+def forecast_selected_by_store(spark: SparkSession, base: str, test_days: int = 28, months: int = 6,
+                               params: dict | None = None) -> DataFrame:
+    """Six-month forecast of every store and target by the method that did better on the
+    latest four weeks: the forest, or repeating the store's last value of that weekday.
+
+    Both methods predict those weeks from the rows before them.  The method with the
+    smaller mean absolute error then predicts from the whole series; ``repeat`` is chosen
+    if they are equal, and for stores without rows before or in those weeks.
+    """
+    clean = cl.clean_orders(read_order_facts(spark, base), cl.SERIES_PAYLOAD)
+    holidays = read_holidays(spark, base)
+    series = cut_lineage(ft.fill_labels(sr.daily_series_from_orders(clean, keys=STORE)))
+    last = series.agg(F.max("date")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "store_id long, target string, date date, method string, prediction long, "
+                                         "repeat_mae double, forest_mae double")
+    origin = last - _dt.timedelta(days=test_days)
+    past, latest = series.where(F.col("date") <= F.lit(origin)), series.where(F.col("date") > F.lit(origin))
+
+    def both_methods(known: DataFrame, rows: DataFrame) -> DataFrame:
+        """``rows`` (store_id, date, ...) with ``<t>_pred`` and ``<t>_repeat``, from ``known``."""
+        fit = fit_series(ft.daily_feature_table(known, holidays, STORE), ft.daily_features_for, STORE, params)
+        scored = fit.score(ft.zero_averages(with_daily_calendar(rows, holidays)))
+        week = known.groupBy("store_id", F.weekday("date").alias("weekday")).agg(
+            *[F.max_by(t, "date").alias(f"{t}_repeat") for t in TARGETS])
+        return scored.join(week, [*STORE, "weekday"], "left").fillna(0, [f"{t}_repeat" for t in TARGETS])
+
+    def stacked(rows: DataFrame, **columns: str) -> DataFrame:
+        return rows.select("store_id", "date", F.inline(F.array(*[F.struct(F.lit(t).alias("target"), *[
+            F.col(t + suffix).alias(name) for name, suffix in columns.items()]) for t in TARGETS])))
+
+    errors = None
+    if past.head(1):
+        tested = latest.join(past.select("store_id").distinct(), "store_id", "left_semi")
+        errors = stacked(both_methods(past, tested), actual="", forest="_pred", repeat="_repeat").groupBy(
+            "store_id", "target").agg(*[F.avg(F.abs(F.col(m) - F.col("actual"))).alias(f"{m}_mae") for m in ("repeat", "forest")])
+    stores = series.select("store_id").distinct().withColumn("last_date", F.lit(last))
+    ahead = stacked(both_methods(series, ft.daily_horizon_dates(stores, months)), forest="_pred", repeat="_repeat")
+    if errors is None:
+        none = F.lit(None).cast("double")
+        ahead = ahead.withColumns({"repeat_mae": none, "forest_mae": none})
+    else:
+        ahead = ahead.join(errors, ["store_id", "target"], "left")
+    better = F.coalesce(F.col("forest_mae") < F.col("repeat_mae"), F.lit(False))
+    return ahead.select("store_id", "target", "date", F.when(better, "forest").otherwise("repeat").alias("method"),
+                        F.when(better, F.col("forest")).otherwise(F.col("repeat")).alias("prediction"),
+                        "repeat_mae", "forest_mae")
+
+
 def forecast_weekly_by_store(spark: SparkSession, base: str,
                              generated_at: _dt.datetime | None = None,
                              params: dict | None = None,

@@ -7,7 +7,7 @@ a partial (map-side) aggregate, and nothing is repartitioned by run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast import TARGETS
@@ -159,6 +159,37 @@ FROM sides JOIN runs USING (run_id) GROUP BY run_id, known_at, store_id, date
 """
 
 
+RECENT_DEMAND_NOWCAST_SQL = """
+WITH runs AS (SELECT run_id, MIN(generated_at) AS known_at FROM published_forecasts GROUP BY run_id),
+everything AS (SELECT -1 AS run_id, TIMESTAMP '9999-01-01' AS known_at UNION ALL FROM runs),
+seen AS (
+  SELECT run_id, known_at, o.*, MIN(loaded_at) OVER (PARTITION BY run_id, order_id) AS arrived_at,
+         ROW_NUMBER() OVER (PARTITION BY run_id, order_id
+         ORDER BY updated_at DESC, loaded_at DESC, status DESC NULLS LAST,
+                  store_id DESC NULLS LAST, ordered_at DESC NULLS LAST) AS rn
+  FROM everything JOIN order_facts o ON o.loaded_at <= known_at),
+orders AS (
+  SELECT run_id, known_at, store_id, CAST(ordered_at AS DATE) AS date,
+         epoch_us(arrived_at) - epoch_us(CAST(CAST(ordered_at AS DATE) AS TIMESTAMP)) AS delay
+  FROM seen WHERE rn = 1 AND ordered_at >= TIMESTAMP '2000-01-01' AND ordered_at <= loaded_at),
+days AS (SELECT run_id, known_at, CAST(known_at AS DATE) - CAST(k AS INTEGER) AS date
+         FROM runs, range(1, 61) r(k)),
+shares AS (
+  SELECT d.run_id, d.date, AVG(CASE WHEN delay <= epoch_us(d.known_at) - epoch_us(CAST(d.date AS TIMESTAMP))
+                               THEN 1.0 ELSE 0.0 END) AS arrived_share
+  FROM days d JOIN orders o ON o.run_id = d.run_id AND o.date < CAST(d.known_at AS DATE) - 60
+  GROUP BY d.run_id, d.date),
+sides AS (
+  SELECT d.run_id, d.known_at, store_id, date, 1 AS known, 0 AS final FROM days d JOIN orders o USING (run_id, date)
+  UNION ALL
+  SELECT d.run_id, d.known_at, store_id, date, 0, 1 FROM days d JOIN orders o USING (date) WHERE o.run_id = -1)
+SELECT run_id, known_at, store_id, date, CAST(SUM(known) AS BIGINT) AS known_orders, ANY_VALUE(arrived_share) AS arrived_share,
+       CASE WHEN ANY_VALUE(arrived_share) > 0 THEN SUM(known) / ANY_VALUE(arrived_share) END AS estimated_orders,
+       CAST(SUM(final) AS BIGINT) AS final_orders
+FROM sides LEFT JOIN shares USING (run_id, date) GROUP BY run_id, known_at, store_id, date
+"""
+
+
 def latest_rows(published: DataFrame) -> DataFrame:
     """Newest row per (store_id, forecast_date): latest generated_at, then the
     larger run_id, then the larger total_pred; exact repeats count once."""
@@ -227,35 +258,53 @@ def realised_series(spark: SparkSession, base: str) -> tuple[DataFrame, object]:
     return actual, days.agg(F.max("date")).first()[0]
 
 
-def daily_series_known_at_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Each store's daily series as known when each published run was made
-    (``known_*``), beside today's values (``final_*``) up to the day of the run,
-    so that late data is not taken for forecast error.
-
-    Every fact row is assigned to the first run that could see it, and an order
-    keeps one version per run at which it changed.  The facts are thus shuffled once,
-    whatever the number of runs; only daily counts are repeated per run.  Runs
-    without a generation time are left out.
-    """
-    runs = (read_published(spark, base).groupBy("run_id").agg(F.min("generated_at").alias("known_at"))
+def run_times(published: DataFrame) -> tuple[DataFrame, Column, int]:
+    """When each run was made (run_id, known_at), the distinct times as an array
+    column, and their number.  There are few runs; those without a generation time
+    are left out."""
+    runs = (published.groupBy("run_id").agg(F.min("generated_at").alias("known_at"))
             .where(F.col("known_at").isNotNull()))
-    # One value per run, of which there are few.
     times = sorted({r["known_at"] for r in runs.collect()})
     moments = F.array(*[F.lit(str(t)).cast("timestamp_ntz") for t in times]).cast("array<timestamp_ntz>")
-    seen_from = F.when(F.col("loaded_at").isNull(), len(times)).otherwise(
+    return runs, moments, len(times)
+
+
+def valid_versions(facts: DataFrame, moments: Column, n_moments: int) -> DataFrame:
+    """The versions of each order as they were known at ``moments``: ``first`` is the
+    number of the first moment that knew a version, ``next`` that of the first that knew
+    a newer one (null for the current version).  Only valid versions are returned, with
+    ``arrived_at``, the load time of the order's earliest row.
+
+    Every fact row is assigned to the first moment that could see it, and an order keeps
+    one version per moment at which it changed, so the facts are shuffled once.
+    """
+    seen_from = F.when(F.col("loaded_at").isNull(), n_moments).otherwise(
         F.size(F.filter(moments, lambda t: t < F.col("loaded_at"))))
     newest = F.max(F.struct("updated_at", "loaded_at", "status", "store_id", "ordered_at")).alias("r")
-    versions = read_order_facts(spark, base).groupBy("order_id", seen_from.alias("first")).agg(newest)
+    versions = facts.groupBy("order_id", seen_from.alias("first")).agg(newest, F.min("loaded_at").alias("arrived_at"))
     order = Window.partitionBy("order_id").orderBy("first")
-    versions = versions.select(
-        "first", F.lead("first").over(order).alias("next"),
-        F.max("r").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("r")).select("first", "next", "r.*")
-    clean = versions.where(cl.invalid_order_reason().isNull()).withColumn("order_date", F.to_date("ordered_at"))
-    counts = sr.daily_series_from_orders(clean, keys=["store_id", "first", "next"])
-
-    at = F.posexplode(moments).alias("moment", "known_at")
-    each = counts.select("*", at)
-    known = (F.col("moment") >= F.col("first")) & (F.col("next").isNull() | (F.col("moment") < F.col("next")))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    versions = versions.select("first", F.lead("first").over(order).alias("next"), F.max("r").over(so_far).alias("r"),
+                               F.min("arrived_at").over(so_far).alias("arrived_at"))
+    return versions.select("first", "next", "arrived_at", "r.*").where(
+        cl.invalid_order_reason().isNull()).withColumn("order_date", F.to_date("ordered_at"))
+
+
+def known_at_moment() -> Column:
+    """Whether a version (first, next) was the current one at ``moment``."""
+    return (F.col("moment") >= F.col("first")) & (F.col("next").isNull() | (F.col("moment") < F.col("next")))
+
+
+def daily_series_known_at_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Each store's daily series as known when each published run was made
+    (``known_*``), beside today's values (``final_*``) up to the day of the run,
+    so that late data is not taken for forecast error.  Only daily counts are
+    repeated per run."""
+    runs, moments, n_moments = run_times(read_published(spark, base))
+    counts = sr.daily_series_from_orders(valid_versions(read_order_facts(spark, base), moments, n_moments),
+                                         keys=["store_id", "first", "next"])
+    each = counts.select("*", F.posexplode(moments).alias("moment", "known_at"))
+    known = known_at_moment()
     final = F.col("next").isNull() & (F.col("date") <= F.to_date("known_at"))
     zero = F.lit(0).cast("bigint")
     sides = {"known": known, "final": final}
@@ -266,6 +315,42 @@ def daily_series_known_at_runs(spark: SparkSession, base: str) -> DataFrame:
         "run_id", "known_at", "store_id", "date", *[f"{name}_{t}" for name in sides for t in TARGETS])
 
 
+def recent_demand_nowcast(spark: SparkSession, base: str, recent_days: int = 60) -> DataFrame:
+    """Orders of the days before each published run as known then, and how many there
+    would be once late exports have arrived.
+
+    Older orders tell how long exports take.  The share of them that arrived within the
+    time that had passed since a recent day is the share of that day's orders that can be
+    known.  ``final_orders`` is what the day shows today.
+    """
+    runs, moments, n_moments = run_times(read_published(spark, base))
+    versions = valid_versions(read_order_facts(spark, base), moments, n_moments)
+    day = 86_400_000_000
+    delay = F.timestamp_diff("MICROSECOND", F.col("order_date").cast("timestamp_ntz"), F.col("arrived_at"))
+    # Orders of one store and day that took equally many whole days differ only in the rest of the delay.
+    orders = cut_lineage(versions.groupBy("first", "next", "store_id", "order_date", delay.alias("delay")).agg(
+        F.count(F.lit(1)).alias("n")))
+    each = orders.select("*", F.posexplode(moments).alias("moment", "known_at")).withColumn(
+        "days_ago", F.datediff(F.to_date("known_at"), "order_date"))
+    since_midnight = F.timestamp_diff("MICROSECOND", F.to_date("known_at").cast("timestamp_ntz"), F.col("known_at"))
+    # The latest recent day by which an order as slow as this one would have arrived.
+    enough = F.greatest(F.lit(1), F.ceil((F.col("delay") - since_midnight) / day)).cast("int")
+    older = each.where(known_at_moment() & (F.col("days_ago") > recent_days)).groupBy(
+        "known_at", F.least(enough, F.lit(recent_days + 1)).alias("enough")).agg(F.sum("n").alias("n"))
+    ages = older.select("known_at").distinct().select("known_at", F.explode(
+        F.sequence(F.lit(1), F.lit(recent_days))).alias("days_ago"))
+    shares = ages.join(older, "known_at").groupBy("known_at", "days_ago").agg(
+        (F.sum(F.when(F.col("enough") <= F.col("days_ago"), F.col("n")).otherwise(0)) / F.sum("n")).alias("arrived_share"))
+    recent = each.where(F.col("days_ago").between(1, recent_days) & (known_at_moment() | F.col("next").isNull()))
+    counts = recent.groupBy("known_at", "store_id", F.col("order_date").alias("date"), "days_ago").agg(
+        F.sum(F.when(known_at_moment(), F.col("n")).otherwise(0)).alias("known_orders"),
+        F.sum(F.when(F.col("next").isNull(), F.col("n")).otherwise(0)).alias("final_orders"))
+    return (counts.join(shares, ["known_at", "days_ago"], "left").join(F.broadcast(runs), "known_at")
+            .withColumn("estimated_orders", F.when(F.col("arrived_share") > 0, F.col("known_orders") / F.col("arrived_share")))
+            .select("run_id", "known_at", "store_id", "date", "known_orders", "arrived_share", "estimated_orders",
+                    "final_orders"))
+
+
 def evaluated_forecasts(spark: SparkSession, base: str) -> DataFrame:
     """Resolved forecast rows joined to realised orders (absent days 0), on
     evaluable dates, with their horizon in days and weeks."""

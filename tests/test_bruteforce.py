@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from demandcast.functions.status import canonical_text
-from demandcast.plans import events, orders
+from demandcast.plans import events, orders, planning, repair
 from tests.helpers import duck, rows_of
 
 CLEAN = orders.CLEAN_ORDERS_SQL
@@ -97,3 +97,25 @@ def test_event_order_reconciliation(spark, request, which):
     want = both[both["issue"].notna()]
     got = events.event_order_reconciliation(spark, base).toPandas()
     _compare(got, want, ["order_id", "issue", "facts_status", "events_status"])
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("job,sql", [(planning.open_orders_hourly, planning.OPEN_ORDERS_HOURLY_SQL),
+                                     (repair.order_facts_repaired, repair.ORDER_FACTS_REPAIRED_SQL)])
+def test_jobs_on_both_logs(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    con.create_function("canonical", canonical_text, ["VARCHAR"], "VARCHAR", null_handling="special")
+    want = con.execute(sql).df()
+    assert len(want) > 100
+    _compare(job(spark, base).toPandas(), want, list(want.columns))
+
+
+def test_repair_keeps_clean_orders_and_quarantines_the_rest(spark, odd, tmp_path):
+    repaired = repair.order_facts_repaired(spark, odd, str(tmp_path / "out"))
+    clean = orders.clean_facts(spark, odd).select("order_id", "ordered_at")
+    assert clean.exceptAll(repaired.select("order_id", "ordered_at")).count() == 0
+    every = spark.read.parquet(str(tmp_path / "out"))
+    quarantine = every.where("time_source IS NULL")
+    assert quarantine.where("ordered_at IS NOT NULL").count() == 0
+    assert every.count() == repaired.count() + quarantine.count() == every.select("order_id").distinct().count()

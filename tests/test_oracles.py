@@ -3,7 +3,7 @@ tables and on the small table copy with nulls, repeated rows and keys."""
 
 import pytest
 
-from demandcast.plans import events, forecasting, orders, published, summary
+from demandcast.plans import events, forecasting, orders, planning, published, summary
 from demandcast.streaming import jobs as streams
 from tests.helpers import assert_same
 
@@ -58,6 +58,8 @@ CASES = [
     (published.latest_published_forecast, published.LATEST_PUBLISHED_SQL),
     (published.incomplete_runs_report, published.INCOMPLETE_RUNS_SQL),
     (published.daily_series_known_at_runs, published.SERIES_KNOWN_AT_RUNS_SQL),
+    (published.recent_demand_nowcast, published.RECENT_DEMAND_NOWCAST_SQL),
+    (planning.forecast_hourly_by_store, planning.FORECAST_HOURLY_BY_STORE_SQL),
 ]
 
 

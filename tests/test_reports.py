@@ -129,3 +129,27 @@ def assert_near_rank(values, found, q):
     slack = max(1.0, 0.01 * len(values))
     low, high = np.searchsorted(values, found, "left"), np.searchsorted(values, found, "right")
     assert low - slack <= q * len(values) <= high + slack
+
+
+def test_selected_method_did_better(spark, sf001):
+    out = fc.forecast_selected_by_store(spark, sf001).toPandas()
+    series = orders.daily_series_by_store(spark, sf001).toPandas().fillna(0)
+    last = series.date.max()
+    origin = last - dt.timedelta(days=28)
+    assert out.groupby(["store_id", "target"]).size().between(181, 184).all() and out.date.min() == last + dt.timedelta(days=1)
+    assert ((out.forest_mae < out.repeat_mae) == (out.method == "forest")).all() and set(out.method) <= {"forest", "repeat"}
+
+    def repeat(rows, day, target):
+        same = rows[[d.weekday() == day.weekday() for d in rows.date]]
+        return same.sort_values("date")[target].iloc[-1] if len(same) else 0
+
+    for (store, target), group in out.groupby(["store_id", "target"]):
+        rows = series[series.store_id == store]
+        past, latest = rows[rows.date <= origin], rows[rows.date > origin]
+        if not len(past) or not len(latest):
+            assert group.repeat_mae.isna().all() and (group.method == "repeat").all()
+            continue
+        error = np.mean([abs(repeat(past, r.date, target) - getattr(r, target)) for r in latest.itertuples()])
+        assert group.repeat_mae.iloc[0] == pytest.approx(error)
+        for r in group[group.method == "repeat"].itertuples():
+            assert r.prediction == repeat(rows, r.date, target)
