@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ BUCKETS = 1 << 13
 SHAPES = 1 << 9
 DIMENSIONS = 24
 CHUNKS = 32
+MERGE_GROUPS = 256
 # Labelled texts used for training at most; a larger set is sampled by hash.
 MAX_LABELLED = 20_000
 HIDDEN = 24
@@ -66,7 +68,8 @@ def index_vectors() -> np.ndarray:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of all buckets, from the neighbours of every token of ``docs``
     (text).  Tasks add up their texts; the tables of the tasks are added by
-    chunks of rows."""
+    chunks of rows, first within ``MERGE_GROUPS`` groups of tasks and then over the
+    groups, so that no task holds the chunks of all others."""
     rows = BUCKETS + SHAPES
     size = -(-rows // CHUNKS)
 
@@ -93,15 +96,18 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                     held, count = [], 0
         if held:
             add()
-        yield pd.DataFrame({"chunk": range(CHUNKS), "total": [
+        yield pd.DataFrame({"chunk": range(CHUNKS), "part": TaskContext.get().partitionId() % MERGE_GROUPS, "total": [
             total[i * size:(i + 1) * size].astype("<f4").tobytes() for i in range(CHUNKS)]})
 
     def merge(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, "<f4").astype(np.float64) for x in part["total"])
-        return pd.DataFrame({"chunk": [key[0]], "total": [total.astype("<f4").tobytes()]})
+        return pd.DataFrame({"chunk": [key[0]], "part": [0], "total": [total.astype("<f4").tobytes()]})
 
-    schema = "chunk int, total binary"
-    parts = docs.select("text").mapInPandas(collect, schema).groupBy("chunk").applyInPandas(merge, schema).toPandas()
+    schema = "chunk int, part int, total binary"
+    parts = docs.select("text").mapInPandas(collect, schema)
+    for keys in (["chunk", "part"], ["chunk"]):
+        parts = parts.groupBy(*keys).applyInPandas(merge, schema)
+    parts = parts.toPandas()
     table = np.zeros((rows, DIMENSIONS), np.float32)
     for chunk, total in zip(parts["chunk"], parts["total"]):
         table[chunk * size:(chunk + 1) * size] = np.frombuffer(total, "<f4").reshape(-1, DIMENSIONS)
