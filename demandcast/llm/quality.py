@@ -37,14 +37,19 @@ HIDDEN = 24
 SEED = 7
 THRESHOLD = 0.3
 MEMO_WORDS = 400_000
+DIGITS, CAPITALS = re.compile(r"\d+"), re.compile(r"[^\W\d_]{2,}")
+LOWER_RUN = re.compile(r"[^\W\d_]*[a-zà-ÿ][^\W\d_]*")
 
 
 class TokenBuckets(dict):
     """Maps a token to its word bucket and shape bucket, and remembers them."""
 
     def __missing__(self, token: str) -> int:
-        shape = re.sub(r"[^\W\d_]*[a-zà-ÿ][^\W\d_]*", "a", re.sub(r"\d+", "0", token))
-        shape = re.sub(r"[^\W\d_]{2,}", "A", shape)[:24]
+        if token.isascii() and token.isalpha() and not token.isupper():
+            shape = "a"  # what the patterns below make of most words
+        else:
+            shape = LOWER_RUN.sub("a", DIGITS.sub("0", token))
+            shape = CAPITALS.sub("A", shape)[:24]
         word = zlib.crc32(token.lower().encode()) % BUCKETS
         found = word * SHAPES + zlib.crc32(shape.encode()) % SHAPES
         if len(self) >= MEMO_WORDS:
