@@ -11,7 +11,6 @@ where no reviewed findings exist.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from bisect import bisect_right
 from collections import Counter
