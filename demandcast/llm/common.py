@@ -25,12 +25,17 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def number_array(values: list, kind: str) -> Column:
+    """An array of numbers as one literal, so that a plan does not grow with it."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def key_bounds(df: DataFrame, key: str, buckets: int) -> list[int]:
     """Ascending split points that cut an integer ``key`` into at most
     ``buckets`` ranges of about equal row counts."""
     if buckets < 2:
         return []
-    steps = [i / buckets for i in range(1, buckets)]
+    steps = number_array([i / buckets for i in range(1, buckets)], "double")
     found = df.select(F.percentile_approx(key, steps, 100 * buckets).alias("b")).first()["b"]
     return sorted(set(found or []))
 
@@ -40,12 +45,10 @@ def range_bucket(key: Column, bounds: list[int]) -> Column:
     fall in range 0."""
     if not bounds:
         return F.lit(0)
-    coarse = bounds[::max(1, int(len(bounds) ** 0.5))]
     step = max(1, int(len(bounds) ** 0.5))
-    groups = F.array(*[F.array(*[F.lit(x).cast("long") for x in bounds[i:i + step]])
-                       for i in range(0, len(bounds), step)])
-    at = F.size(F.filter(F.array(*[F.lit(x).cast("long") for x in coarse]), lambda b: b < key))
-    inner = F.size(F.filter(F.element_at(groups, F.greatest(at, F.lit(1))), lambda b: b < key))
+    at = F.size(F.filter(number_array(bounds[::step], "long"), lambda b: b < key))
+    group = F.slice(number_array(bounds, "long"), F.greatest(at - 1, F.lit(0)) * step + 1, F.lit(step))
+    inner = F.size(F.filter(group, lambda b: b < key))
     return F.when(key.isNull() | (at == 0), 0).otherwise((at - 1) * step + inner)
 
 

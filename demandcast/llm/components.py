@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.session import cut_lineage
+from demandcast.llm.common import save
+from demandcast.session import cut_lineage, fresh_work_path
 
 
 def local_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,19 +36,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     joins the links by node, so no component is held by one task; the number
     of steps grows with the logarithm of the longest chain.
     """
+    def smallest(links: DataFrame) -> DataFrame:
+        """node and low, its smallest neighbour.  Saved, so that both sides of the
+        join are shuffled for it alone and Spark can split a node with many links."""
+        return save(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")),
+                    fresh_work_path(links.sparkSession, "smallest-neighbours"))
+
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = cut_lineage(links)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lows = both.groupBy("a").agg(F.min("b").alias("low")).select(
-            F.col("a").alias("node"), F.least("a", "low").alias("low"))
+        lows = smallest(both).select("node", F.least("node", "low").alias("low"))
         # Larger neighbours move to the smallest node of the neighbourhood ...
         large = both.join(lows, both["a"] == lows["node"]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         large = large.where("a != b").distinct()
         # ... then smaller neighbours do, with the node itself.
-        least = large.groupBy("a").agg(F.min("b").alias("low")).withColumnRenamed("a", "node")
-        joined = large.join(least, large["a"] == least["node"])
+        joined = large.join(smallest(large), F.col("a") == F.col("node"))
         small = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
             joined.select("a", F.col("low").alias("b")))
         links = cut_lineage(small.where("a != b").distinct())

@@ -31,6 +31,7 @@ SPACE = "▁"
 # No piece continues over a space mark that follows other characters, or over a newline.
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 MEMO_WORDS = 400_000
+MEMO_PAIRS = 1_000_000
 PROBES = ("", " ", "a", "  two  spaces\n\tand tabs ", "café ① 中文 \U0001f600", "aaaaaaaaaaa 0000000 ...")
 
 
@@ -73,6 +74,8 @@ class PieceCoder(dict):
         ``left`` is -1 at the start of a word."""
         key = left << 32 | right
         if key not in self.pairs:
+            if len(self.pairs) >= MEMO_PAIRS:
+                self.pairs.clear()
             tokens = [self.pieces[i] for i in (left, right) if i >= 0]
             self.pairs[key] = self.merge("".join(tokens)) == tokens
         return self.pairs[key]

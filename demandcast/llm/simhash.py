@@ -16,13 +16,13 @@ every link shares a key, and each key's rows are verified bit by bit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.common import parallelism, read_columns, save
@@ -33,6 +33,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, number of bits
+KEY_SEGMENTS = ((0, 1), (0, 2), (1, 2))  # the two segments that make a key
 GOLAY_GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 LOWER_CASE = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # Rows of one key that are compared in one piece; larger keys are split.
@@ -108,7 +109,7 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     near = [nearby_codewords((prints >> np.uint64(at) & np.uint64((1 << size) - 1)).astype(np.int64))
             for at, size in SEGMENTS]
     rows, keys = [], []
-    for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
+    for pair, (i, j) in enumerate(KEY_SEGMENTS):
         left, right = near[i][:, :, None], near[j][:, None, :]
         row, a, b = np.nonzero((left >= 0) & (right >= 0))
         rows.append(row)
@@ -137,13 +138,65 @@ def _compare_runs(rows: pd.DataFrame, max_bits: int) -> tuple[np.ndarray, np.nda
     return local_stars(*map(np.concatenate, zip(*links)))
 
 
+def shared_pieces(pair: int) -> Column:
+    """Hashes of eight pieces of a fingerprint, for keys made of the segments i and j
+    of ``KEY_SEGMENTS[pair]``.  Fingerprints that differ in at most four bits share one.
+
+    If the third segment differs in one bit or none, one of its halves is equal.
+    Otherwise i and j differ in two bits together: one of them is equal, or each
+    differs in one bit and has an equal half.
+    """
+    def bits(first: int, size: int) -> Column:
+        return F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit((1 << size) - 1))
+
+    def halves(segment: int) -> list[Column]:
+        first, size = SEGMENTS[segment]
+        return [bits(first, size // 2), bits(first + size // 2, size - size // 2)]
+
+    i, j = KEY_SEGMENTS[pair]
+    pieces = [[x] for x in (*halves(3 - i - j), bits(*SEGMENTS[i]), bits(*SEGMENTS[j]))]
+    pieces += [[a, b] for a in halves(i) for b in halves(j)]
+    return F.array(*[F.xxhash64(F.lit(number), *piece) for number, piece in enumerate(pieces)])
+
+
+def split_by_pieces(rows: DataFrame) -> DataFrame:
+    """Deal the rows of each key to groups that share a piece of the fingerprint."""
+    pair = F.shiftright("key", 24)
+    pieces = F.when(pair == 0, shared_pieces(0)).when(pair == 1, shared_pieces(1)).otherwise(shared_pieces(2))
+    return rows.select(F.explode(pieces).alias("piece"), "key", "fingerprint", "node", "side").select(
+        F.xxhash64("key", "piece").alias("group"), "key", "fingerprint", "node", "side")
+
+
+def split_by_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Cut groups of ``count`` rows into blocks, with a group for each pair of blocks.
+    Within a block all pairs count (side 0); between blocks only those across."""
+    blocks = F.ceil(F.col("count") / block_rows).cast("int")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    low, high = F.least("own", "other"), F.greatest("own", "other")
+    return rows.select(F.xxhash64("group", low, high).alias("group"), "key", "fingerprint", "node",
+                       F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2).alias("side"))
+
+
+def split_crowded(rows: DataFrame, block_rows: int, split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``split`` to the groups of more than ``block_rows`` rows, which get the
+    column ``count``; the others stay."""
+    crowded = save(rows.groupBy("group").count().where(F.col("count") > block_rows),
+                   fresh_work_path(rows.sparkSession, "crowded-groups"))
+    if not crowded.head(1):
+        return rows
+    return rows.join(crowded, "group", "left_anti").select(*rows.columns).unionByName(
+        split(rows.join(crowded, "group")))
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) whose components are those of all pairs of fingerprints
     that differ in at most ``max_bits`` (up to four) bits.
 
     ``prints`` has distinct fingerprints and their ``node``.  A key with more
-    than ``block_rows`` rows is cut into blocks, and each pair of blocks is
-    compared in a group of its own, so no task gets a whole hot key.
+    than ``block_rows`` rows is split by equal pieces of the fingerprint, so rows
+    that are far apart do not meet.  Only where this many share a piece as well is
+    the group cut into blocks that are compared pair by pair.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
@@ -172,19 +225,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, block_rows: i
 
     tasks = parallelism(spark)
     keyed = prints.repartition(tasks).mapInPandas(keys, "key int, fingerprint long, node long")
-    sizes = save(keyed.groupBy("key").count().where(F.col("count") > block_rows), fresh_work_path(spark, "hot-keys"))
-    blocks = sizes.select("key", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks"))
-    plain = keyed.select(F.col("key").cast("long").alias("group"), "fingerprint", "node", F.lit(0).alias("side"))
-    if sizes.head(1):
-        own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
-        hot = keyed.join(blocks, "key").withColumn("own", own).withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        low, high = F.least("own", "other"), F.greatest("own", "other")
-        # Within a block all pairs count (side 0); between blocks only those across.
-        hot = hot.select(F.xxhash64("key", low, high).alias("group"), "fingerprint", "node",
-                         F.when(low == high, 0).when(F.col("own") == low, 1).otherwise(2).alias("side"))
-        plain = plain.join(sizes.select(F.col("key").cast("long").alias("group")), "group", "left_anti").unionByName(hot)
-    grouped = plain.repartition(tasks, "group").sortWithinPartitions("group")
+    groups = keyed.select(F.col("key").cast("long").alias("group"), "key", "fingerprint", "node", F.lit(0).alias("side"))
+    groups = split_crowded(groups, block_rows, lambda keys: split_crowded(
+        split_by_pieces(keys), block_rows, lambda alike: split_by_blocks(alike, block_rows)))
+    grouped = groups.drop("key").repartition(tasks, "group").sortWithinPartitions("group")
     return grouped.mapInPandas(compare, "a long, b long")
 
 

@@ -209,6 +209,39 @@ def test_split_keys_give_the_same_links(spark):
     assert components[0] == components[1] == {(i, 0) for i in range(1, 64)}
 
 
+def test_close_fingerprints_share_a_piece(spark):
+    draw = random.Random(11)
+    rows = []
+    for i in range(600):
+        mine, other = draw.getrandbits(64), 0
+        for bit in draw.sample(range(64), i % 5):
+            other |= 1 << bit
+        rows.append([i] + [x - (1 << 64) if x >> 63 else x for x in (mine, mine ^ other)])
+    rows = spark.createDataFrame(rows, "i long, mine long, other long")
+    pieces_of = lambda column: rows.select("i", F.col(column).alias("fingerprint")).select(
+        "i", *[simhash.shared_pieces(pair).alias(f"{column}{pair}") for pair in range(3)])
+    both = pieces_of("mine").join(pieces_of("other"), "i")
+    assert both.where(" AND ".join(f"arrays_overlap(mine{p}, other{p})" for p in range(3))).count() == 600
+
+
+def test_crowded_keys_are_split_by_pieces(spark):
+    draw, prints = random.Random(5), set()
+    for _ in range(40):
+        start = draw.getrandbits(63)
+        prints |= {start ^ 1 << draw.randrange(63) ^ 1 << draw.randrange(63) for _ in range(8)}
+    prints = sorted(prints)
+    links = simhash.fingerprint_links(spark.createDataFrame(list(zip(prints, range(len(prints)))),
+                                                            "fingerprint long, node long"), 4, 3)
+    group = list(range(len(prints)))
+    for _ in range(4):
+        for i, a in enumerate(prints):
+            for j, b in enumerate(prints):
+                if (a ^ b).bit_count() <= 4:
+                    group[i] = group[j] = min(group[i], group[j])
+    assert {tuple(r) for r in connected_components(links).collect()} == {
+        (i, g) for i, g in enumerate(group) if i != g}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {tuple(r) for r in connected_components(links).collect()}
@@ -302,6 +335,13 @@ def test_range_buckets_follow_the_key(spark):
     assert all(r["b"] == sum(x < r["k"] for x in bounds) for r in got) and len({r["b"] for r in got}) == 9
 
 
+def test_memory_of_token_pairs_is_bounded(monkeypatch):
+    monkeypatch.setattr(pieces, "MEMO_PAIRS", 50)
+    use = pieces.PieceCoder(pieces.read_model())
+    text = words(8, 400)
+    assert use.encode(text) == np.array(use.library.encode(text), "<u4").tobytes() and len(use.pairs) <= 50
+
+
 # ------------------------------------------------------------------ scores
 
 def test_toxicity_on_texts_not_learned_from(spark):
