@@ -1,13 +1,14 @@
 """Daily training tables kept current from a stream of order exports.
 
-The state store keeps the current row of every order.  When a batch brings a newer
-one, the old row is taken off its store, day and status, and the new row is added to
-its own.  The signed counts of a batch are appended to the series, which is the sum
+The state store keeps the current row of every order, in blocks of neighbouring order
+numbers.  When a batch brings a newer one, the old row is taken off its store, day and
+status, and the new row is added to its own.  The signed counts of a batch are appended to the series, which is the sum
 over the batches; feature rows are written again only where they changed.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,23 +31,30 @@ STORE = ["store_id"]
 ROW_FIELDS = ("updated_at", "loaded_at", "has_status", "status", "store_id", "ordered_at")
 ROW = ("updated_at string, loaded_at string, has_status boolean, status string, store_id long, "
        "ordered_at string")
-NO_STORE = -(1 << 63)
+NO_NUMBER = -(1 << 63)
+# Session setting: how many neighbouring order numbers share an entry of the state
+# store.  Raise it if order numbers lie far apart; it must not change later.
+ORDER_BLOCK = "spark.demandcast.orderBlock"
+DEFAULT_ORDER_BLOCK = 4096
 SERIES = "store_id long, date date, total long, delivered long, cancelled long"
 FEATURES = ["weekday", "is_weekend", "day_of_month", "month", "year", "is_holiday", *ft.MA_COLUMNS]
 
 
-def replace_order_row(key: tuple, batches: Iterator[pd.DataFrame],
-                      state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest row of one order; if it changed, give the old row with sign
-    -1 and the new one with sign 1."""
-    old = tuple(state.get) if state.exists else None
-    newest = old
+def replace_order_rows(key: tuple, batches: Iterator[pd.DataFrame],
+                       state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest row of each order of a block; of those that changed, give the
+    old row with sign -1 and the new one with sign 1."""
+    current = pickle.loads(state.get[0]) if state.exists else {}
+    before = {}
     for batch in batches:
-        best = max(batch[list(ROW_FIELDS)].itertuples(index=False, name=None))
-        newest = best if newest is None else max(newest, best)
-    if newest != old:
-        state.update(newest)
-        rows = [(1, *newest)] if old is None else [(-1, *old), (1, *newest)]
+        for order, *row in batch[["order_id", *ROW_FIELDS]].itertuples(index=False, name=None):
+            old, row = current.get(order), tuple(row)
+            if old is None or row > old:
+                before.setdefault(order, old)
+                current[order] = row
+    if before:
+        state.update((pickle.dumps(current),))
+        rows = [(-1, *old) for old in before.values() if old] + [(1, *current[order]) for order in before]
         yield pd.DataFrame(rows, columns=["sign", *ROW_FIELDS])
 
 
@@ -57,11 +65,13 @@ def changed_order_rows(facts: DataFrame) -> DataFrame:
     def text(name: str):
         return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
-    rows = facts.select("order_id", text("updated_at"), text("loaded_at"),
-                        F.col("status").isNotNull().alias("has_status"), text("status"),
-                        F.coalesce("store_id", F.lit(NO_STORE)).alias("store_id"), text("ordered_at"))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        replace_order_row, f"sign int, {ROW}", ROW, "update", GroupStateTimeout.NoTimeout)
+    size = int(facts.sparkSession.conf.get(ORDER_BLOCK, str(DEFAULT_ORDER_BLOCK)))
+    rows = facts.select(F.coalesce("order_id", F.lit(NO_NUMBER)).alias("order_id"), text("updated_at"),
+                        text("loaded_at"), F.col("status").isNotNull().alias("has_status"), text("status"),
+                        F.coalesce("store_id", F.lit(NO_NUMBER)).alias("store_id"), text("ordered_at"))
+    rows = rows.withColumn("block", F.expr(f"order_id div {size}"))
+    return rows.groupBy("block").applyInPandasWithState(
+        replace_order_rows, f"sign int, {ROW}", "orders binary", "update", GroupStateTimeout.NoTimeout)
 
 
 def series_changes(changed: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def series_changes(changed: DataFrame) -> DataFrame:
 
     rows = changed.select("sign", time("loaded_at"), time("ordered_at"),
                           F.when(F.col("has_status"), F.col("status")).alias("status"),
-                          F.nullif(F.col("store_id"), F.lit(NO_STORE)).alias("store_id"))
+                          F.nullif(F.col("store_id"), F.lit(NO_NUMBER)).alias("store_id"))
     valid = rows.where(cl.invalid_order_reason().isNull()).withColumn("order_date", F.to_date("ordered_at"))
     return sr.signed_daily_series(valid, STORE)
 

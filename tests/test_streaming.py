@@ -172,6 +172,22 @@ def test_an_order_moves_between_stores_and_days(spark, tmp_path):
         assert [tuple(r) for r in got.select("store_id", "date", "total", "delivered", "cancelled").collect()] == want
 
 
+def test_neighbouring_orders_share_a_state_entry(spark, tmp_path):
+    """300 orders, made up for the test, of which two are cancelled later."""
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    spark.createDataFrame([], "holiday_date date, holiday_name string, kind string, region string").write.parquet(
+        str(tmp_path / "holiday_calendar.parquet"))
+    at = dt.datetime(2024, 3, 1, 10)
+    for hours, ids, status, want in ((1, range(8192, 8492), "ENTREGADO", (300, 300, 0)),
+                                     (2, (8200, 8300), "CANCELADO", (300, 298, 2))):
+        rows = [(i, 1, at, status, None, None, None, at + dt.timedelta(hours=hours), at + dt.timedelta(days=1))
+                for i in ids]
+        spark.createDataFrame(rows, ORDER_FACTS).coalesce(1).write.mode("append").parquet(source)
+        got = sf.stream_daily_features_by_store(spark, str(tmp_path), state_dir=state, source=source)
+        assert [tuple(r) for r in got.select("total", "delivered", "cancelled").collect()] == [want]
+        assert spark.read.format("statestore").load(f"{state}/_progress").count() == 1
+
+
 def test_orders_after_their_hour_are_kept_apart(spark, tmp_path):
     source, state = str(tmp_path / "in"), str(tmp_path / "state")
     for minutes in ((1, 600), (2, 601)):  # the second file holds an order of an hour that is closed by then
