@@ -102,11 +102,11 @@ def split_summary(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
+def dedup_events(events: DataFrame, source: bool = True) -> DataFrame:
     """One row per event_id: the earliest-ingested copy; ties go to the
-    earliest ``event_ts``, then the smallest status (binary order)."""
-    first = F.min(F.struct("ingested_at", "event_ts", "status", "order_id",
-                           "store_id", "source")).alias("e")
-    return (events.groupBy("event_id").agg(first)
-            .select("event_id", "e.order_id", "e.store_id", "e.status", "e.event_ts",
-                    "e.ingested_at", "e.source"))
+    earliest ``event_ts``, then the smallest status (binary order).  Jobs that do
+    not need the ``source``, the last column to decide a tie, leave it out."""
+    columns = EVENT_COLUMNS if source else EVENT_COLUMNS[:-1]
+    first = F.min(F.struct("ingested_at", "event_ts", "status", *[
+        c for c in columns if c in ("order_id", "store_id", "source")])).alias("e")
+    return events.groupBy("event_id").agg(first).select("event_id", *[f"e.{c}" for c in columns[1:]])

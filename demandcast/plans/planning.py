@@ -106,7 +106,7 @@ def open_orders_hourly(spark: SparkSession, base: str, longest_hours: int = 24)
     ``longest_hours``, since some orders never report their end.  It adds one row for each
     full hour of that time, and these are counted before they are shuffled.
     """
-    log = cl.dedup_events(read_order_events(spark, base))
+    log = cl.dedup_events(read_order_events(spark, base), source=False)
     log = add_canonical(log, spelling_lookup(read_order_events(spark, base).select("status")), "status", "canonical")
     at = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("event_ts"))
     log = log.select("order_id", "store_id", "event_id", "canonical", at.alias("at")).where(
@@ -114,7 +114,10 @@ def open_orders_hourly(spark: SparkSession, base: str, longest_hours: int = 24)
     created = F.when(F.col("canonical") == "CREADO", F.struct("at", "event_id", "store_id"))
     log = log.withColumn("opened", F.min(created).over(Window.partitionBy("order_id"))).where("at >= opened.at")
     limit = F.col("opened.at") + longest_hours * HOUR
-    orders = log.groupBy("order_id", "opened").agg(
+    # The window has sorted the rows by order.  With a struct among its values, the
+    # aggregate reads them in that order and holds one order at a time.
+    orders = log.groupBy("order_id").agg(
+        F.min("opened").alias("opened"),
         F.min(F.when(F.col("canonical").isin(*CLOSING), F.col("at"))).alias("closed"),
         F.min(F.when(F.col("canonical") == "EN_CAMINO", F.col("at"))).alias("left"))
     orders = orders.select(F.col("opened.store_id").alias("store_id"), F.col("opened.at").alias("opened"), "left",

@@ -119,3 +119,9 @@ def test_repair_keeps_clean_orders_and_quarantines_the_rest(spark, odd, tmp_path
     quarantine = every.where("time_source IS NULL")
     assert quarantine.where("ordered_at IS NOT NULL").count() == 0
     assert every.count() == repaired.count() + quarantine.count() == every.select("order_id").distinct().count()
+
+
+def test_open_orders_are_aggregated_one_at_a_time(spark, sf001):
+    """No task holds a table of all its orders."""
+    plan = planning.open_orders_hourly(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate(key=[order_id" in plan and "HashAggregate(keys=[order_id" not in plan
