@@ -24,11 +24,14 @@ from demandcast.operators.split import with_holdout
 from demandcast.session import checkpoint_root, cut_lineage, small_enough_to_broadcast
 
 PRED_COLUMNS = tuple(f"{t}_pred" for t in TARGETS)
-# Session setting: number of partitions that hold the training rows.  Trees draw
-# their samples per partition, so the models depend on this number and on
-# nothing else of the cluster.  Raise it for many series.
+# Session setting: least number of partitions that hold the training rows.  Trees
+# draw their samples per partition, so the models depend on this number and on
+# nothing else of the cluster.
 TRAINING_PARTITIONS = "spark.demandcast.trainingPartitions"
 DEFAULT_TRAINING_PARTITIONS = 4
+# More training rows than this for each partition get more partitions.  At every tree
+# level a task reads about 1.5 kB for each of its rows: what each of 100 trees drew.
+ROWS_A_PARTITION = 300_000
 
 
 def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:
@@ -36,6 +39,12 @@ def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:
     return generated_at or _dt.datetime.now().replace(microsecond=0)
 
 
+def training_partitions(train: DataFrame) -> int:
+    """Partitions of the training rows, by their number and the session's setting."""
+    least = int(train.sparkSession.conf.get(TRAINING_PARTITIONS, str(DEFAULT_TRAINING_PARTITIONS)))
+    return max(least, -(-train.count() // ROWS_A_PARTITION))
+
+
 def store_level_col(target: str) -> str:
     return f"{target}_store_level"
 
@@ -84,10 +93,10 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
     series' mean training label as an extra feature.
     """
     keys = list(keys)
-    spark = table.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(table.sparkSession)
     split = cut_lineage(with_holdout(table, keys))
     train = split.where(~F.col("is_holdout"))
+    partitions = training_partitions(train)
     levels = None
     feats = features_for
     if keys:
@@ -107,7 +116,6 @@ def fit_series(table: DataFrame, features_for: Callable[[str], list[str]],
         train = train.join(b.select(*keys, *[store_level_col(t) for t in targets]), keys, "left")
     # Last of all, so that neither the join nor the cluster changes which rows
     # share a partition, or their order.
-    partitions = int(spark.conf.get(TRAINING_PARTITIONS, str(DEFAULT_TRAINING_PARTITIONS)))
     train = train.repartition(partitions, *keys, "date").sortWithinPartitions(*keys, "date")
     models = rf.fit_forests(train, targets, feats, params)
     return ForecastFit(split, models, feats, keys, levels)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcast.operators import features as ft
+from demandcast.plans import forecast as plan
 from demandcast.plans import forecasting as fc
 from demandcast.plans.forecast import fit_series, holdout_predictions, holdout_report
 from demandcast.plans.published import forecast_reconciled_by_store, latest_published_forecast
@@ -265,3 +266,13 @@ def test_forecast_from_counted_orders(spark, tmp_path):
     first = out.agg(F.min("date")).first()[0]
     assert first == dt.date(2023, 1, 2) + dt.timedelta(days=40)
     assert out.select("total_pred", "delivered_pred", "cancelled_pred").distinct().collect() == [(11, 9, 2)]
+
+
+def test_many_training_rows_get_more_partitions(spark, sf001, monkeypatch):
+    """A task of the fit holds a bounded number of training rows."""
+    trained = []
+    monkeypatch.setattr(plan.rf, "fit_forests", lambda train, *_: trained.append(train) or {})
+    monkeypatch.setattr(plan, "ROWS_A_PARTITION", 20, raising=False)
+    fit = fc.fit_daily(read_summary(spark, sf001), read_holidays(spark, sf001), keys=["store_id"]).fit
+    rows = fit.table.where(~F.col("is_holdout")).count()
+    assert rows > 80 and trained[0].rdd.getNumPartitions() == math.ceil(rows / 20)
