@@ -42,6 +42,7 @@ HASH_BITS = 20
 HEADER = struct.Struct("<4s5I")
 NO_ID = np.iinfo(np.int64).min
 MEMO_WORDS = 1_000_000
+WORDS_A_TEXT = 200
 
 
 class WordEncoder:
@@ -57,12 +58,30 @@ class WordEncoder:
         self.size = self.tokenizer.get_vocab_size()
         self.kind = "<u2" if self.size <= 1 << 16 else "<u4"
         self.memo: dict[str, bytes] = {}
+        # Byte-level tokens write a space as this letter.
+        self.spaced = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         code = "H" if self.kind == "<u2" else "I"
         return [array(code, x.ids).tobytes()
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it.  Many words are encoded as one
+        text, which is cut before each token that begins with a space."""
+        found = []
+        for at in range(0, len(words), WORDS_A_TEXT):
+            part = words[at:at + WORDS_A_TEXT]
+            ids = np.frombuffer(self._encode([" " + " ".join(part)])[0], self.kind)
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(part) and starts[0] == 0:
+                data, ends = ids.tobytes(), (np.append(starts, len(ids)) * ids.itemsize).tolist()
+                found += [data[a:b] for a, b in zip(ends, ends[1:])]
+            else:  # a special token took a space
+                found += self._encode([" " + w for w in part])
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text.  A token never continues over a single space
         between two other characters, so words can be encoded apart, each with
@@ -73,7 +92,7 @@ class WordEncoder:
         new = set().union(*words).difference(self.memo)
         odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
         new = list(new - odd)
-        self.memo.update(zip(new, self._encode([" " + w for w in new])))
+        self.memo.update(zip(new, self._encode_words(new)))
         apart = [odd.isdisjoint(w) for w in words] if odd else [True] * len(words)
         starts = self._encode([w[0] if ok else text for ok, w, text in zip(apart, words, texts)])
         return [start + b"".join(map(self.memo.__getitem__, w[1:])) if ok else start

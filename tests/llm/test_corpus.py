@@ -470,3 +470,12 @@ def test_short_and_marked_passwords_are_found(spark):
     got = secret_scan.scan(spark.createDataFrame(rows, DOCS)).collect()
     assert {(r["doc_id"], r["value_sha256"]) for r in got} == {
         (i, hashlib.sha256(value.encode()).hexdigest()) for i, (_, value) in secrets.items()}
+
+
+def test_words_encoded_together_have_their_own_ids():
+    """Words made up for the test; special tokens may take the space before them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as f:
+        encoder = token_files.WordEncoder(f.read())
+    words = [f"w{i}.x\n{i * i}é" for i in range(450)]
+    for some in (words, [*words, "<|endoftext|>", "<s>", "Ġa"], ["one"], []):
+        assert encoder._encode_words(some) == encoder._encode([" " + w for w in some])
