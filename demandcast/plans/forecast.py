@@ -31,7 +31,8 @@ TRAINING_PARTITIONS = "spark.demandcast.trainingPartitions"
 DEFAULT_TRAINING_PARTITIONS = 4
 # More training rows than this for each partition get more partitions.  At every tree
 # level a task reads about 1.5 kB for each of its rows: what each of 100 trees drew.
-ROWS_A_PARTITION = 300_000
+# Each partition also shuffles about 60 MB of tree statistics for each forest.
+ROWS_A_PARTITION = 150_000
 
 
 def run_timestamp(generated_at: _dt.datetime | None = None) -> _dt.datetime:

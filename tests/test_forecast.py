@@ -276,3 +276,26 @@ def test_many_training_rows_get_more_partitions(spark, sf001, monkeypatch):
     fit = fc.fit_daily(read_summary(spark, sf001), read_holidays(spark, sf001), keys=["store_id"]).fit
     rows = fit.table.where(~F.col("is_holdout")).count()
     assert rows > 80 and trained[0].rdd.getNumPartitions() == math.ceil(rows / 20)
+
+
+def test_a_million_training_rows_are_divided(spark):
+    assert plan.training_partitions(spark.range(1_050_000)) == 7
+    assert plan.training_partitions(spark.range(200_000)) == 4  # small tables keep their models
+
+
+@pytest.mark.parametrize("job", [
+    fc.forecast_selected_by_store,
+])
+def test_store_forecasts_divide_their_training_rows(spark, sf001, monkeypatch, job):
+    class Fitted(Exception):
+        pass
+
+    def fit(train, *_):
+        raise Fitted(train.count(), train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(plan.rf, "fit_forests", fit)
+    monkeypatch.setattr(plan, "ROWS_A_PARTITION", 20)
+    with pytest.raises(Fitted) as found:
+        job(spark, sf001)
+    rows, partitions = found.value.args
+    assert rows > 80 and partitions == math.ceil(rows / 20)
