@@ -287,6 +287,7 @@ def test_a_million_training_rows_are_divided(spark):
     fc.forecast_selected_by_store,
     fc.forecast_upsert_by_store,
     fc.holdout_rmse_by_store,
+    fc.recursive_forecast_daily,
 ])
 def test_store_forecasts_divide_their_training_rows(spark, sf001, monkeypatch, job):
     class Fitted(Exception):
