@@ -16,7 +16,9 @@ stored as the smallest 64-bit number.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 from array import array
@@ -25,6 +27,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +47,9 @@ HEADER = struct.Struct("<4s5I")
 NO_ID = np.iinfo(np.int64).min
 MEMO_WORDS = 1_000_000
 WORDS_A_TEXT = 200
+# White space at either end of a text or beside a space.
+SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+OTHER_SPACE = f"^{SPACE}|{SPACE}$| {SPACE}|{SPACE} "
 
 
 class WordEncoder:
@@ -57,7 +64,12 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.size = self.tokenizer.get_vocab_size()
         self.kind = "<u2" if self.size <= 1 << 16 else "<u4"
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {"": b""}
+        # Whether letters, digits and punctuation are always split as GPT-2 does.
+        rules = json.loads(definition)
+        split = rules.get("pre_tokenizer") or {}
+        self.regular = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not rules.get("normalizer")
+                        and all(re.search(r"[^\w\s,.]$", t["content"]) for t in rules.get("added_tokens") or []))
         # Byte-level tokens write a space as this letter.
         self.spaced = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
@@ -82,21 +94,51 @@ class WordEncoder:
                 found += self._encode([" " + w for w in part])
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        """Ids of words not met before.  Where ``self.regular``, a comma or full stop
+        after a letter or digit begins a new token, so the word is encoded without it,
+        and a word of plain letters goes to the tokenizer's model at once."""
+        if not self.regular:
+            ids = self._encode_words(words)
+            self.memo.update(zip(words, ids))
+            return ids
+        stems = [w[:-1] if w[-1] in ",." and w[-2:-1].isalnum() and w.isascii() else w for w in words]
+        missing = set(stems).difference(self.memo)
+        letters = [w for w in missing if w.isascii() and w.isalpha()]
+        code, tokenize = "H" if self.kind == "<u2" else "I", self.tokenizer.model.tokenize
+        self.memo.update({w: array(code, [x.id for x in tokenize("\u0120" + w)]).tobytes() for w in letters})
+        others = list(missing.difference(letters))
+        self.memo.update(zip(others, self._encode_words(others)))
+        marks = dict(zip(",.", self._encode([",", "."])))
+        ids = [self.memo[stem] if stem is w else self.memo[stem] + marks[w[-1]] for stem, w in zip(stems, words)]
+        self.memo.update(zip(words, ids))
+        return ids
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """Ids of each text.  A token never continues over a single space
         between two other characters, so words can be encoded apart, each with
-        the space before it.  Texts with other white space there are encoded whole."""
-        words = [text.split(" ") for text in texts]
+        the space before it.  Texts with other white space there are encoded whole.
+
+        Arrow finds the different words of all texts, so that only these are looked up."""
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string())
+        whole = pc.match_substring_regex(texts, OTHER_SPACE)
+        words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        bounds, words = words.offsets.to_numpy(), words.flatten()
+        places = words.dictionary_encode()
+        different = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = set().union(*words).difference(self.memo)
-        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        new = list(new - odd)
-        self.memo.update(zip(new, self._encode_words(new)))
-        apart = [odd.isdisjoint(w) for w in words] if odd else [True] * len(words)
-        starts = self._encode([w[0] if ok else text for ok, w, text in zip(apart, words, texts)])
-        return [start + b"".join(map(self.memo.__getitem__, w[1:])) if ok else start
-                for ok, start, w in zip(apart, starts, words)]
+            self.memo = {"": b""}
+        ids = list(map(self.memo.get, different))
+        new = [i for i, x in enumerate(ids) if x is None]
+        for i, x in zip(new, self._encode_new([different[i] for i in new])):
+            ids[i] = x
+        found = pa.array(ids, pa.large_binary()).take(places.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)
+        data = memoryview(found.buffers()[2] or b"")
+        # The first word has no space before it.
+        firsts = pc.if_else(whole, texts, words.take(pa.array(bounds[:-1])))
+        return [start + data[a:b] for start, a, b in zip(
+            self._encode(firsts.to_pylist()), ends[bounds[:-1] + 1].tolist(), ends[bounds[1:]].tolist())]
 
 
 @lru_cache(maxsize=2)
@@ -233,13 +275,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     tasks = parallelism(spark)
     definition = spark.sparkContext.broadcast(tokenizer)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use, end = word_encoder(definition.value), np.array([end_id], word_encoder(definition.value).kind).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
-                ids = use.encode([text or "" for text in part["text"]])
-                yield pd.DataFrame({"bucket": part["bucket"], "doc_id": part["doc_id"], "ids": [x + end for x in ids]})
+                part = batch.slice(at, 500)
+                ids = pa.array([x + end for x in use.encode(pc.fill_null(part["text"], ""))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["bucket"], part["doc_id"], ids], ["bucket", "doc_id", "ids"])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fs, root = pafs.FileSystem.from_uri(folder)
@@ -279,7 +321,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     bucket = range_bucket(F.col("doc_id"), key_bounds(docs, "doc_id", tasks)).cast("int")
-    encoded = docs.select(bucket.alias("bucket"), "doc_id", "text").mapInPandas(
+    encoded = docs.select(bucket.alias("bucket"), "doc_id", "text").mapInArrow(
         encode, "bucket int, doc_id long, ids binary")
     ordered = encoded.repartition(tasks, "bucket").sortWithinPartitions("bucket", "doc_id", "ids")
     blocks = save(ordered.mapInPandas(write, MANIFEST), f"{folder.rstrip('/')}/blocks")

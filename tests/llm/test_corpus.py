@@ -479,3 +479,14 @@ def test_words_encoded_together_have_their_own_ids():
     words = [f"w{i}.x\n{i * i}é" for i in range(450)]
     for some in (words, [*words, "<|endoftext|>", "<s>", "Ġa"], ["one"], []):
         assert encoder._encode_words(some) == encoder._encode([" " + w for w in some])
+
+
+def test_texts_have_the_ids_of_the_tokenizer():
+    """Texts made up for the test, with all kinds of white space and punctuation."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as f:
+        encoder = token_files.WordEncoder(f.read())
+    parts = ["tree", "Tree,", "it's.", "12.", "...", "\u00e9t\u00e9,", "a.\nB", "<|endoftext|>", "<|endoftext|>,", "\n", "\x85", "\u3000", ""]
+    texts = ["", *[x + gap + y for x in parts for y in parts for gap in (" ", "", "  ")]]
+    assert encoder.encode(texts) == encoder._encode(texts)
+    encoder.encode(["An oak, an oak."])
+    assert "oak" in encoder.memo  # encoded once for all its punctuation
