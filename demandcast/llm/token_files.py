@@ -47,6 +47,7 @@ HEADER = struct.Struct("<4s5I")
 NO_ID = np.iinfo(np.int64).min
 MEMO_WORDS = 1_000_000
 WORDS_A_TEXT = 200
+TEXTS_AT_ONCE = 2000
 # White space at either end of a text or beside a space.
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 OTHER_SPACE = f"^{SPACE}|{SPACE}$| {SPACE}|{SPACE} "
@@ -278,8 +279,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: bytes, end_id: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use, end = word_encoder(definition.value), np.array([end_id], word_encoder(definition.value).kind).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = pa.array([x + end for x in use.encode(pc.fill_null(part["text"], ""))], pa.binary())
                 yield pa.RecordBatch.from_arrays([part["bucket"], part["doc_id"], ids], ["bucket", "doc_id", "ids"])
 
